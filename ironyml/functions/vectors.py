@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +28,15 @@ def margin_of(raw: Column | str) -> Column:
     return arr[1] - arr[0]
 
 
-@F.pandas_udf("struct<indices:array<int>,values:array<double>>")
+_ENTRIES = T.StructType(
+    [
+        T.StructField("indices", T.ArrayType(T.IntegerType())),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+@F.pandas_udf(_ENTRIES)
 def _entries(v: pd.DataFrame) -> pd.DataFrame:
     # An ML vector crosses Arrow as its storage struct (type, size, indices,
     # values). Dense vectors carry no indices, so number their values.

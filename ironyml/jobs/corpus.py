@@ -154,3 +154,116 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     publish_table(rejected, f"{base}/quarantine")
     return read_published(spark, f"{base}/quarantine")
 
+
+
+# DuckDB SQL stating what each job above returns, over views named after the
+# input tables; the test suite compares every job with its statement.
+
+VALID_COMMENTS_SQL = (
+    "SELECT * FROM comments WHERE label IN (0, 1) AND comment IS NOT NULL AND replace(comment, ' ', '') <> ''"
+)
+NON_BLANK_COMMENTS_SQL = "SELECT * FROM comments WHERE comment IS NOT NULL AND replace(comment, ' ', '') <> ''"
+# Words split at single spaces with trailing empty pieces dropped.
+SPACE_WORDS_SQL = "string_split(rtrim(comment, ' '), ' ')"
+# Java-style lower-casing: dotted capital I and word-final capital sigma.
+JAVA_LOWER_SQL = (
+    "lower(regexp_replace(regexp_replace({x}, 'İ', 'i' || chr(775), 'g'), "
+    "'(\\pL)Σ($|[^\\pL])', '\\1ς\\2', 'g'))"
+)
+BASIC_CLEAN_SQL = "regexp_replace(" + JAVA_LOWER_SQL + ", '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+DROP_NULL_TEXT_SQL = "SELECT * FROM comments WHERE comment IS NOT NULL"
+DROP_BLANK_TEXT_SQL = NON_BLANK_COMMENTS_SQL
+FILTER_BY_LABEL_SQL = "SELECT * FROM comments WHERE label = 1"
+CLEAN_BASIC_SQL = (
+    "SELECT DISTINCT comment_id, " + BASIC_CLEAN_SQL.format(x="comment") + " AS comment FROM comments"
+)
+CLEAN_STRICT_SQL = (
+    "SELECT DISTINCT comment_id, regexp_replace(trim(regexp_replace(regexp_replace("
+    + BASIC_CLEAN_SQL.format(x="comment")
+    + ", '[/(){}\\[\\]\\|@,;!]', ' ', 'g'), '[^a-zA-Z _]', '', 'g')), ' {2,}', ' ', 'g') AS comment FROM comments"
+)
+CLEAN_KEEP_SYMBOLS_SQL = (
+    "SELECT DISTINCT comment_id, regexp_replace(trim(regexp_replace(regexp_replace("
+    + BASIC_CLEAN_SQL.format(x="comment")
+    + ", '[/(){}\\[\\]\\|@,;]', ' ', 'g'), '[^0-9a-z #+_]', '', 'g')), ' {2,}', ' ', 'g') AS comment FROM comments"
+)
+
+
+def _append_sql(context: str) -> str:
+    return (
+        "SELECT DISTINCT comment_id, CASE WHEN comment IS NULL THEN NULL "
+        f"WHEN {context} IS NULL THEN comment ELSE comment || {context} END AS comment FROM comments"
+    )
+
+
+APPEND_SUBREDDIT_SQL = _append_sql("subreddit")
+APPEND_PARENT_SQL = _append_sql("parent_comment")
+APPEND_AUTHOR_SQL = _append_sql("author")
+TEXTS_AS_COMMENTS_SQL = (
+    "SELECT text_id, 0 AS label, text AS comment, '' AS author, '' AS subreddit, CAST(NULL AS INTEGER) AS score, "
+    "CAST(NULL AS INTEGER) AS ups, CAST(NULL AS INTEGER) AS downs, '' AS date, '' AS created_utc, "
+    "'' AS parent_comment FROM incoming_texts"
+)
+EXPLODE_WORDS_SQL = (
+    "SELECT comment_id, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word "
+    f"FROM (SELECT comment_id, {SPACE_WORDS_SQL} AS w FROM ({NON_BLANK_COMMENTS_SQL}))"
+)
+WORD_FREQUENCIES_SQL = (
+    f"SELECT word, count(*) AS n FROM (SELECT unnest({SPACE_WORDS_SQL}) AS word FROM ({NON_BLANK_COMMENTS_SQL})) "
+    "GROUP BY word"
+)
+FREQUENT_VOCABULARY_SQL = f"SELECT word FROM ({WORD_FREQUENCIES_SQL}) WHERE n > 10"
+CLASS_BALANCE_SQL = (
+    "SELECT count(*) AS n_total, count(*) FILTER (WHERE label = 1) AS n_positive, "
+    f"count(*) - count(*) FILTER (WHERE label = 1) AS n_negative FROM ({VALID_COMMENTS_SQL})"
+)
+CLASS_BALANCE_BY_SUBREDDIT_SQL = (
+    "SELECT subreddit, count(*) AS n_total, count(*) FILTER (WHERE label = 1) AS n_positive, "
+    f"count(*) - count(*) FILTER (WHERE label = 1) AS n_negative FROM ({VALID_COMMENTS_SQL}) GROUP BY subreddit"
+)
+CLASS_EXAMPLES_SQL = (
+    "SELECT DISTINCT comment_id, label, comment FROM (SELECT comment_id, label, comment, "
+    f"dense_rank() OVER (PARTITION BY label ORDER BY comment_id) AS r FROM ({VALID_COMMENTS_SQL})) WHERE r <= 75"
+)
+CORPUS_STATISTICS_REPORT_SQL = (
+    "SELECT c.label, c.n_comments, sum(c.n_comments) OVER () AS n_total, "
+    "c.n_comments / sum(c.n_comments) OVER () AS share, e.examples "
+    f"FROM (SELECT label, count(*) AS n_comments FROM ({VALID_COMMENTS_SQL}) GROUP BY label) c "
+    f"LEFT JOIN (SELECT label, list_sort(list(comment)) AS examples FROM ({CLASS_EXAMPLES_SQL}) GROUP BY label) e "
+    "ON c.label = e.label"
+)
+QUARANTINE_BAD_ROWS_SQL = (
+    "SELECT DISTINCT comment_id, reason, label, comment FROM (SELECT comment_id, label, comment, CASE "
+    "WHEN comment IS NULL THEN 'null_text' WHEN replace(comment, ' ', '') = '' THEN 'blank_text' "
+    "WHEN label IS NULL OR label NOT IN (0, 1) THEN 'bad_label' END AS reason FROM comments) "
+    "WHERE reason IS NOT NULL"
+)
+# Model tokens: Java-lower-cased text split at each whitespace character,
+# trailing empty tokens dropped.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+TOKENS_SQL = (
+    "CASE WHEN {x} = '' THEN [''] WHEN rtrim({x}, " + _WS + ") = '' THEN CAST([] AS VARCHAR[]) "
+    "ELSE regexp_split_to_array(rtrim({x}, " + _WS + "), '[ \\t\\n\\x0b\\f\\r]') END"
+)
+
+
+def tokens_sql(col: str = "comment") -> str:
+    return TOKENS_SQL.format(x=JAVA_LOWER_SQL.format(x=col))
+
+
+def ngrams_sql(tokens: str, n: int) -> str:
+    return (
+        f"list_transform(range(1, len({tokens}) - {n} + 2), "
+        f"lambda i: array_to_string({tokens}[i:i + {n - 1}], ' '))"
+    )
+
+
+FREQUENT_NGRAMS_SQL = (
+    f"SELECT ngram, count(*) AS n_occurrences FROM (SELECT unnest({ngrams_sql('t', 2)}) AS ngram "
+    f"FROM (SELECT {tokens_sql()} AS t FROM ({NON_BLANK_COMMENTS_SQL}))) GROUP BY ngram HAVING count(*) > 10"
+)
+WORD2VEC_VOCABULARY_SQL = (
+    f"SELECT token, count(*) AS n_occurrences FROM (SELECT unnest({tokens_sql()}) AS token "
+    f"FROM ({VALID_COMMENTS_SQL})) GROUP BY token HAVING count(*) >= 5"
+)

@@ -14,6 +14,7 @@ from ironyml.operators import features, filters, split
 from ironyml.operators.evaluation import roc_auc as exact_auc
 from ironyml.operators.evaluation import roc_auc_binned as binned_auc
 from ironyml.plans import scoring
+from ironyml.jobs.corpus import VALID_COMMENTS_SQL, ngrams_sql, tokens_sql
 from ironyml.sources import tables
 
 KEY = "comment_id"
@@ -147,3 +148,23 @@ def naive_bayes_top_words(spark: SparkSession, root: str, k: int = scoring.TOP_W
     model = _reference(spark, root)
     return scoring.indicative_words(model, tables.comments(spark, root), k)
 
+
+
+# DuckDB SQL stating what each job above returns, over views named after the
+# input tables; the test suite compares every job with its statement.
+
+TRAIN_TEST_SPLIT_SQL = (
+    "SELECT DISTINCT comment_id, CASE WHEN CAST(CAST('0x' || substr(md5('1234:' || CAST(comment_id AS VARCHAR)), "
+    "1, 8) AS UBIGINT) AS DOUBLE) / CAST(4294967296 AS DOUBLE) < 0.8 THEN 'train' ELSE 'test' END AS side "
+    f"FROM ({VALID_COMMENTS_SQL})"
+)
+INDEX_LABELS_SQL = (
+    "SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) "
+    f"AS label_index FROM (SELECT label, count(*) AS n FROM ({VALID_COMMENTS_SQL}) GROUP BY label)"
+)
+TOKENIZE_SQL = f"SELECT DISTINCT comment_id, {tokens_sql()} AS tokens FROM comments WHERE comment IS NOT NULL"
+WORD_NGRAMS_SQL = " UNION ALL ".join(
+    f"SELECT comment_id, {n} AS n, {ngrams_sql('t', n)} AS ngrams FROM "
+    f"(SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM comments WHERE comment IS NOT NULL)"
+    for n in (2, 3)
+)

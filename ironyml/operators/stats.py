@@ -110,7 +110,7 @@ def class_examples(
 def corpus_statistics(
     df: DataFrame, k: int = 75, key: str = "comment_id", label_col: str = "label", text_col: str = "comment"
 ) -> DataFrame:
-    """Per class: ``label, n_comments, n_total, share, examples``."""
+    """Per class: ``label, n_comments, n_total, share, examples`` (examples sorted)."""
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_comments"))
     total = Window.partitionBy()
     counts = counts.withColumn("n_total", F.sum("n_comments").over(total)).withColumn(
@@ -119,7 +119,7 @@ def corpus_statistics(
     examples = (
         class_examples(df, k, key, label_col, text_col)
         .groupBy(label_col)
-        .agg(F.collect_list(text_col).alias("examples"))
+        .agg(F.array_sort(F.collect_list(text_col)).alias("examples"))
     )
     return counts.join(examples, label_col, "left").select(
         label_col, "n_comments", "n_total", "share", "examples"

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironyml.operators import evaluation, filters
 from ironyml.operators.split import DEFAULT_SEED
 from ironyml.plans import scoring, training, tuning
-from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, recipe
+from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, FEATURES_COL, TARGET_COL, TOKENS_COL, Recipe, recipe
 from ironyml.sources import store, tables
 
 KEY = "comment_id"
@@ -235,6 +237,51 @@ def naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     return _recipe_on_test(spark, root, "Naive-Bayes with TF_IDF")
 
 
+# ------------------------------------------------------------ custom recipes
+
+
+def _raw_counts(p: dict) -> list:
+    return [HashingTF(inputCol=TOKENS_COL, outputCol=FEATURES_COL, numFeatures=p["num_features"])]
+
+
+def _multinomial_bayes(p: dict) -> NaiveBayes:
+    return NaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"],
+                      modelType="multinomial")
+
+
+# A user-defined recipe: naive Bayes on raw hashed term counts (no IDF),
+# with its own search space over the smoothing.
+RAW_COUNT_BAYES = Recipe(
+    "Naive-Bayes with TF",
+    ("num_features",),
+    {"num_features": 262144.0, "smoothing": 1.0},
+    _raw_counts,
+    _multinomial_bayes,
+)
+RAW_COUNT_BAYES_SPACE = [
+    tuning.SpaceRow(RAW_COUNT_BAYES.name, "num_features", tuning.GRID, (262144.0,), None, None, None),
+    tuning.SpaceRow(RAW_COUNT_BAYES.name, "smoothing", tuning.GRID, (0.5, 1.0, 2.0), None, None, None),
+]
+
+
+def custom_recipe(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Tune a user-defined recipe next to the default one on the same rows,
+    select, refit and score the winner once on test.
+
+    Returns ``recipe, trial, params, validation_auc, is_best, selected,
+    test_auc`` (the test AUC only on the selected recipe's best candidate).
+    """
+    space = _space(spark, root) + RAW_COUNT_BAYES_SPACE
+    sel = training.train_and_select(_comments(spark, root), space, (DEFAULT_RECIPES[0], RAW_COUNT_BAYES), seed)
+    trials = _trials_frame(spark, sel.trials)
+    selected = F.col("recipe") == F.lit(sel.recipe)
+    return trials.select(
+        "*",
+        selected.alias("selected"),
+        F.when(selected & F.col("is_best"), F.lit(sel.test_auc)).cast("double").alias("test_auc"),
+    )
+
+
 # ------------------------------------------------------------- input variants
 
 

@@ -26,7 +26,7 @@ from ironyml.functions.text import append_context, clean
 from ironyml.operators.evaluation import auc_value
 from ironyml.operators.filters import valid_comments
 from ironyml.operators.split import DEFAULT_SEED, hash_split
-from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, TEXT_COL, recipe
+from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, TEXT_COL, Recipe, recipe
 from ironyml.plans.tuning import (
     HoldoutResult,
     SpaceRow,
@@ -82,16 +82,22 @@ class Selection:
 def tune_recipes(
     train: DataFrame,
     space: list[SpaceRow],
-    recipe_names: tuple[str, ...] = DEFAULT_RECIPES,
+    recipes: tuple[str | Recipe, ...] = DEFAULT_RECIPES,
     seed: int = DEFAULT_SEED,
     candidates: dict[str, list[dict[str, float]]] | None = None,
     refit_all: bool = False,
 ) -> list[HoldoutResult]:
-    """Hold-out tuning of each recipe on the same validation rows."""
+    """Hold-out tuning of each recipe on the same validation rows.
+
+    ``recipes`` holds built-in recipe names or user-defined ``Recipe``
+    objects; a recipe's candidates come from ``candidates`` when given there,
+    else from its rows in ``space``.
+    """
     results = []
-    for name in recipe_names:
-        cands = (candidates or {}).get(name) or job_candidates(space, name, seed)
-        results.append(holdout_validation(name, cands, train, seed, LABEL, refit=refit_all))
+    for item in recipes:
+        rec = recipe(item) if isinstance(item, str) else item
+        cands = (candidates or {}).get(rec.name) or job_candidates(space, rec.name, seed)
+        results.append(holdout_validation(rec, cands, train, seed, LABEL, refit=refit_all))
     return results
 
 
@@ -107,7 +113,7 @@ def select(holdouts: list[HoldoutResult]) -> HoldoutResult:
 def train_and_select(
     comments: DataFrame,
     space: list[SpaceRow],
-    recipe_names: tuple[str, ...] = DEFAULT_RECIPES,
+    recipe_names: tuple[str | Recipe, ...] = DEFAULT_RECIPES,
     seed: int = DEFAULT_SEED,
     evaluate: bool = True,
     candidates: dict[str, list[dict[str, float]]] | None = None,
@@ -119,7 +125,9 @@ def train_and_select(
         train, test = train_test(rows, seed)
         holdouts = tune_recipes(train, space, recipe_names, seed, candidates)
         win = select(holdouts)
-        model = recipe(win.recipe).pipeline(win.best.params).fit(train)
+        chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
+        chosen = recipe(chosen) if isinstance(chosen, str) else chosen
+        model = chosen.pipeline(win.best.params).fit(train)
         result = Selection(win.recipe, win.best.validation_auc, model, holdouts)
         result.n_train = train.count()
         result.n_test = test.count()

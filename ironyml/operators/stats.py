@@ -7,10 +7,11 @@ shuffle and never funnels its rows into one task.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironyml.functions.text import model_tokens, space_words, word_ngrams
+from ironyml.functions.text import model_tokens, space_words
 
 # Largest distinct count reported exactly by ``approx_vocabulary_size``; the
 # sketch estimate decides whether the exact count is cheap enough to take.
@@ -34,8 +35,13 @@ def frequent_vocabulary(df: DataFrame, threshold: int = 10, text_col: str = "com
 def ngram_frequencies(
     df: DataFrame, n: int = 2, threshold: int = 10, text_col: str = "comment"
 ) -> DataFrame:
-    """``ngram, n_occurrences`` over model tokens, kept when above ``threshold``."""
-    grams = df.select(F.explode(word_ngrams(model_tokens(text_col), n)).alias("ngram"))
+    """``ngram, n_occurrences`` over model tokens, kept when above ``threshold``.
+
+    The n-grams are those the n-gram recipe hashes (``Tokenizer`` then ``NGram``).
+    """
+    tokens = Tokenizer(inputCol=text_col, outputCol="_tokens").transform(df.select(text_col))
+    grams = NGram(n=n, inputCol="_tokens", outputCol="_grams").transform(tokens)
+    grams = grams.select(F.explode("_grams").alias("ngram"))
     return (
         grams.groupBy("ngram")
         .agg(F.count(F.lit(1)).alias("n_occurrences"))

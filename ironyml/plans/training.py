@@ -15,6 +15,7 @@ Test rows are only ever read in step 5.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from ironyml.operators.filters import valid_comments
 from ironyml.operators.split import DEFAULT_SEED, hash_split
 from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, TEXT_COL, Recipe, recipe
 from ironyml.plans.tuning import (
+    DEFAULT_PARALLELISM,
     HoldoutResult,
     SpaceRow,
     Trial,
@@ -86,6 +88,7 @@ def tune_recipes(
     seed: int = DEFAULT_SEED,
     candidates: dict[str, list[dict[str, float]]] | None = None,
     refit_all: bool = False,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> list[HoldoutResult]:
     """Hold-out tuning of each recipe on the same validation rows.
 
@@ -93,12 +96,14 @@ def tune_recipes(
     objects; a recipe's candidates come from ``candidates`` when given there,
     else from its rows in ``space``.
     """
-    results = []
-    for item in recipes:
+    def tune(item: str | Recipe) -> HoldoutResult:
         rec = recipe(item) if isinstance(item, str) else item
         cands = (candidates or {}).get(rec.name) or job_candidates(space, rec.name, seed)
-        results.append(holdout_validation(rec, cands, train, seed, LABEL, refit=refit_all))
-    return results
+        return holdout_validation(rec, cands, train, seed, LABEL, refit=refit_all, parallelism=parallelism)
+
+    # Recipes are independent; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(recipes)))) as pool:
+        return list(pool.map(tune, recipes))
 
 
 def select(holdouts: list[HoldoutResult]) -> HoldoutResult:
@@ -123,11 +128,17 @@ def train_and_select(
     rows = model_input(comments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = train_test(rows, seed)
-        holdouts = tune_recipes(train, space, recipe_names, seed, candidates)
+        # A single recipe is refitted inside its tuning (alongside validation
+        # when it has one candidate); otherwise only the winner is refitted.
+        single = len(recipe_names) == 1
+        holdouts = tune_recipes(train, space, recipe_names, seed, candidates, refit_all=single)
         win = select(holdouts)
-        chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
-        chosen = recipe(chosen) if isinstance(chosen, str) else chosen
-        model = chosen.pipeline(win.best.params).fit(train)
+        if single:
+            model = win.model
+        else:
+            chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
+            chosen = recipe(chosen) if isinstance(chosen, str) else chosen
+            model = chosen.pipeline(win.best.params).fit(train)
         result = Selection(win.recipe, win.best.validation_auc, model, holdouts)
         result.n_train = train.count()
         result.n_test = test.count()

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,9 @@ from ironyml.plans.recipes import FEATURES_COL, TARGET_COL, Recipe, recipe
 
 GRID, CHOICE, LOG_UNIFORM = "grid", "choice", "log_uniform"
 INNER_TRAIN_SHARE = 0.8
+# Fits submitted to Spark at once, as ``TrainValidationSplit(parallelism=...)``:
+# small fits leave most executor slots idle, so independent ones overlap.
+DEFAULT_PARALLELISM = 4
 
 
 def inner_seed(seed: int) -> int:
@@ -164,11 +168,13 @@ def validate_candidates(
     inner_train: DataFrame,
     validation: DataFrame,
     label_col: str = "label",
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> list[Trial]:
     """Fit each candidate on ``inner_train`` and score it on ``validation``.
 
     Candidates sharing feature parameters share one fitted feature pipeline;
-    the featurised rows stay persisted while that group's classifiers fit.
+    the featurised rows stay persisted while that group's classifiers fit,
+    up to ``parallelism`` at a time.
     """
     trials: list[Trial | None] = [None] * len(candidates)
     groups: dict[tuple, list[int]] = {}
@@ -179,11 +185,16 @@ def validate_candidates(
         feats = rec.feature_pipeline(params0).fit(inner_train)
         train_f = feats.transform(inner_train).select(FEATURES_COL, TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
         valid_f = feats.transform(validation).select(FEATURES_COL, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def trial(i: int) -> Trial:
+            model = rec.classifier(candidates[i]).fit(train_f)
+            scored = scores(model.transform(valid_f), rec.has_probability)
+            return Trial(rec.name, i + 1, dict(candidates[i]), auc_value(scored, label_col, "margin"))
+
         try:
-            for i in members:
-                model = rec.classifier(candidates[i]).fit(train_f)
-                scored = scores(model.transform(valid_f), rec.has_probability)
-                trials[i] = Trial(rec.name, i + 1, dict(candidates[i]), auc_value(scored, label_col, "margin"))
+            with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(members)))) as pool:
+                for i, t in zip(members, pool.map(trial, members)):
+                    trials[i] = t
         finally:
             train_f.unpersist()
             valid_f.unpersist()
@@ -220,15 +231,27 @@ def holdout_validation(
     seed: int = DEFAULT_SEED,
     label_col: str = "label",
     refit: bool = True,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> HoldoutResult:
     """Validate every candidate on a held-out part of ``train``, then refit the
-    best on all of ``train``. Test rows are never passed in."""
+    best on all of ``train``. Test rows are never passed in.
+
+    With a single candidate the refit does not depend on validation, so both
+    fits run at the same time.
+    """
     rec = recipe(rec) if isinstance(rec, str) else rec
     train = with_target(train, label_col) if TARGET_COL not in train.columns else train
     inner, validation = split_for_validation(train, seed)
     _check_classes(inner, "inner training rows")
     _check_classes(validation, "validation rows")
-    trials = validate_candidates(rec, candidates, inner, validation, label_col)
-    best = best_trial(trials)
-    model = rec.pipeline(best.params).fit(train) if refit else None
+    early_refit = None
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        if refit and len(candidates) == 1 and parallelism > 1:
+            early_refit = pool.submit(rec.pipeline(candidates[0]).fit, train)
+        trials = validate_candidates(rec, candidates, inner, validation, label_col, parallelism)
+        best = best_trial(trials)
+        if early_refit is not None:
+            model = early_refit.result()
+        else:
+            model = rec.pipeline(best.params).fit(train) if refit else None
     return HoldoutResult(rec.name, trials, best, model, inner.count(), validation.count())

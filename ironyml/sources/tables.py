@@ -39,15 +39,27 @@ def search_space(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_space")
 
 
-def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+# Rows per task worth spreading a table for. Iterative fits aggregate one
+# dense gradient per partition per iteration, so tiny partitions cost more
+# in aggregation than they save in compute.
+ROWS_PER_TASK = 20_000
+
+
+def spread(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Hash-partition ``df`` on ``key`` when the scan yields too few tasks.
 
-    A large table arrives in many splits and is left alone; a table stored
-    as one row group would otherwise tokenise and train in a single task.
-    Hashing on a key keeps the layout deterministic across runs.
+    The target is one task per ``rows_per_task`` rows, capped at the
+    cluster's parallelism. A large table arrives in many splits and is left
+    alone; a table stored as one large row group would otherwise tokenise
+    and train in a single task. Hashing on a key keeps the layout
+    deterministic across runs.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    have = df.rdd.getNumPartitions()
+    cap = spark.sparkContext.defaultParallelism
+    if have >= cap:
+        return df
+    target = min(cap, max(1, -(-df.count() // rows_per_task)))
+    if have >= target:
         return df
     return df.repartition(target, F.col(key))

@@ -15,7 +15,7 @@ from ironyml.operators.evaluation import roc_auc as exact_auc
 from ironyml.operators.evaluation import roc_auc_binned as binned_auc
 from ironyml.plans import scoring
 from ironyml.jobs.corpus import VALID_COMMENTS_SQL, ngrams_sql, tokens_sql
-from ironyml.sources import tables
+from ironyml.sources import store, tables
 
 KEY = "comment_id"
 
@@ -79,7 +79,18 @@ def word2vec_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _reference(spark: SparkSession, root: str):
-    return scoring.naive_bayes_reference(tables.comments(spark, root))
+    """The naive Bayes reference model of these comments: loaded when saved for
+    this version of the table, else fitted on all valid comments and saved."""
+    comments = tables.comments(spark, root)
+    location = store.workspace(
+        spark, "models", store.slug(root), f"naive_bayes_reference-{store.fingerprint(comments)}"
+    )
+    found = store.load_latest_model(spark, location)
+    if found is not None:
+        return found[0]
+    model = scoring.naive_bayes_reference(comments)
+    store.save_model(model, location, spark, note="naive bayes reference")
+    return model
 
 
 def prediction_columns(spark: SparkSession, root: str) -> DataFrame:

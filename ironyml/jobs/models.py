@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from ironyml.operators import evaluation, filters
 from ironyml.operators.split import DEFAULT_SEED
 from ironyml.plans import scoring, training, tuning
+from ironyml.plans.estimators import SpreadNaiveBayes
 from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, FEATURES_COL, TARGET_COL, TOKENS_COL, Recipe, recipe
 from ironyml.sources import store, tables
 
@@ -244,9 +244,8 @@ def _raw_counts(p: dict) -> list:
     return [HashingTF(inputCol=TOKENS_COL, outputCol=FEATURES_COL, numFeatures=p["num_features"])]
 
 
-def _multinomial_bayes(p: dict) -> NaiveBayes:
-    return NaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"],
-                      modelType="multinomial")
+def _multinomial_bayes(p: dict) -> SpreadNaiveBayes:
+    return SpreadNaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"])
 
 
 # A user-defined recipe: naive Bayes on raw hashed term counts (no IDF),

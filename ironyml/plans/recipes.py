@@ -17,15 +17,11 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (
-    LinearSVC,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer
 
 from ironyml.operators.features import word2vec_stage
+from ironyml.plans.estimators import SpreadNaiveBayes
 
 TEXT_COL = "comment"
 TOKENS_COL = "tokens"
@@ -137,10 +133,8 @@ def _forest(p: dict) -> RandomForestClassifier:
     )
 
 
-def _naive_bayes(p: dict) -> NaiveBayes:
-    return NaiveBayes(
-        featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"], modelType="multinomial"
-    )
+def _naive_bayes(p: dict) -> SpreadNaiveBayes:
+    return SpreadNaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"])
 
 
 _EMBEDDING_DEFAULTS = {"window_size": 5.0, "min_count": 5.0, "embedding_partitions": 1.0}

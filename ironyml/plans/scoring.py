@@ -8,7 +8,6 @@ executors hold, with no shuffle, so equal texts always get equal scores.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from ironyml.functions.text import has_text
 from ironyml.operators.features import DEFAULT_NUM_FEATURES, tfidf_pipeline
 from ironyml.operators.filters import valid_comments
 from ironyml.operators.stats import frequent_vocabulary
+from ironyml.plans.estimators import SpreadNaiveBayes
 from ironyml.plans.recipes import TARGET_COL, TEXT_COL
 from ironyml.plans.tuning import scores, with_target
 from ironyml.schema import NEGATIVE_VERDICT, POSITIVE_VERDICT
@@ -56,9 +56,7 @@ def verdicts(model: PipelineModel, texts: DataFrame, keep: tuple[str, ...] = ("t
 
 def score_words(model: PipelineModel, words: DataFrame, word_col: str = "word") -> DataFrame:
     """Score each word as a one-word text: ``word, margin, probability, prediction``."""
-    return score(model, words, (word_col,), text_col=word_col) if word_col != TEXT_COL else score(
-        model, words, (word_col,)
-    )
+    return score(model, words, (word_col,), text_col=word_col)
 
 
 def top_scored_words(scored_words: DataFrame, side: str, k: int = TOP_WORDS) -> DataFrame:
@@ -92,7 +90,7 @@ def naive_bayes_reference(comments: DataFrame, num_features: int = DEFAULT_NUM_F
     trainable comment. Closed-form, so it is exactly reproducible."""
     rows = with_target(valid_comments(comments).select("label", TEXT_COL))
     pipe = Pipeline(stages=tfidf_pipeline(TEXT_COL, num_features).getStages() + [
-        NaiveBayes(featuresCol="features", labelCol=TARGET_COL, smoothing=smoothing, modelType="multinomial")
+        SpreadNaiveBayes(featuresCol="features", labelCol=TARGET_COL, smoothing=smoothing)
     ])
     return pipe.fit(rows)
 

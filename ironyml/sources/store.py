@@ -64,19 +64,12 @@ def slug(text: str) -> str:
 def fingerprint(*inputs: DataFrame) -> str:
     """A short digest of the files behind file-backed DataFrames.
 
-    Built from each file's path, size and modification time (file metadata
-    only, no data is decoded), so results saved for one version of the
-    input are never reused for another.
+    Built from the file listing Spark already holds for each input (no job
+    runs). Writers add new part files rather than rewrite old ones, so
+    results saved for one version of an input are not reused for another.
     """
-    parts = []
-    for df in inputs:
-        meta = df.select(
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").cast("long").alias("m"),
-        ).distinct()
-        parts.extend(f"{r['p']}|{r['s']}|{r['m']}" for r in meta.collect())
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+    parts = sorted(f for df in inputs for f in df.inputFiles())
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
 def new_run_id() -> str:

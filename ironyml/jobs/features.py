@@ -179,3 +179,168 @@ WORD_NGRAMS_SQL = " UNION ALL ".join(
     f"(SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM comments WHERE comment IS NOT NULL)"
     for n in (2, 3)
 )
+
+# HashingTF's bucket of a token in DuckDB: MurmurHash3 (x86, 32-bit, seed 42)
+# of the token's UTF-8 bytes, modulo the (power of two) number of buckets.
+_M32 = 4294967296
+# MurmurHash3 x86 32-bit constants: c1, c2, the block step's addend and the
+# two final-mix multipliers.
+_C1, _C2, _STEP, _F1, _F2 = 3432918353, 461845907, 3864292196, 2246822507, 3266489909
+
+
+def _mul(a: str, c: int) -> str:
+    return f"CAST((CAST({a} AS HUGEINT) * {c}) % {_M32} AS BIGINT)"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x} << {r}) | ({x} >> {32 - r})) & {_M32 - 1})"
+
+
+def _byte(hx: str, i: str) -> str:
+    return f"CAST(('0x' || substr({hx}, 2 * ({i}) + 1, 2)) AS BIGINT)"
+
+
+def _mix(k: str) -> str:
+    return _mul(_rotl(_mul(k, _C1), 15), _C2)
+
+
+def _final(h: str) -> str:
+    a = f"xor({h}, {h} >> 16)"
+    b = _mul(a, _F1)
+    c = f"xor({b}, {b} >> 13)"
+    d = _mul(c, _F2)
+    return f"xor({d}, {d} >> 16)"
+
+
+def token_buckets_sql(tokens_relation: str, num_features: int) -> str:
+    """``tok, bucket`` for every ``tok`` of ``tokens_relation``."""
+    block = "list_transform(range(0, n // 4), lambda j: " + " | ".join(
+        f"({_byte('hx', f'4 * j + {b}')} << {8 * b})" for b in range(4)
+    ) + ")"
+    tail = " + ".join(
+        f"(CASE WHEN n % 4 > {b} THEN {_byte('hx', f'4 * (n // 4) + {b}')} << {8 * b} ELSE 0 END)"
+        for b in range(3)
+    )
+    step = f"(({_rotl('xor(h, k)', 13)} * 5 + {_STEP}) % {_M32})"
+    body = f"xor(CASE WHEN n % 4 > 0 THEN xor(hb, {_mix('tk')}) ELSE hb END, n)"
+    return (
+        f"SELECT tok, CAST({_final(body)} % {num_features} AS INTEGER) AS bucket FROM ("
+        f"SELECT tok, n, tk, list_reduce(list_transform(ks, lambda k: {_mix('k')}), lambda h, k: {step}, "
+        f"CAST(42 AS BIGINT)) AS hb FROM (SELECT tok, n, {block} AS ks, {tail} AS tk FROM ("
+        f"SELECT tok, hex(encode(tok)) AS hx, CAST(octet_length(encode(tok)) AS BIGINT) AS n "
+        f"FROM ({tokens_relation}))))"
+    )
+
+
+_NF = features.DEFAULT_NUM_FEATURES
+
+HASHED_TERM_COUNTS_SQL = (
+    f"WITH docs AS (SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM comments WHERE comment IS NOT NULL), "
+    "occ AS (SELECT comment_id, unnest(t) AS tok FROM docs), "
+    f"b AS ({token_buckets_sql('SELECT DISTINCT tok FROM occ', _NF)}) "
+    "SELECT comment_id, bucket, CAST(count(*) AS DOUBLE) AS count FROM occ JOIN b USING (tok) "
+    "GROUP BY comment_id, bucket"
+)
+IDF_WEIGHTS_SQL = (
+    f"WITH docs AS (SELECT row_number() OVER () AS rid, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})), "
+    "occ AS (SELECT rid, unnest(t) AS tok FROM docs), "
+    f"b AS ({token_buckets_sql('SELECT DISTINCT tok FROM occ', _NF)}), "
+    "per AS (SELECT DISTINCT rid, bucket FROM occ JOIN b USING (tok)), "
+    "n AS (SELECT count(*) AS n FROM docs) "
+    "SELECT bucket, count(*) AS df, ln((n.n + 1.0) / (count(*) + 1.0)) AS idf FROM per, n GROUP BY bucket, n.n"
+)
+TFIDF_VECTORS_SQL = (
+    f"WITH idf AS ({IDF_WEIGHTS_SQL}), "
+    f"docs AS (SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})), "
+    "occ AS (SELECT comment_id, unnest(t) AS tok FROM docs), "
+    f"b AS ({token_buckets_sql('SELECT DISTINCT tok FROM occ', _NF)}), "
+    "tf AS (SELECT comment_id, bucket, count(*) AS c FROM occ JOIN b USING (tok) GROUP BY comment_id, bucket) "
+    "SELECT comment_id, bucket, tf.c * idf.idf AS weight FROM tf JOIN idf USING (bucket)"
+)
+
+# Multinomial naive Bayes (smoothing 1, V buckets) fitted on every valid row,
+# restated in SQL: per class c, N_c rows, n_cj the summed TF-IDF weight of
+# bucket j and n_c the class total; theta_cj = ln((n_cj + 1) / (n_c + V)).
+_NB_MODEL_SQL = (
+    f"idf AS ({IDF_WEIGHTS_SQL}), "
+    f"vrows AS (SELECT row_number() OVER () AS rid, label, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})), "
+    "vocc AS (SELECT rid, label, unnest(t) AS tok FROM vrows), "
+    f"vb AS ({token_buckets_sql('SELECT DISTINCT tok FROM vocc', _NF)}), "
+    "vx AS (SELECT rid, label, bucket, count(*) * any_value(idf.idf) AS w FROM vocc JOIN vb USING (tok) "
+    "JOIN idf USING (bucket) GROUP BY rid, label, bucket), "
+    "prior AS (SELECT label, ln((count(*) + 1.0) / ((SELECT count(*) FROM vrows) + 2.0)) AS lp "
+    "FROM vrows GROUP BY label), "
+    "ncj AS (SELECT label, bucket, sum(w) AS s FROM vx GROUP BY label, bucket), "
+    f"nc AS (SELECT label, sum(w) + {_NF} AS d FROM vx GROUP BY label)"
+)
+
+
+def _nb_scores_sql(docs: str, key: str) -> str:
+    """``key, raw_negative, raw_positive`` of naive Bayes for ``docs(key, t)``.
+
+    A bucket no training row holds still gets weight ``ln(N + 1)`` and the
+    smoothing-only theta, and each text's terms are summed in bucket order
+    before the prior is added, as the fitted model scores.
+    """
+    return (
+        f"WITH {_NB_MODEL_SQL}, docs AS ({docs}), "
+        f"docc AS (SELECT {key}, unnest(t) AS tok FROM docs), "
+        f"db AS ({token_buckets_sql('SELECT DISTINCT tok FROM docc', _NF)}), "
+        f"dx AS (SELECT {key}, bucket, count(*) * coalesce(any_value(idf.idf), "
+        "ln((SELECT count(*) FROM vrows) + 1.0)) AS w FROM docc JOIN db USING (tok) "
+        f"LEFT JOIN idf USING (bucket) GROUP BY {key}, bucket), "
+        "cls AS (SELECT prior.label, prior.lp, nc.d FROM prior JOIN nc USING (label)), "
+        f"terms AS (SELECT dx.{key}, cls.label, "
+        "list_sum(list(dx.w * ln((coalesce(ncj.s, 0) + 1.0) / cls.d) ORDER BY dx.bucket)) AS v "
+        "FROM dx CROSS JOIN cls LEFT JOIN ncj ON ncj.label = cls.label AND ncj.bucket = dx.bucket "
+        f"GROUP BY dx.{key}, cls.label), "
+        f"raw AS (SELECT docs.{key}, cls.label, coalesce(terms.v, 0) + cls.lp AS r FROM docs CROSS JOIN cls "
+        f"LEFT JOIN terms ON terms.{key} = docs.{key} AND terms.label = cls.label) "
+        f"SELECT {key}, max(r) FILTER (WHERE label = 0) AS raw_negative, "
+        f"max(r) FILTER (WHERE label = 1) AS raw_positive FROM raw GROUP BY {key}"
+    )
+
+
+PREDICTION_COLUMNS_SQL = (
+    "SELECT d.comment_id, d.label, s.raw_negative, s.raw_positive, "
+    "1.0 / (1.0 + exp(s.raw_negative - s.raw_positive)) AS prob_positive, "
+    "CAST(CASE WHEN s.raw_positive > s.raw_negative THEN 1 ELSE 0 END AS DOUBLE) AS prediction "
+    f"FROM (SELECT DISTINCT comment_id, label FROM ({VALID_COMMENTS_SQL})) d JOIN ("
+    + _nb_scores_sql(
+        f"SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})", "comment_id"
+    )
+    + ") s USING (comment_id)"
+)
+ROC_AUC_SQL = (
+    "WITH s AS (SELECT v.label, p.raw_positive - p.raw_negative AS m FROM ("
+    f"SELECT comment_id, label FROM ({VALID_COMMENTS_SQL})) v JOIN ({PREDICTION_COLUMNS_SQL}) p "
+    "USING (comment_id)), "
+    "g AS (SELECT m, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n "
+    "FROM s GROUP BY m), "
+    "c AS (SELECT p, n, coalesce(sum(n) OVER (ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) "
+    "AS below FROM g) "
+    "SELECT CAST(sum(p) AS BIGINT) AS n_positive, CAST(sum(n) AS BIGINT) AS n_negative, "
+    "CAST(sum(p * (below + 0.5 * n)) AS DOUBLE) / CAST(sum(p) * sum(n) AS DOUBLE) AS auc FROM c"
+)
+VERDICT_LABELS_SQL = (
+    "SELECT text_id, raw_positive - raw_negative AS margin, "
+    "CAST(CASE WHEN raw_positive - raw_negative > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction, "
+    "CASE WHEN raw_positive - raw_negative > 0 THEN 'Sarcastic' ELSE 'Not Sarcastic' END AS verdict FROM ("
+    + _nb_scores_sql(
+        f"SELECT DISTINCT text_id, {tokens_sql('text')} AS t FROM incoming_texts "
+        "WHERE text IS NOT NULL AND replace(text, ' ', '') <> ''",
+        "text_id",
+    )
+    + ")"
+)
+NAIVE_BAYES_TOP_WORDS_SQL = (
+    "WITH vocab AS (SELECT word FROM (SELECT unnest(string_split(rtrim(comment, ' '), ' ')) AS word "
+    f"FROM ({VALID_COMMENTS_SQL})) GROUP BY word HAVING count(*) > 10), "
+    "scored AS (SELECT word, raw_positive - raw_negative AS margin FROM ("
+    + _nb_scores_sql(f"SELECT word, {tokens_sql('word')} AS t FROM vocab", "word")
+    + ")) "
+    "SELECT side, CAST(rank AS INTEGER) AS rank, word, margin FROM ("
+    "SELECT 'positive' AS side, row_number() OVER (ORDER BY margin DESC, word) AS rank, word, margin FROM scored "
+    "UNION ALL SELECT 'negative', row_number() OVER (ORDER BY margin, word), word, margin FROM scored) "
+    "WHERE rank <= 15"
+)

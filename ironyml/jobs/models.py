@@ -284,12 +284,33 @@ def custom_recipe(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
 # ------------------------------------------------------------- input variants
 
 
+def _winner_report(spark: SparkSession, root: str, seed: int) -> DataFrame:
+    """The report published by ``train_select_evaluate`` for these tables."""
+    location = f"{_location(spark, root, WINNER, seed)}/report"
+    if store.latest_snapshot(spark, location) is None:
+        train_select_evaluate(spark, root, DEFAULT_RECIPES, seed)
+    return store.read_published(spark, location)
+
+
 def _variant_report(spark: SparkSession, root: str, variant: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Plain comments against one changed model input, on the same key split.
+
+    The plain row is the default training job's own report (trained now if
+    not yet saved); only the changed input is trained here.
+    """
     comments = tables.comments(spark, root).select(
         KEY, "label", "comment", "subreddit", "author", "parent_comment"
     )
-    rows = training.context_experiment(comments, _space(spark, root), variant, seed)
-    return spark.createDataFrame(rows, "variant string, n_train bigint, n_test bigint, test_auc double")
+    changed = training.context_variants(comments, variant)[variant]
+    result = training.train_and_select(changed, _space(spark, root), DEFAULT_RECIPES, seed)
+    plain = _winner_report(spark, root, seed).select(
+        F.lit("plain").alias("variant"), "n_train", "n_test", "test_auc"
+    )
+    other = spark.createDataFrame(
+        [(variant, result.n_train, result.n_test, result.test_auc)],
+        "variant string, n_train bigint, n_test bigint, test_auc double",
+    )
+    return plain.unionByName(other)
 
 
 def parent_context_training(spark: SparkSession, root: str) -> DataFrame:

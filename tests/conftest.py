@@ -47,7 +47,9 @@ def normalise(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return None if math.isnan(value) else value
+    if type(value).__name__ == "Decimal":
+        return float(value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
@@ -59,5 +61,30 @@ def normalise(value):
     return value
 
 
+def _coarse(value):
+    """Sort key of a cell: doubles to 6 significant digits."""
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
 def rows_of(records) -> list:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_match(got, want) -> None:
+    """Rows equal as multisets, doubles within 1e-9 (relative or absolute)."""
+    got, want = rows_of(got), rows_of(want)
+    assert len(got) == len(want), (len(got), len(want))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]

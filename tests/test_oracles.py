@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from ironyml.jobs import corpus, features
-from tests.conftest import data_dir, rows_of
+from tests.conftest import assert_rows_match, data_dir
 
 TABLES = ("comments", "comment_lines", "incoming_texts", "search_space")
 
@@ -36,6 +36,13 @@ CASES = {
     "index_labels": (features.index_labels, features.INDEX_LABELS_SQL),
     "tokenize": (features.tokenize, features.TOKENIZE_SQL),
     "word_ngrams": (features.word_ngrams, features.WORD_NGRAMS_SQL),
+    "hashed_term_counts": (features.hashed_term_counts, features.HASHED_TERM_COUNTS_SQL),
+    "idf_weights": (features.idf_weights, features.IDF_WEIGHTS_SQL),
+    "tfidf_vectors": (features.tfidf_vectors, features.TFIDF_VECTORS_SQL),
+    "prediction_columns": (features.prediction_columns, features.PREDICTION_COLUMNS_SQL),
+    "roc_auc": (features.roc_auc, features.ROC_AUC_SQL),
+    "verdict_labels": (features.verdict_labels, features.VERDICT_LABELS_SQL),
+    "naive_bayes_top_words": (features.naive_bayes_top_words, features.NAIVE_BAYES_TOP_WORDS_SQL),
 }
 
 
@@ -54,6 +61,6 @@ def test_job_matches_sql(spark, name, folder):
     got = job(spark, root)
     expected = duck(root).execute(sql)
     columns = [d[0] for d in expected.description]
-    want = rows_of(expected.fetchall())
+    want = expected.fetchall()
     assert got.columns == columns
-    assert rows_of(got.collect()) == want
+    assert_rows_match(got.collect(), want)

@@ -37,7 +37,9 @@ def has_text(c: Column | str) -> Column:
     non-breaking space is text. Null text gives false, never null.
     """
     c = _col(c)
-    return F.coalesce(c.isNotNull() & (F.translate(c, " ", "") != F.lit("")), F.lit(False))
+    # Written without coalesce so Catalyst can push the null check to the
+    # scan; NULL AND FALSE is FALSE, so a null text still gives false.
+    return c.isNotNull() & (F.translate(c, " ", "") != F.lit(""))
 
 
 def clean(c: Column | str, profile: str = "basic") -> Column:

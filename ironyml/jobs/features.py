@@ -4,7 +4,6 @@ and the closed-form naive Bayes model used for exact, reproducible scores.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +46,8 @@ def tokenize(spark: SparkSession, root: str) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``comment_id, n, ngrams``: word bigrams and trigrams of the model tokens."""
-    tokens = Tokenizer(inputCol="comment", outputCol="tokens").transform(_present(spark, root))
-    parts = [
-        NGram(n=n, inputCol="tokens", outputCol="ngrams")
-        .transform(tokens)
-        .select(KEY, F.lit(n).alias("n"), "ngrams")
-        for n in (2, 3)
-    ]
+    tokens = features.tokenize(_present(spark, root))
+    parts = [features.ngrams(tokens, n).select(KEY, F.lit(n).alias("n"), "ngrams") for n in (2, 3)]
     return parts[0].unionByName(parts[1])
 
 
@@ -261,21 +255,31 @@ TFIDF_VECTORS_SQL = (
 # Multinomial naive Bayes (smoothing 1, V buckets) fitted on every valid row,
 # restated in SQL: per class c, N_c rows, n_cj the summed TF-IDF weight of
 # bucket j and n_c the class total; theta_cj = ln((n_cj + 1) / (n_c + V)).
-_NB_MODEL_SQL = (
-    f"idf AS ({IDF_WEIGHTS_SQL}), "
-    f"vrows AS (SELECT row_number() OVER () AS rid, label, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})), "
-    "vocc AS (SELECT rid, label, unnest(t) AS tok FROM vrows), "
-    f"vb AS ({token_buckets_sql('SELECT DISTINCT tok FROM vocc', _NF)}), "
-    "vx AS (SELECT rid, label, bucket, count(*) * any_value(idf.idf) AS w FROM vocc JOIN vb USING (tok) "
-    "JOIN idf USING (bucket) GROUP BY rid, label, bucket), "
-    "prior AS (SELECT label, ln((count(*) + 1.0) / ((SELECT count(*) FROM vrows) + 2.0)) AS lp "
-    "FROM vrows GROUP BY label), "
-    "ncj AS (SELECT label, bucket, sum(w) AS s FROM vx GROUP BY label, bucket), "
-    f"nc AS (SELECT label, sum(w) + {_NF} AS d FROM vx GROUP BY label)"
-)
+def _nb_model_sql(train_rows: str) -> str:
+    """CTEs of the naive Bayes model fitted on ``train_rows`` (label, comment)."""
+    idf = (
+        f"WITH docs AS (SELECT row_number() OVER () AS rid, {tokens_sql()} AS t FROM ({train_rows})), "
+        "occ AS (SELECT rid, unnest(t) AS tok FROM docs), "
+        f"b AS ({token_buckets_sql('SELECT DISTINCT tok FROM occ', _NF)}), "
+        "per AS (SELECT DISTINCT rid, bucket FROM occ JOIN b USING (tok)), "
+        "n AS (SELECT count(*) AS n FROM docs) "
+        "SELECT bucket, count(*) AS df, ln((n.n + 1.0) / (count(*) + 1.0)) AS idf FROM per, n GROUP BY bucket, n.n"
+    )
+    return (
+        f"idf AS ({idf}), "
+        f"vrows AS (SELECT row_number() OVER () AS rid, label, {tokens_sql()} AS t FROM ({train_rows})), "
+        "vocc AS (SELECT rid, label, unnest(t) AS tok FROM vrows), "
+        f"vb AS ({token_buckets_sql('SELECT DISTINCT tok FROM vocc', _NF)}), "
+        "vx AS (SELECT rid, label, bucket, count(*) * any_value(idf.idf) AS w FROM vocc JOIN vb USING (tok) "
+        "JOIN idf USING (bucket) GROUP BY rid, label, bucket), "
+        "prior AS (SELECT label, ln((count(*) + 1.0) / ((SELECT count(*) FROM vrows) + 2.0)) AS lp "
+        "FROM vrows GROUP BY label), "
+        "ncj AS (SELECT label, bucket, sum(w) AS s FROM vx GROUP BY label, bucket), "
+        f"nc AS (SELECT label, sum(w) + {_NF} AS d FROM vx GROUP BY label)"
+    )
 
 
-def _nb_scores_sql(docs: str, key: str) -> str:
+def nb_scores_sql(docs: str, key: str, train_rows: str = VALID_COMMENTS_SQL) -> str:
     """``key, raw_negative, raw_positive`` of naive Bayes for ``docs(key, t)``.
 
     A bucket no training row holds still gets weight ``ln(N + 1)`` and the
@@ -283,7 +287,7 @@ def _nb_scores_sql(docs: str, key: str) -> str:
     before the prior is added, as the fitted model scores.
     """
     return (
-        f"WITH {_NB_MODEL_SQL}, docs AS ({docs}), "
+        f"WITH {_nb_model_sql(train_rows)}, docs AS ({docs}), "
         f"docc AS (SELECT {key}, unnest(t) AS tok FROM docs), "
         f"db AS ({token_buckets_sql('SELECT DISTINCT tok FROM docc', _NF)}), "
         f"dx AS (SELECT {key}, bucket, count(*) * coalesce(any_value(idf.idf), "
@@ -306,7 +310,7 @@ PREDICTION_COLUMNS_SQL = (
     "1.0 / (1.0 + exp(s.raw_negative - s.raw_positive)) AS prob_positive, "
     "CAST(CASE WHEN s.raw_positive > s.raw_negative THEN 1 ELSE 0 END AS DOUBLE) AS prediction "
     f"FROM (SELECT DISTINCT comment_id, label FROM ({VALID_COMMENTS_SQL})) d JOIN ("
-    + _nb_scores_sql(
+    + nb_scores_sql(
         f"SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})", "comment_id"
     )
     + ") s USING (comment_id)"
@@ -326,7 +330,7 @@ VERDICT_LABELS_SQL = (
     "SELECT text_id, raw_positive - raw_negative AS margin, "
     "CAST(CASE WHEN raw_positive - raw_negative > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction, "
     "CASE WHEN raw_positive - raw_negative > 0 THEN 'Sarcastic' ELSE 'Not Sarcastic' END AS verdict FROM ("
-    + _nb_scores_sql(
+    + nb_scores_sql(
         f"SELECT DISTINCT text_id, {tokens_sql('text')} AS t FROM incoming_texts "
         "WHERE text IS NOT NULL AND replace(text, ' ', '') <> ''",
         "text_id",
@@ -337,7 +341,7 @@ NAIVE_BAYES_TOP_WORDS_SQL = (
     "WITH vocab AS (SELECT word FROM (SELECT unnest(string_split(rtrim(comment, ' '), ' ')) AS word "
     f"FROM ({VALID_COMMENTS_SQL})) GROUP BY word HAVING count(*) > 10), "
     "scored AS (SELECT word, raw_positive - raw_negative AS margin FROM ("
-    + _nb_scores_sql(f"SELECT word, {tokens_sql('word')} AS t FROM vocab", "word")
+    + nb_scores_sql(f"SELECT word, {tokens_sql('word')} AS t FROM vocab", "word")
     + ")) "
     "SELECT side, CAST(rank AS INTEGER) AS rank, word, margin FROM ("
     "SELECT 'positive' AS side, row_number() OVER (ORDER BY margin DESC, word) AS rank, word, margin FROM scored "

@@ -18,6 +18,8 @@ from ironyml.operators.split import DEFAULT_SEED
 from ironyml.plans import scoring, training, tuning
 from ironyml.plans.estimators import SpreadNaiveBayes
 from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, FEATURES_COL, TARGET_COL, TOKENS_COL, Recipe, recipe
+from ironyml.jobs import corpus as corpus_sql
+from ironyml.jobs.features import nb_scores_sql
 from ironyml.sources import store, tables
 
 KEY = "comment_id"
@@ -401,3 +403,24 @@ def indicative_words_report(spark: SparkSession, root: str) -> DataFrame:
     """``side, rank, word, margin``: both ends of the saved winner's word ranking."""
     model, _ = saved_winner(spark, root)
     return scoring.indicative_words(model, tables.comments(spark, root))
+
+
+# The tuned 'Naive-Bayes with TF_IDF' recipe: one candidate (smoothing 1,
+# 2^18 buckets), so the refitted model is naive Bayes on all training rows of
+# the seeded split, scored on each distinct test comment.
+_SPLIT_U = (
+    "CAST(CAST('0x' || substr(md5('1234:' || CAST(comment_id AS VARCHAR)), 1, 8) AS UBIGINT) AS DOUBLE) "
+    "/ CAST(4294967296 AS DOUBLE)"
+)
+_TRAIN_ROWS_SQL = f"SELECT * FROM ({corpus_sql.VALID_COMMENTS_SQL}) WHERE {_SPLIT_U} < 0.8"
+_TEST_ROWS_SQL = f"SELECT * FROM ({corpus_sql.VALID_COMMENTS_SQL}) WHERE {_SPLIT_U} >= 0.8"
+NAIVE_BAYES_SQL = (
+    "SELECT d.comment_id, d.label, s.raw_positive - s.raw_negative AS margin, "
+    "1.0 / (1.0 + exp(s.raw_negative - s.raw_positive)) AS probability, "
+    "CAST(CASE WHEN s.raw_positive - s.raw_negative > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction "
+    f"FROM (SELECT DISTINCT comment_id, label FROM ({_TEST_ROWS_SQL})) d JOIN ("
+    + nb_scores_sql(
+        f"SELECT DISTINCT comment_id, {corpus_sql.tokens_sql()} AS t FROM ({_TEST_ROWS_SQL})", "comment_id", _TRAIN_ROWS_SQL
+    )
+    + ") s USING (comment_id)"
+)

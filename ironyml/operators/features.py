@@ -8,12 +8,11 @@ are exactly the ones these operators export.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironyml.functions.text import word_ngrams as _ngram_expr
 from ironyml.functions.vectors import sparse_entries
 
 DEFAULT_NUM_FEATURES = 1 << 18
@@ -29,8 +28,8 @@ def tokenize(df: DataFrame, text_col: str = "comment", out_col: str = "tokens")
 
 
 def ngrams(df: DataFrame, n: int, tokens_col: str = "tokens", out_col: str = "ngrams") -> DataFrame:
-    """Add the space-joined ``n``-token windows of a token column."""
-    return df.withColumn(out_col, _ngram_expr(tokens_col, n))
+    """Add the space-joined ``n``-token windows of a token column (``NGram``)."""
+    return NGram(n=n, inputCol=tokens_col, outputCol=out_col).transform(df)
 
 
 def hashing_stages(text_col: str, num_features: int, tokens_col: str = "tokens",
@@ -135,13 +134,17 @@ def word2vec_features(
     window: int = EMBEDDING_WINDOW,
     min_count: int = EMBEDDING_MIN_COUNT,
     seed: int = EMBEDDING_SEED,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """``key, features``: averaged word vectors learnt on all rows of ``df``.
 
     Unknown tokens count in the average's denominator; a text with no known
-    token maps to zeros.
+    token maps to zeros. ``num_partitions`` defaults to one training
+    partition per million rows, capped at the cluster's parallelism.
     """
+    if num_partitions is None:
+        cap = df.sparkSession.sparkContext.defaultParallelism
+        num_partitions = max(1, min(cap, -(-df.count() // 1_000_000)))
     pipe = Pipeline(stages=[
         Tokenizer(inputCol=text_col, outputCol="tokens"),
         word2vec_stage(window=window, min_count=min_count, seed=seed, num_partitions=num_partitions),

@@ -29,8 +29,12 @@ def filter_by_label(df: DataFrame, k: int = 1, label_col: str = "label") -> Data
 
 
 def is_trainable(label_col: str = "label", text_col: str = "comment") -> Column:
-    """A record a classifier can learn from: label 0 or 1 and non-blank text."""
-    return F.coalesce(F.col(label_col).isin(*CLASS_LABELS), F.lit(False)) & has_text(text_col)
+    """A record a classifier can learn from: label 0 or 1 and non-blank text.
+
+    A filter predicate: null (a null label) counts as not trainable. Kept
+    free of null-coalescing so the label and null checks reach the scan.
+    """
+    return F.col(label_col).isin(*CLASS_LABELS) & has_text(text_col)
 
 
 def valid_comments(df: DataFrame, label_col: str = "label", text_col: str = "comment") -> DataFrame:

@@ -7,8 +7,9 @@ reads the ``comment`` column, so it can be saved, reloaded and applied to
 any table or stream that has one.
 
 Every recipe trains on the raw 0/1 label (label 1 is positive whichever
-class is commoner) and is evaluated by the margin, the positive minus the
-negative raw score.
+class is commoner) and is evaluated by the margin: the positive minus the
+negative raw score, or for linear models, whose raw scores are (-m, m), the
+model's margin m itself (the log-odds for logistic regression).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import Callable
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer
+from pyspark.sql import SparkSession
 
 from ironyml.operators.features import word2vec_stage
 from ironyml.plans.estimators import SpreadNaiveBayes
@@ -52,7 +54,6 @@ class Recipe:
     defaults: dict[str, float]
     build_features: Callable[[dict], list] = field(repr=False)
     build_classifier: Callable[[dict], object] = field(repr=False)
-    has_probability: bool = True
 
     def params(self, overrides: dict[str, float] | None = None) -> dict:
         merged = dict(self.defaults)
@@ -63,15 +64,29 @@ class Recipe:
         p = self.params(params)
         return tuple((k, p.get(k)) for k in self.feature_params)
 
-    def feature_pipeline(self, params: dict, text_col: str = TEXT_COL) -> Pipeline:
+    def fit_params(self, params: dict, rows: int | None = None) -> dict:
+        """Parameters for a fit on ``rows`` rows, with data-sized ones resolved.
+
+        An ``embedding_partitions`` of 0 means one partition per
+        ``ROWS_PER_EMBEDDING_PARTITION`` training rows, capped at the
+        cluster's parallelism.
+        """
         p = self.params(params)
+        if p.get("embedding_partitions", 1) <= 0:
+            spark = SparkSession.getActiveSession()
+            cap = spark.sparkContext.defaultParallelism if spark is not None else 1
+            p["embedding_partitions"] = max(1, min(cap, -(-(rows or 0) // ROWS_PER_EMBEDDING_PARTITION)))
+        return p
+
+    def feature_pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
+        p = self.fit_params(params, rows)
         return Pipeline(stages=[Tokenizer(inputCol=text_col, outputCol=TOKENS_COL)] + self.build_features(p))
 
     def classifier(self, params: dict):
         return self.build_classifier(self.params(params))
 
-    def pipeline(self, params: dict, text_col: str = TEXT_COL) -> Pipeline:
-        p = self.params(params)
+    def pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
+        p = self.fit_params(params, rows)
         return Pipeline(
             stages=[Tokenizer(inputCol=text_col, outputCol=TOKENS_COL)]
             + self.build_features(p)
@@ -137,7 +152,10 @@ def _naive_bayes(p: dict) -> SpreadNaiveBayes:
     return SpreadNaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"])
 
 
-_EMBEDDING_DEFAULTS = {"window_size": 5.0, "min_count": 5.0, "embedding_partitions": 1.0}
+# Word2Vec trains one model copy per partition and averages them; more
+# partitions train faster but change the vectors, so small inputs use one.
+ROWS_PER_EMBEDDING_PARTITION = 1_000_000
+_EMBEDDING_DEFAULTS = {"window_size": 5.0, "min_count": 5.0, "embedding_partitions": 0.0}
 
 # Recipe names and their default hyperparameters, in the order recipes are
 # listed for selection (the first listed wins a tie).
@@ -168,7 +186,6 @@ WORD2VEC_SVM = Recipe(
     {**_EMBEDDING_DEFAULTS, "reg_param": 0.01},
     _embedding,
     _svm,
-    has_probability=False,
 )
 WORD2VEC_FOREST = Recipe(
     "Random Forest",

@@ -28,12 +28,13 @@ FREQUENT_WORD_THRESHOLD = 10
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...], text_col: str = TEXT_COL) -> DataFrame:
     """``keep`` columns plus ``margin``, ``probability`` and ``prediction``.
 
-    ``probability`` is the probability of label 1, null for a model that gives
-    none; ``prediction`` is 1.0 exactly when the margin is positive.
+    ``margin`` is positive minus negative raw score (the model's own margin
+    ``m`` for linear models, whose raw scores are (-m, m)); ``probability`` is
+    the probability of label 1, null for a model that gives none;
+    ``prediction`` is 1.0 exactly when the margin is positive.
     """
     rows = df.select(*keep, F.col(text_col).alias(TEXT_COL)) if text_col != TEXT_COL else df
-    out = model.transform(rows)
-    return scores(out, "probability" in out.columns).select(*keep, "margin", "probability", "prediction")
+    return scores(model.transform(rows), model).select(*keep, "margin", "probability", "prediction")
 
 
 def verdict(prediction: Column | str = "prediction") -> Column:

@@ -60,8 +60,7 @@ def train_test(rows: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, Da
 
 def score_rows(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = (KEY, LABEL)) -> DataFrame:
     """Apply a fitted recipe: ``keep`` columns plus margin, probability, prediction."""
-    out = model.transform(rows)
-    return scores(out, "probability" in out.columns).select(*keep, "margin", "probability", "prediction")
+    return scores(model.transform(rows), model).select(*keep, "margin", "probability", "prediction")
 
 
 @dataclass
@@ -138,7 +137,7 @@ def train_and_select(
         else:
             chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
             chosen = recipe(chosen) if isinstance(chosen, str) else chosen
-            model = chosen.pipeline(win.best.params).fit(train)
+            model = chosen.pipeline(win.best.params, rows=train.count()).fit(train)
         result = Selection(win.recipe, win.best.validation_auc, model, holdouts)
         result.n_train = train.count()
         result.n_test = test.count()

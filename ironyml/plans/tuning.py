@@ -24,8 +24,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.functions.vectors import margin_of
@@ -135,15 +136,34 @@ def with_target(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.withColumn(TARGET_COL, F.col(label_col).cast("double"))
 
 
-def scores(predictions: DataFrame, has_probability: bool = True) -> DataFrame:
-    """Add ``margin``, ``probability`` (of label 1, null without one) and ``prediction``."""
+# Linear models whose raw scores are (-m, m): their margin is m itself (for
+# logistic regression the log-odds of label 1).
+_LINEAR_MODELS = (LogisticRegressionModel, LinearSVCModel)
+
+
+def margin_column(model) -> Column:
+    """The margin of a fitted classifier or pipeline: positive minus negative
+    raw score, or ``m`` for a linear model whose raw scores are (-m, m).
+
+    Either way it is positive exactly when label 1 is predicted, and for
+    logistic regression and naive Bayes ``1 / (1 + exp(-margin))`` is the
+    probability of label 1.
+    """
+    last = model.stages[-1] if isinstance(model, PipelineModel) else model
+    if isinstance(last, _LINEAR_MODELS):
+        return F.try_element_at(vector_to_array(F.col("rawPrediction")), F.lit(2))
+    return margin_of("rawPrediction")
+
+
+def scores(predictions: DataFrame, model) -> DataFrame:
+    """Add ``margin``, ``probability`` (of label 1, null without one) and
+    ``prediction`` (1.0 exactly when the margin is positive)."""
     prob = (
         F.try_element_at(vector_to_array(F.col("probability")), F.lit(2))
-        if has_probability and "probability" in predictions.columns
+        if "probability" in predictions.columns
         else F.lit(None).cast("double")
     )
-    margin = margin_of("rawPrediction")
-    return predictions.withColumn("margin", margin).withColumn("probability", prob).withColumn(
+    return predictions.withColumn("margin", margin_column(model)).withColumn("probability", prob).withColumn(
         "prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)
     )
 
@@ -180,15 +200,16 @@ def validate_candidates(
     groups: dict[tuple, list[int]] = {}
     for i, cand in enumerate(candidates):
         groups.setdefault(rec.feature_key(cand), []).append(i)
+    rows = inner_train.count() if "embedding_partitions" in rec.defaults else None
     for members in groups.values():
         params0 = candidates[members[0]]
-        feats = rec.feature_pipeline(params0).fit(inner_train)
+        feats = rec.feature_pipeline(params0, rows=rows).fit(inner_train)
         train_f = feats.transform(inner_train).select(FEATURES_COL, TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
         valid_f = feats.transform(validation).select(FEATURES_COL, label_col).persist(StorageLevel.MEMORY_AND_DISK)
 
         def trial(i: int) -> Trial:
             model = rec.classifier(candidates[i]).fit(train_f)
-            scored = scores(model.transform(valid_f), rec.has_probability)
+            scored = scores(model.transform(valid_f), model)
             return Trial(rec.name, i + 1, dict(candidates[i]), auc_value(scored, label_col, "margin"))
 
         try:
@@ -245,13 +266,14 @@ def holdout_validation(
     _check_classes(inner, "inner training rows")
     _check_classes(validation, "validation rows")
     early_refit = None
+    rows = train.count() if refit and "embedding_partitions" in rec.defaults else None
     with ThreadPoolExecutor(max_workers=1) as pool:
         if refit and len(candidates) == 1 and parallelism > 1:
-            early_refit = pool.submit(rec.pipeline(candidates[0]).fit, train)
+            early_refit = pool.submit(rec.pipeline(candidates[0], rows=rows).fit, train)
         trials = validate_candidates(rec, candidates, inner, validation, label_col, parallelism)
         best = best_trial(trials)
         if early_refit is not None:
             model = early_refit.result()
         else:
-            model = rec.pipeline(best.params).fit(train) if refit else None
+            model = rec.pipeline(best.params, rows=rows).fit(train) if refit else None
     return HoldoutResult(rec.name, trials, best, model, inner.count(), validation.count())

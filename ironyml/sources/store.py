@@ -5,7 +5,7 @@ default ``<spark.checkpoint.dir>/ironyml``: the folder a cluster names for
 checkpoints is visible to every executor and survives executor loss.
 
 Outputs are published as immutable snapshots. A job writes a fresh snapshot
-folder and only then appends one row to the output's ``_published`` log;
+folder and only then adds one entry to the output's ``_published`` log;
 readers resolve the newest logged snapshot. Re-running a job therefore
 replaces what readers see, a failed run is never visible, and nothing is
 ever deleted or overwritten in place.
@@ -82,7 +82,9 @@ def _log_run(spark: SparkSession, root: str, run_id: str, path: str, kind: str,
         [(run_id, path, kind, note, time.time())],
         "run_id string, path string, kind string, note string, published_at double",
     )
-    row.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
+    # One folder per entry: concurrent publishers never share an output
+    # folder (or its temporary commit folder).
+    row.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{_LOG}/entry={run_id}")
 
 
 def latest_entry(spark: SparkSession, root: str) -> tuple[str, str] | None:

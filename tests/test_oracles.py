@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ironyml.jobs import corpus, features
+from ironyml.jobs import corpus, features, models
 from tests.conftest import assert_rows_match, data_dir
 
 TABLES = ("comments", "comment_lines", "incoming_texts", "search_space")
@@ -43,6 +43,7 @@ CASES = {
     "roc_auc": (features.roc_auc, features.ROC_AUC_SQL),
     "verdict_labels": (features.verdict_labels, features.VERDICT_LABELS_SQL),
     "naive_bayes_top_words": (features.naive_bayes_top_words, features.NAIVE_BAYES_TOP_WORDS_SQL),
+    "naive_bayes": (models.naive_bayes, models.NAIVE_BAYES_SQL),
 }
 
 

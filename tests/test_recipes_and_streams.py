@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -50,8 +51,12 @@ def test_every_recipe_learns_the_planted_phrase(spark):
     for h in holdouts:
         scored = training.score_rows(h.model, test)
         assert auc_value(scored) > 0.9, h.recipe
-        probs = [r[0] for r in scored.select("probability").collect()]
-        assert all(p is None for p in probs) == (h.recipe == "linearSVC")
+        out = scored.select("margin", "probability", "prediction").collect()
+        assert all(r.probability is None for r in out) == (h.recipe == "linearSVC")
+        assert all((r.prediction == 1.0) == (r.margin > 0) for r in out)
+        if h.recipe in ("tf-idf", "NGram-LR", "word2vec", "Naive-Bayes with TF_IDF"):
+            # The margin is the log-odds of label 1.
+            assert all(abs(r.probability - 1 / (1 + math.exp(-r.margin))) < 1e-9 for r in out), h.recipe
         assert h.n_validation > 0 and h.n_inner_train > h.n_validation
     winner = training.select(holdouts)
     assert winner.best.validation_auc == max(h.best.validation_auc for h in holdouts)

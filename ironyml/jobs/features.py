@@ -72,24 +72,24 @@ def word2vec_features(spark: SparkSession, root: str) -> DataFrame:
     return features.word2vec_features(_valid(spark, root, KEY, "comment"), KEY, "comment")
 
 
-def _reference(spark: SparkSession, root: str):
-    """The naive Bayes reference model of these comments: loaded when saved for
+def _exact_bayes(spark: SparkSession, root: str):
+    """The closed-form naive Bayes model of these comments: loaded when saved for
     this version of the table, else fitted on all valid comments and saved."""
     comments = tables.comments(spark, root)
     location = store.workspace(
-        spark, "models", store.slug(root), f"naive_bayes_reference-{store.fingerprint(comments)}"
+        spark, "models", store.slug(root), f"exact_naive_bayes-{store.fingerprint(comments)}"
     )
     found = store.load_latest_model(spark, location)
     if found is not None:
         return found[0]
-    model = scoring.naive_bayes_reference(comments)
-    store.save_model(model, location, spark, note="naive bayes reference")
+    model = scoring.exact_naive_bayes(comments)
+    store.save_model(model, location, spark, note="exact naive bayes")
     return model
 
 
 def prediction_columns(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes raw scores, probability and prediction per valid comment."""
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     rows = _valid(spark, root, KEY, "label", "comment").dropDuplicates([KEY])
     return scoring.class_scores(model, rows, (KEY, "label"))
 
@@ -101,7 +101,7 @@ def vector_elements(spark: SparkSession, root: str) -> DataFrame:
     and probabilities as arrays, their label-1 elements, the margin, and the
     number and largest weight of the comment's non-zero TF-IDF features.
     """
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     rows = _valid(spark, root, KEY, "label", "comment").dropDuplicates([KEY])
     out = model.transform(rows)
     entries = sparse_entries("features")
@@ -120,7 +120,7 @@ def vector_elements(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """``n_positive, n_negative, auc``: exact AUC of naive Bayes margins on all valid rows."""
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     scored = scoring.class_scores(model, _valid(spark, root, "label", "comment"), ("label",))
     scored = scored.withColumn("margin", F.col("raw_positive") - F.col("raw_negative"))
     return exact_auc(scored, "label", "margin").select("n_positive", "n_negative", "auc")
@@ -128,7 +128,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc_binned(spark: SparkSession, root: str, num_bins: int = 1000) -> DataFrame:
     """``auc_approx``: the same AUC from a curve of at most ``num_bins`` points."""
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     scored = scoring.class_scores(model, _valid(spark, root, "label", "comment"), ("label",))
     scored = scored.withColumn("margin", F.col("raw_positive") - F.col("raw_negative"))
     return spark.createDataFrame([(binned_auc(scored, "label", "margin", num_bins),)], "auc_approx double")
@@ -136,7 +136,7 @@ def roc_auc_binned(spark: SparkSession, root: str, num_bins: int = 1000) -> Data
 
 def verdict_labels(spark: SparkSession, root: str) -> DataFrame:
     """``text_id, margin, prediction, verdict`` for incoming texts under naive Bayes."""
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     texts = scoring.scorable_texts(tables.incoming_texts(spark, root).select("text_id", "text"))
     texts = texts.dropDuplicates(["text_id"]).withColumnRenamed("text", "comment")
     scored = scoring.class_scores(model, texts, ("text_id",))
@@ -150,7 +150,7 @@ def verdict_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def naive_bayes_top_words(spark: SparkSession, root: str, k: int = scoring.TOP_WORDS) -> DataFrame:
     """``side, rank, word, margin``: frequent words most tied to each class by naive Bayes."""
-    model = _reference(spark, root)
+    model = _exact_bayes(spark, root)
     return scoring.indicative_words(model, tables.comments(spark, root), k)
 
 

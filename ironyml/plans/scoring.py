@@ -85,7 +85,7 @@ def indicative_words(model: PipelineModel, comments: DataFrame, k: int = TOP_WOR
     return sides[0].unionByName(sides[1])
 
 
-def naive_bayes_reference(comments: DataFrame, num_features: int = DEFAULT_NUM_FEATURES,
+def exact_naive_bayes(comments: DataFrame, num_features: int = DEFAULT_NUM_FEATURES,
                           smoothing: float = 1.0) -> PipelineModel:
     """Multinomial naive Bayes on TF-IDF of model tokens, fitted on every
     trainable comment. Closed-form, so it is exactly reproducible."""

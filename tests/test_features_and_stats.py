@@ -128,3 +128,16 @@ def test_export_lines_parse_permissively(spark):
     assert got[11]["parent_comment"] == "f"
     counts = Counter(r["source_file"] for r in got.values())
     assert counts == {"f1": 10}
+
+
+def test_reading_files_matches_parsing_lines(spark, scratch_dir):
+    from ironyml.sources.tsv import read_comment_files
+
+    lines = [line for _, _, line in LINES]
+    path = f"{scratch_dir}/export.tsv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from_files = read_comment_files(spark, path).drop("source_file")
+    table = spark.createDataFrame(LINES, "source_file string, line_no int, line string")
+    from_lines = parse_comment_lines(table).drop("source_file", "line_no")
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)

@@ -2,6 +2,10 @@
 
 Each job takes a Spark session and the folder holding the input tables
 (``<root>/comments.parquet`` and friends) and returns a DataFrame.
+
+Rows of a table that share its key are identical copies, so "one row per
+key" is a plain ``distinct`` over the selected columns: a hash aggregation,
+where deduplicating by key alone would sort to pick a first row.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ def filter_by_label(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, root: str, profile: str) -> DataFrame:
-    rows = _comments(spark, root, KEY, "comment").dropDuplicates([KEY])
+    rows = _comments(spark, root, KEY, "comment").distinct()
     return text_ops.clean_text(rows, profile)
 
 
@@ -65,7 +69,7 @@ def clean_keep_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_context(spark: SparkSession, root: str, context: str, sep: str = "") -> DataFrame:
-    rows = _comments(spark, root, KEY, "comment", context).dropDuplicates([KEY])
+    rows = _comments(spark, root, KEY, "comment", context).distinct()
     return text_ops.append_context(rows, context, sep).select(KEY, "comment")
 
 

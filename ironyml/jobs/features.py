@@ -25,12 +25,12 @@ def _valid(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 def _present(spark: SparkSession, root: str) -> DataFrame:
     """Distinct comments with non-null text (copies of a record are identical)."""
-    return filters.drop_null_text(tables.comments(spark, root).select(KEY, "comment")).dropDuplicates([KEY])
+    return filters.drop_null_text(tables.comments(spark, root).select(KEY, "comment")).distinct()
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = split.DEFAULT_SEED) -> DataFrame:
     """``comment_id, side``: the train or test side of each valid comment."""
-    rows = _valid(spark, root, KEY).dropDuplicates([KEY])
+    rows = _valid(spark, root, KEY).distinct()
     return split.with_side(rows, KEY, seed)
 
 
@@ -90,7 +90,7 @@ def _exact_bayes(spark: SparkSession, root: str):
 def prediction_columns(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes raw scores, probability and prediction per valid comment."""
     model = _exact_bayes(spark, root)
-    rows = _valid(spark, root, KEY, "label", "comment").dropDuplicates([KEY])
+    rows = _valid(spark, root, KEY, "label", "comment").distinct()
     return scoring.class_scores(model, rows, (KEY, "label"))
 
 
@@ -102,7 +102,7 @@ def vector_elements(spark: SparkSession, root: str) -> DataFrame:
     number and largest weight of the comment's non-zero TF-IDF features.
     """
     model = _exact_bayes(spark, root)
-    rows = _valid(spark, root, KEY, "label", "comment").dropDuplicates([KEY])
+    rows = _valid(spark, root, KEY, "label", "comment").distinct()
     out = model.transform(rows)
     entries = sparse_entries("features")
     return out.select(
@@ -138,7 +138,7 @@ def verdict_labels(spark: SparkSession, root: str) -> DataFrame:
     """``text_id, margin, prediction, verdict`` for incoming texts under naive Bayes."""
     model = _exact_bayes(spark, root)
     texts = scoring.scorable_texts(tables.incoming_texts(spark, root).select("text_id", "text"))
-    texts = texts.dropDuplicates(["text_id"]).withColumnRenamed("text", "comment")
+    texts = texts.distinct().withColumnRenamed("text", "comment")
     scored = scoring.class_scores(model, texts, ("text_id",))
     margin = F.col("raw_positive") - F.col("raw_negative")
     return scored.select(

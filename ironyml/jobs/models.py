@@ -206,7 +206,7 @@ def _recipe_on_test(spark: SparkSession, root: str, name: str, seed: int = DEFAU
         h = tuning.holdout_validation(recipe(name), cands, train, seed, refit=True)
     finally:
         rows.unpersist()
-    return training.score_rows(h.model, test.dropDuplicates([KEY]))
+    return training.score_rows(h.model, test.distinct())
 
 
 def tfidf_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +342,7 @@ def score_batch(spark: SparkSession, root: str) -> DataFrame:
     """``comment_id, margin, probability, prediction`` for every distinct valid
     comment under the saved winner."""
     model, _ = saved_winner(spark, root)
-    rows = filters.valid_comments(tables.comments(spark, root)).select(KEY, "comment").dropDuplicates([KEY])
+    rows = filters.valid_comments(tables.comments(spark, root)).select(KEY, "comment").distinct()
     return scoring.score(model, rows, (KEY,))
 
 
@@ -364,7 +364,7 @@ def verdict_share_by_subreddit(spark: SparkSession, root: str) -> DataFrame:
     """``subreddit, n_texts, n_sarcastic, share`` of distinct incoming texts."""
     model, _ = saved_winner(spark, root)
     texts = scoring.scorable_texts(tables.incoming_texts(spark, root).select("text_id", "subreddit", "text"))
-    scored = scoring.score(model, texts.dropDuplicates(["text_id"]), ("text_id", "subreddit"), text_col="text")
+    scored = scoring.score(model, texts.distinct(), ("text_id", "subreddit"), text_col="text")
     return (
         scored.groupBy("subreddit")
         .agg(F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("prediction") == 1.0).alias("n_sarcastic"))

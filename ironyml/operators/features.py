@@ -95,10 +95,11 @@ def tfidf_vectors(
 ) -> DataFrame:
     """``key, bucket, weight`` = count x idf, IDF fitted on all rows of ``df``.
 
-    Unnormalised; a weight may be 0 for a bucket present in every row.
+    Unnormalised; a weight may be 0 for a bucket present in every row. Rows
+    sharing a key are taken to be copies and are weighted once.
     """
     model = tfidf_pipeline(text_col, num_features).fit(df)
-    distinct_rows = df.select(key, text_col).dropDuplicates([key])
+    distinct_rows = df.select(key, text_col).distinct()
     return _exploded(model.transform(distinct_rows), key, "features", "weight")
 
 
@@ -150,7 +151,7 @@ def word2vec_features(
         word2vec_stage(window=window, min_count=min_count, seed=seed, num_partitions=num_partitions),
     ])
     model = pipe.fit(df.select(text_col))
-    distinct_rows = df.select(key, text_col).dropDuplicates([key])
+    distinct_rows = df.select(key, text_col).distinct()
     return model.transform(distinct_rows).select(key, vector_to_array("features").alias("features"))
 
 

@@ -69,6 +69,6 @@ def split_quarantine(
     rejected = (
         df.select(key, reason.alias("reason"), label_col, text_col)
         .where(F.col("reason").isNotNull())
-        .dropDuplicates([key])
+        .distinct()
     )
     return valid, rejected

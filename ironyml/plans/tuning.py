@@ -38,7 +38,7 @@ GRID, CHOICE, LOG_UNIFORM = "grid", "choice", "log_uniform"
 INNER_TRAIN_SHARE = 0.8
 # Fits submitted to Spark at once, as ``TrainValidationSplit(parallelism=...)``:
 # small fits leave most executor slots idle, so independent ones overlap.
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
 
 def inner_seed(seed: int) -> int:
@@ -193,17 +193,17 @@ def validate_candidates(
     """Fit each candidate on ``inner_train`` and score it on ``validation``.
 
     Candidates sharing feature parameters share one fitted feature pipeline;
-    the featurised rows stay persisted while that group's classifiers fit,
-    up to ``parallelism`` at a time.
+    the featurised rows stay persisted while that group's classifiers fit.
+    Groups, and the classifiers within a group, are fitted up to
+    ``parallelism`` at a time.
     """
-    trials: list[Trial | None] = [None] * len(candidates)
     groups: dict[tuple, list[int]] = {}
     for i, cand in enumerate(candidates):
         groups.setdefault(rec.feature_key(cand), []).append(i)
     rows = inner_train.count() if "embedding_partitions" in rec.defaults else None
-    for members in groups.values():
-        params0 = candidates[members[0]]
-        feats = rec.feature_pipeline(params0, rows=rows).fit(inner_train)
+
+    def run_group(members: list[int]) -> list[tuple[int, Trial]]:
+        feats = rec.feature_pipeline(candidates[members[0]], rows=rows).fit(inner_train)
         train_f = feats.transform(inner_train).select(FEATURES_COL, TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
         valid_f = feats.transform(validation).select(FEATURES_COL, label_col).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -214,11 +214,16 @@ def validate_candidates(
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(members)))) as pool:
-                for i, t in zip(members, pool.map(trial, members)):
-                    trials[i] = t
+                return list(zip(members, pool.map(trial, members)))
         finally:
             train_f.unpersist()
             valid_f.unpersist()
+
+    trials: list[Trial | None] = [None] * len(candidates)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(groups)))) as pool:
+        for done in pool.map(run_group, list(groups.values())):
+            for i, t in done:
+                trials[i] = t
     return [t for t in trials if t is not None]
 
 

@@ -335,6 +335,29 @@ def cleaned_text_training(spark: SparkSession, root: str) -> DataFrame:
     return _variant_report(spark, root, "cleaned")
 
 
+# ------------------------------------------------------------------ leakage
+
+
+def duplicate_text_leakage(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How many test comments also occur as training text, up to case and
+    trailing spaces: ``n_test, n_test_seen_in_train, share``.
+
+    Copies inflate test AUC. Each side is first reduced to one row per
+    normalised text (with its row count), so a text repeated many times is
+    one row on each side of the join.
+    """
+    rows = training.model_input(_comments(spark, root))
+    train, test = training.train_test(rows, seed)
+    norm = F.rtrim(F.lower(F.col("comment"))).alias("text")
+    seen = train.select(norm).distinct()
+    per_text = test.groupBy(norm).agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_text.join(seen.withColumn("in_train", F.lit(True)), "text", "left")
+    return flagged.agg(
+        F.sum("n").alias("n_test"),
+        F.coalesce(F.sum(F.when(F.col("in_train"), F.col("n"))), F.lit(0)).alias("n_test_seen_in_train"),
+    ).withColumn("share", F.col("n_test_seen_in_train") / F.col("n_test"))
+
+
 # ------------------------------------------------------------------ scoring
 
 
@@ -424,3 +447,13 @@ NAIVE_BAYES_SQL = (
     )
     + ") s USING (comment_id)"
 )
+DUPLICATE_TEXT_LEAKAGE_SQL = (
+    "WITH tr AS (SELECT DISTINCT rtrim(" + corpus_sql.JAVA_LOWER_SQL.format(x="comment") + ", ' ') AS text "
+    f"FROM ({_TRAIN_ROWS_SQL})), "
+    "te AS (SELECT rtrim(" + corpus_sql.JAVA_LOWER_SQL.format(x="comment") + ", ' ') AS text, count(*) AS n "
+    f"FROM ({_TEST_ROWS_SQL}) GROUP BY 1) "
+    "SELECT CAST(sum(te.n) AS BIGINT) AS n_test, "
+    "CAST(coalesce(sum(te.n) FILTER (WHERE tr.text IS NOT NULL), 0) AS BIGINT) AS n_test_seen_in_train, "
+    "CAST(sum(te.n) FILTER (WHERE tr.text IS NOT NULL) AS DOUBLE) / CAST(sum(te.n) AS DOUBLE) AS share "
+    "FROM te LEFT JOIN tr USING (text)"
+)

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ironyml
 from ironyml.functions.vectors import sparse_entries, vector_element
 from ironyml.operators import features, filters, split
 from ironyml.operators.evaluation import roc_auc as exact_auc
@@ -77,7 +78,7 @@ def _exact_bayes(spark: SparkSession, root: str):
     this version of the table, else fitted on all valid comments and saved."""
     comments = tables.comments(spark, root)
     location = store.workspace(
-        spark, "models", store.slug(root), f"exact_naive_bayes-{store.fingerprint(comments)}"
+        spark, "models", store.slug(root), f"exact_naive_bayes-{store.fingerprint(comments)}-{ironyml.__version__}"
     )
     found = store.load_latest_model(spark, location)
     if found is not None:

@@ -7,12 +7,15 @@ exactly these tables and train one first when none is saved.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ironyml
 from ironyml.operators import evaluation, filters
 from ironyml.operators.split import DEFAULT_SEED
 from ironyml.plans import scoring, training, tuning
@@ -36,9 +39,16 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
     return tables.comments(spark, root).select(KEY, "label", "comment", "subreddit")
 
 
+def _recipes_digest() -> str:
+    """Changes whenever the library version or a recipe's defaults change, so a
+    model saved by other code is never taken for this code's model."""
+    spec = repr([(r.name, sorted(r.defaults.items())) for r in ALL_RECIPES]) + ironyml.__version__
+    return hashlib.sha1(spec.encode("utf-8")).hexdigest()[:8]
+
+
 def _location(spark: SparkSession, root: str, name: str, seed: int) -> str:
     digest = store.fingerprint(tables.comments(spark, root), tables.search_space(spark, root))
-    return store.workspace(spark, "models", store.slug(root), f"{name}-seed{seed}-{digest}")
+    return store.workspace(spark, "models", store.slug(root), f"{name}-seed{seed}-{digest}-{_recipes_digest()}")
 
 
 def _trials_frame(spark: SparkSession, trials: list[tuning.Trial]) -> DataFrame:

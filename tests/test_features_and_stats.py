@@ -141,3 +141,12 @@ def test_reading_files_matches_parsing_lines(spark, scratch_dir):
     table = spark.createDataFrame(LINES, "source_file string, line_no int, line string")
     from_lines = parse_comment_lines(table).drop("source_file", "line_no")
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
+
+
+def test_command_line_lists_every_job():
+    from ironyml.__main__ import find_job, job_names
+
+    names = job_names()
+    assert "train_select_evaluate" in names and "score_new_text" in names
+    assert "saved_winner" not in names and "tokens_sql" not in names
+    assert find_job("class_balance").__name__ == "class_balance"

@@ -241,7 +241,7 @@ class HoldoutResult:
     recipe: str
     trials: list[Trial]
     best: Trial
-    model: PipelineModel
+    model: PipelineModel | None
     n_inner_train: int
     n_validation: int
 

@@ -14,7 +14,8 @@ sums are built as a two-level tree instead:
 
 Multinomial naive Bayes depends only on each class's row count and feature
 sum, so fitting the stock estimator on one row per class - weight the class
-row count, features the class mean - gives the same model.
+row count, features the class mean - gives the same model. Inputs of only a
+few tasks go straight to the stock fit, whose merge is then small.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Input tasks up to which the stock fit is used directly: each class's
+# reduce task then merges at most this many dense summaries.
+DIRECT_MERGE_TASKS = 64
+
+
 class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
     """Multinomial naive Bayes fitted through a two-level class aggregation."""
 
@@ -48,6 +54,10 @@ class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
     def _fit(self, dataset: DataFrame) -> NaiveBayesModel:
         label, feats = self.getLabelCol(), self.getFeaturesCol()
         parts = dataset.rdd.getNumPartitions()
+        if parts <= DIRECT_MERGE_TASKS:
+            # Few input tasks: the stock fit's per-class merge is small.
+            stock = NaiveBayes(featuresCol=feats, labelCol=label, smoothing=self.getSmoothing(), modelType="multinomial")
+            return stock.fit(dataset)
         spread = max(1, int(math.sqrt(parts)))
         rows = dataset.select(F.col(label).cast("double").alias("_y"), F.col(feats).alias("_x"))
         by_spread = (

@@ -150,3 +150,18 @@ def test_command_line_lists_every_job():
     assert "train_select_evaluate" in names and "score_new_text" in names
     assert "saved_winner" not in names and "tokens_sql" not in names
     assert find_job("class_balance").__name__ == "class_balance"
+
+
+def test_tree_fitted_naive_bayes_equals_the_stock_fit(spark):
+    import numpy as np
+    from pyspark.ml.classification import NaiveBayes
+
+    from ironyml.plans import estimators
+
+    df = six(spark).withColumn("target", F.col("label").cast("double"))
+    x = features.tfidf_pipeline(num_features=1 << 8).fit(df).transform(df).repartition(80)
+    stock = NaiveBayes(featuresCol="features", labelCol="target").fit(x)
+    assert x.rdd.getNumPartitions() > estimators.DIRECT_MERGE_TASKS
+    tree = estimators.SpreadNaiveBayes(featuresCol="features", labelCol="target").fit(x)
+    assert np.allclose(stock.theta.toArray(), tree.theta.toArray(), rtol=1e-12, atol=1e-12)
+    assert np.allclose(stock.pi.toArray(), tree.pi.toArray(), rtol=1e-12, atol=1e-12)

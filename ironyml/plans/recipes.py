@@ -33,7 +33,7 @@ TARGET_COL = "target"
 # Parameters that hold whole numbers; search spaces store every value as a double.
 INTEGER_PARAMS = frozenset(
     {"num_features", "max_iter", "ngram_n", "window_size", "num_trees", "max_depth", "max_bins",
-     "embedding_partitions", "min_count"}
+     "embedding_partitions", "min_count", "aggregation_depth"}
 )
 
 
@@ -72,10 +72,11 @@ class Recipe:
         cluster's parallelism.
         """
         p = self.params(params)
+        spark = SparkSession.getActiveSession()
+        cap = spark.sparkContext.defaultParallelism if spark is not None else 1
         if p.get("embedding_partitions", 1) <= 0:
-            spark = SparkSession.getActiveSession()
-            cap = spark.sparkContext.defaultParallelism if spark is not None else 1
             p["embedding_partitions"] = max(1, min(cap, -(-(rows or 0) // ROWS_PER_EMBEDDING_PARTITION)))
+        p.setdefault("aggregation_depth", 2 if cap <= WIDE_CLUSTER_TASKS else 3)
         return p
 
     def feature_pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
@@ -83,7 +84,7 @@ class Recipe:
         return Pipeline(stages=[Tokenizer(inputCol=text_col, outputCol=TOKENS_COL)] + self.build_features(p))
 
     def classifier(self, params: dict):
-        return self.build_classifier(self.params(params))
+        return self.build_classifier(self.fit_params(params))
 
     def pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
         p = self.fit_params(params, rows)
@@ -128,11 +129,15 @@ def _logistic(p: dict) -> LogisticRegression:
         regParam=p["reg_param"],
         elasticNetParam=p["elastic_net_param"],
         maxIter=p["max_iter"],
+        aggregationDepth=p["aggregation_depth"],
     )
 
 
 def _svm(p: dict) -> LinearSVC:
-    return LinearSVC(featuresCol=FEATURES_COL, labelCol=TARGET_COL, regParam=p["reg_param"])
+    return LinearSVC(
+        featuresCol=FEATURES_COL, labelCol=TARGET_COL, regParam=p["reg_param"],
+        aggregationDepth=p["aggregation_depth"],
+    )
 
 
 def _forest(p: dict) -> RandomForestClassifier:
@@ -152,6 +157,10 @@ def _naive_bayes(p: dict) -> SpreadNaiveBayes:
     return SpreadNaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"])
 
 
+# Linear models tree-aggregate one dense gradient per partition each
+# iteration; past this many parallel tasks a third tree level keeps every
+# merge small.
+WIDE_CLUSTER_TASKS = 1000
 # Word2Vec trains one model copy per partition and averages them; more
 # partitions train faster but change the vectors, so small inputs use one.
 ROWS_PER_EMBEDDING_PARTITION = 1_000_000

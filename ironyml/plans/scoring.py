@@ -37,10 +37,12 @@ def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...], text_col:
     return scores(model.transform(rows), model).select(*keep, "margin", "probability", "prediction")
 
 
-def verdict(prediction: Column | str = "prediction") -> Column:
-    """``'Not Sarcastic'`` for a prediction of 0.0, ``'Sarcastic'`` otherwise."""
+def verdict(prediction: Column | str = "prediction", negative: str = NEGATIVE_VERDICT,
+            positive: str = POSITIVE_VERDICT) -> Column:
+    """``negative`` (default ``'Not Sarcastic'``) for a prediction of 0.0,
+    ``positive`` (default ``'Sarcastic'``) otherwise."""
     p = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.when(p == 0.0, F.lit(NEGATIVE_VERDICT)).otherwise(F.lit(POSITIVE_VERDICT))
+    return F.when(p == 0.0, F.lit(negative)).otherwise(F.lit(positive))
 
 
 def scorable_texts(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ rest of the line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ironyml.schema import COMMENT_FIELDS, COMMENT_RECORD, COMMENT_RECORD_DDL
@@ -49,3 +49,41 @@ def read_comment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
         .csv(paths)
         .select(F.col("_metadata.file_name").alias("source_file"), *COMMENT_FIELDS)
     )
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file, line_no, line``: every physical line of the exported
+    files under ``path``, numbered from 1 within its file.
+
+    ``source_file`` is the file's name, or the ``source_file`` folder value
+    when the export is stored in ``source_file=<name>`` folders. Lines are
+    numbered without ever holding a whole file in one task: each file split
+    numbers its own lines in read order, and a split's offset is the line
+    count of the earlier splits of its file (one small row per split).
+    """
+    raw = spark.read.text(path)
+    name = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
+    lines = raw.select(
+        name.alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    lines = lines.withColumn("_pos", F.row_number().over(Window.partitionBy("_path", "_start").orderBy("_seq")))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("_path", "_start")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select("_path", "_start", "_offset")
+    )
+    return lines.join(splits, ["_path", "_start"]).select(
+        "source_file", (F.col("_offset") + F.col("_pos")).cast("int").alias("line_no"), "line"
+    )
+
+
+def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported TSV files under ``path`` with the ten-field schema:
+    ``source_file, line_no`` and the parsed fields of every non-empty line."""
+    return parse_comment_lines(read_export_lines(spark, path))

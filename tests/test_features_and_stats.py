@@ -165,3 +165,26 @@ def test_tree_fitted_naive_bayes_equals_the_stock_fit(spark):
     tree = estimators.SpreadNaiveBayes(featuresCol="features", labelCol="target").fit(x)
     assert np.allclose(stock.theta.toArray(), tree.theta.toArray(), rtol=1e-12, atol=1e-12)
     assert np.allclose(stock.pi.toArray(), tree.pi.toArray(), rtol=1e-12, atol=1e-12)
+
+
+def test_export_lines_are_numbered_across_file_splits(spark, scratch_dir):
+    from ironyml.sources.tsv import read_export_lines, scan_export_files
+
+    # Many copies of the malformed lines, so the file spans several splits.
+    body = [line for _ in range(40) for _, _, line in LINES]
+    with open(f"{scratch_dir}/a.tsv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(body) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 3
+        got = sorted((r.line_no, r.line) for r in read_export_lines(spark, scratch_dir).collect())
+        assert got == [(i + 1, line.rstrip("\r")) for i, line in enumerate(body)]
+        table = spark.createDataFrame(
+            [("a.tsv", i + 1, line) for i, line in enumerate(body)], "source_file string, line_no int, line string"
+        )
+        assert sorted(map(tuple, scan_export_files(spark, scratch_dir).collect()), key=repr) == sorted(
+            map(tuple, parse_comment_lines(table).collect()), key=repr
+        )
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

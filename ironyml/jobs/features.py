@@ -349,3 +349,25 @@ NAIVE_BAYES_TOP_WORDS_SQL = (
     "UNION ALL SELECT 'negative', row_number() OVER (ORDER BY margin, word), word, margin FROM scored) "
     "WHERE rank <= 15"
 )
+
+# Per distinct valid comment: the naive Bayes raw scores and probabilities as
+# arrays and elements, the margin, and the count and largest weight of its
+# TF-IDF entries.
+VECTOR_ELEMENTS_SQL = (
+    f"WITH docs AS (SELECT DISTINCT comment_id, label, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})), "
+    "occ AS (SELECT comment_id, unnest(t) AS tok FROM docs), "
+    f"b AS ({token_buckets_sql('SELECT DISTINCT tok FROM occ', _NF)}), "
+    f"idf AS ({IDF_WEIGHTS_SQL}), "
+    "w AS (SELECT comment_id, bucket, count(*) * any_value(idf.idf) AS w FROM occ JOIN b USING (tok) "
+    "JOIN idf USING (bucket) GROUP BY comment_id, bucket), "
+    "f AS (SELECT comment_id, CAST(count(*) AS INTEGER) AS n_features, max(w) AS max_feature_weight "
+    "FROM w GROUP BY comment_id), "
+    "s AS ("
+    + nb_scores_sql(f"SELECT DISTINCT comment_id, {tokens_sql()} AS t FROM ({VALID_COMMENTS_SQL})", "comment_id")
+    + ") "
+    "SELECT d.comment_id, d.label, [s.raw_negative, s.raw_positive] AS raw_scores, "
+    "[1.0 / (1.0 + exp(s.raw_positive - s.raw_negative)), 1.0 / (1.0 + exp(s.raw_negative - s.raw_positive))] "
+    "AS probabilities, s.raw_positive, 1.0 / (1.0 + exp(s.raw_negative - s.raw_positive)) AS prob_positive, "
+    "s.raw_positive - s.raw_negative AS margin, coalesce(f.n_features, 0) AS n_features, f.max_feature_weight "
+    "FROM (SELECT DISTINCT comment_id, label FROM docs) d JOIN s USING (comment_id) LEFT JOIN f USING (comment_id)"
+)

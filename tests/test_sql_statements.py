@@ -44,6 +44,7 @@ CASES = {
     "verdict_labels": (features.verdict_labels, features.VERDICT_LABELS_SQL),
     "naive_bayes_top_words": (features.naive_bayes_top_words, features.NAIVE_BAYES_TOP_WORDS_SQL),
     "naive_bayes": (models.naive_bayes, models.NAIVE_BAYES_SQL),
+    "vector_elements": (features.vector_elements, features.VECTOR_ELEMENTS_SQL),
     "duplicate_text_leakage": (models.duplicate_text_leakage, models.DUPLICATE_TEXT_LEAKAGE_SQL),
 }
 

@@ -20,6 +20,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +91,9 @@ def _log_run(spark: SparkSession, root: str, run_id: str, path: str, kind: str,
 def latest_entry(spark: SparkSession, root: str) -> tuple[str, str] | None:
     """``(path, note)`` of the newest published snapshot under ``root``, or None."""
     try:
-        log = spark.read.parquet(f"{root}/{_LOG}")
-    except Exception:  # no run has been published yet
+        # Entries are read as plain files wherever they sit under the log.
+        log = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/{_LOG}")
+    except AnalysisException:  # no run has been published yet
         return None
     last = log.orderBy(F.col("run_id").desc()).select("path", "note").limit(1).collect()
     return (last[0]["path"], last[0]["note"]) if last else None

@@ -188,3 +188,14 @@ def test_export_lines_are_numbered_across_file_splits(spark, scratch_dir):
         )
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_command_line_writes_a_new_folder(spark, scratch_dir):
+    from ironyml.__main__ import main
+
+    from tests.conftest import data_dir
+
+    out = f"{scratch_dir}/balance"
+    assert main(["class_balance", data_dir("sf0.001"), "--output", out]) == 0
+    row = spark.read.parquet(out).first()
+    assert row.n_total == row.n_positive + row.n_negative > 0

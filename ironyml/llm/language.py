@@ -8,7 +8,6 @@ words.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,12 +22,18 @@ from ironyml.llm.staging import staged
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400
 ROUNDS = 2
-CACHED_WORDS = 1_000_000
+CHARACTERS_AT_ONCE = 8_000_000
+_WORDS_AT_ONCE = 20_000
 _UNKNOWN = "\0"  # stands for any character that no piece covers
-_SMALLEST = 1e-200
+_POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _keys(letters: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each row of letters, the last letter weighing least."""
+    return (letters[:, ::-1] * _POWERS[: letters.shape[1]]).sum(axis=1, dtype=np.uint64)
+
+
 def words_of(text: str | None) -> list[str]:
     """Runs of letters, lower-cased, each behind the vocabulary's word mark."""
     return ["▁" + word for word in _WORD.findall((text or "").lower())]
@@ -50,6 +55,12 @@ class PieceModel:
         self.languages = languages
         self.rows = rows
         self.longest = max(map(len, rows))
+        self.tables = {}
+        for n in range(1, self.longest + 1):
+            if pieces := [p for p in rows if len(p) == n and p != _UNKNOWN]:
+                keys = _keys(np.array([list(map(ord, p)) for p in pieces], np.uint64))
+                order = np.argsort(keys)
+                self.tables[n] = keys[order], np.array([rows[p] for p in pieces])[order]
 
     def arcs(self, word: str) -> list[list[tuple[int, str]]]:
         """For every end position, the start and piece of each piece that ends there."""
@@ -61,21 +72,41 @@ class PieceModel:
             found.append(here)
         return found
 
-    def forward(self, word: str) -> list[float]:
-        """Log probability of a word under each language, over all segmentations."""
-        rows, arcs = self.rows, self.arcs(word)
-        logs = []
-        for k in range(len(self.languages)):
-            sums, shift = [1.0], 0.0
-            for here in arcs:
-                total = 0.0
-                for start, piece in here:
-                    total += sums[start] * rows[piece][k]
-                sums.append(total)
-                if total < _SMALLEST:  # a very long word: rescale what later positions use
-                    sums = [s / total for s in sums]
-                    shift += math.log(total)
-            logs.append(math.log(sums[-1]) + shift)
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word under each language, over all segmentations.
+
+        The forward algorithm runs on all words of one length together.
+        """
+        out = np.empty((len(words), len(self.languages)))
+        lengths = np.array([len(w) for w in words])
+        order = np.argsort(lengths, kind="stable")
+        for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            for at in range(0, len(same), _WORDS_AT_ONCE):
+                part = same[at : at + _WORDS_AT_ONCE]
+                letters = "".join([words[i] for i in part]).encode("utf-32-le")
+                out[part] = self._forward(np.frombuffer(letters, np.uint32).reshape(len(part), -1).astype(np.uint64))
+        return out
+
+    def _forward(self, letters: np.ndarray) -> np.ndarray:
+        """Sums over segmentations, rescaled at every position so that long words don't vanish."""
+        count, size = letters.shape
+        sums = [np.ones((count, len(self.languages)))]  # of the last positions a piece can start from
+        logs = np.zeros((count, len(self.languages)))
+        for end in range(1, size + 1):
+            total = np.zeros_like(logs)
+            keys = np.zeros(count, np.uint64)
+            for n in range(1, min(end, self.longest) + 1):
+                keys += letters[:, end - n] * _POWERS[n - 1]
+                if n in self.tables:
+                    known, rows = self.tables[n]
+                    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    hit = np.flatnonzero(known[place] == keys)
+                    total[hit] += sums[-n][hit] * rows[place[hit]]
+                    if n == 1:
+                        rest = np.delete(np.arange(count), hit)
+                        total[rest] += sums[-1][rest] * self.rows[_UNKNOWN]
+            logs += np.log(total)
+            sums = [s / total for s in sums[-self.longest :]] + [np.ones_like(total)]
         return logs
 
     def expected(self, word: str, k: int) -> Iterator[tuple[str, float]]:
@@ -152,6 +183,22 @@ def _expected_counts(words: DataFrame, model: PieceModel) -> dict[tuple[str, str
     return {(lang, piece): n for lang, piece, n in summed.collect()}
 
 
+def _predicted(model: PieceModel, texts: pd.Series) -> list[tuple[str, float]]:
+    """Best language of each text and its probability; every distinct word is scored once."""
+    numbers: dict[str, int] = defaultdict(lambda: len(numbers))
+    uses = [np.fromiter(map(numbers.__getitem__, words_of(text)), np.int64) for text in texts]
+    logs = model.log_probabilities(list(numbers))
+    found = []
+    for use in uses:
+        if len(use):
+            sums = logs[use].sum(axis=0)
+            best = int(sums.argmax())
+            found.append((model.languages[best], float(1 / np.exp(sums - sums[best]).sum())))
+        else:
+            found.append((UNDETERMINED, 0.0))
+    return found
+
+
 def predict_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language.
 
@@ -162,24 +209,10 @@ def predict_language(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        known: dict[str, list[float]] = {}
         for texts in batches:
-            rows = []
-            for text in texts:
-                words = words_of(text)
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                for word in words:
-                    if word not in known:
-                        known[word] = model.forward(word)
-                if not words:
-                    rows.append((UNDETERMINED, 0.0))
-                    continue
-                sums = [math.fsum(logs) for logs in zip(*map(known.__getitem__, words))]
-                best = max(sums)
-                rows.append((model.languages[sums.index(best)], 1 / math.fsum(math.exp(s - best) for s in sums)))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+            sizes = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+            parts = [_predicted(shared.value, part) for _, part in texts.groupby(sizes)]
+            yield pd.DataFrame([row for part in parts for row in part], columns=["lang_pred", "score"])
 
     docs = docs.drop("lang_pred", "score")
     found = docs.select("*", predict("text").alias("_language"))

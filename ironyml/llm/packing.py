@@ -8,45 +8,19 @@ tightest open sequence.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.llm.staging import staged
+from ironyml.llm.tokens import WordEncoder
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 8192
-CACHED_WORDS = 1_000_000
-
-
-class _WordIds(dict):
-    """Packed 32-bit token ids of words, encoded on first use.
-
-    The tokenizer drops white space and never merges across it, so a text's
-    ids are those of its words. Words end in few different ways, which share
-    the ids of their stem. The cache is emptied when full.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if word.isascii() and word != word.lower():
-            ids = self[word.lower()]
-        elif word[-1:] in {".", ","} and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+CHARACTERS_AT_ONCE = 8_000_000
 
 
 def token_pieces(
@@ -59,24 +33,26 @@ def token_pieces(
     ids_crc32, doc_tokens`` and, on request, ``ids``.
     """
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    end = array("I", [end_id]).tobytes()
+    schema += ", ids array<int>" if keep_ids else ""
+    names = [column.split()[0] for column in schema.split(", ")]
+    end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordIds(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                chunks = (text or "").replace("\n", " ").split(" ")
-                ids = b"".join(map(words.__getitem__, chunks)) + end
-                for at in range(0, len(ids), 4 * length):
-                    piece = ids[at : at + 4 * length]
-                    row = [doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4]
-                    rows.append([*row, array("I", piece).tolist()] if keep_ids else row)
-            yield pd.DataFrame(rows, columns=names)
-
-    if keep_ids:
-        schema += ", ids array<int>"
-    names = [column.split()[0] for column in schema.split(", ")]
+            blocks = batch["text"].str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+            for _, block in batch.groupby(blocks):
+                texts = [(text or "").replace("\n", " ") for text in block["text"]]
+                words = encoder.encode({word for text in texts for word in text.split(" ")})
+                rows = []
+                for doc_id, text in zip(block["doc_id"], texts):
+                    ids = b"".join(map(words.__getitem__, text.split(" "))) + end
+                    for at in range(0, len(ids), 4 * length):
+                        piece = ids[at : at + 4 * length]
+                        row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
+                        rows.append((*row, np.frombuffer(piece, np.int32)) if keep_ids else row)
+                yield pd.DataFrame(rows, columns=names)
+
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 

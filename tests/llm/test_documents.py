@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ironyml.llm import packing, quality, shards, simhash
 
+from .conftest import prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -133,6 +135,22 @@ def test_packing_restores_every_token_and_fills_sequences(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_word_ids_equal_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    from ironyml.llm.tokens import WordEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = {prose(seed, 1) + end for seed in range(3000) for end in ("", ",", "'s!", "&&&", "12.5%")}
+    words |= {"<|endoftext|>", "İ", "Σς", "e\u0301", "a\x1fb", "\x00", "½²", "ª", "don't", "DON'T", "中文", "\u3000a", "😀", "ſ", "", "x\ty"}
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    found = encoder.encode(words)
+    assert {w: np.frombuffer(ids, np.uint32).tolist() for w, ids in found.items()} == {
+        w: tokenizer.encode(w, add_special_tokens=False).ids for w in words
+    }
+
+
 def test_best_fit_takes_the_tightest_open_bin():
     assert packing.best_fit([7, 6, 3, 2, 2], 10) == ([0, 1, 0, 1, 1], [0, 0, 7, 6, 8])
 
@@ -146,7 +164,7 @@ def test_shards_hold_near_equal_bytes_without_gaps(docs, no_docs, tmp_path):
         sizes[row["shard"]] += row["size"]
         slots[row["shard"]].append(row["slot"])
     assert len(placed) == many.count() and len(sizes) == 5
-    assert max(sizes.values()) - min(sizes.values()) < 50
+    assert max(sizes.values()) - min(sizes.values()) <= 0.001 * sum(sizes.values()) / 5
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shards.shard_rows(rows.where("false"), "doc_id", "size", 5, str(tmp_path / "none")).count() == 0
 

@@ -113,12 +113,12 @@ def test_forward_sums_all_segmentations():
     rows = {"▁": (0.1,), "a": (0.2,), "b": (0.3,), "ab": (0.05,), "▁a": (0.15,), "\0": (0.01,)}
     model = language.PieceModel(["xx"], rows)
     expected = 0.1 * 0.2 * 0.3 + 0.1 * 0.05 + 0.15 * 0.3
-    assert model.forward("▁ab")[0] == pytest.approx(math.log(expected))
+    assert model.log_probabilities(["▁ab"])[0, 0] == pytest.approx(math.log(expected))
     uses = {}
     for piece, share in model.expected("▁ab", 0):
         uses[piece] = uses.get(piece, 0) + share
     assert uses["▁a"] == pytest.approx(0.15 * 0.3 / expected)
-    assert model.forward("▁" + "é" * 500)[0] == pytest.approx(math.log(0.1) + 500 * math.log(0.01))
+    assert model.log_probabilities(["▁b", "▁" + "é" * 500])[1, 0] == pytest.approx(math.log(0.1) + 500 * math.log(0.01))
 
 
 def test_languages_of_held_out_documents(spark, docs):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironyml.llm import contamination, language, packing, pseudonyms, quality, shards, simhash, trust
+from ironyml.llm import contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, trust
 from ironyml.sources.store import new_run_id, workspace
 from ironyml.sources.tables import read_table
 
@@ -60,6 +60,16 @@ def near_duplicate_groups(spark: SparkSession, table_root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_substrings(spark: SparkSession, table_root: str) -> DataFrame:
+    """Bytes of every document that lie in strings of 100 bytes seen earlier."""
+    return substrings.remove_repeated_substrings(read_table(spark, table_root, "documents")).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, table_root: str) -> DataFrame:
+    """Words of every document that lie in passages of 35 words found elsewhere too."""
+    return passages.remove_repeated_passages(read_table(spark, table_root, "documents")).drop("text")
+
+
 def document_languages(spark: SparkSession, table_root: str) -> DataFrame:
     """Predicted language of every document, learnt from four fifths of them."""
     docs = read_table(spark, table_root, "documents")

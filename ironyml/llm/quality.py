@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -83,47 +82,62 @@ def rule_votes() -> dict[str, Column]:
         return F.when(bad, -1).when(good, 1).otherwise(0)
 
     words = F.greatest(F.col("n_words"), F.lit(1))
+    lines = F.greatest(F.col("n_lines"), F.lit(1))
     length = F.col("word_chars") / words
     symbols = F.col("n_symbols") / words
-    copied = F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))
+    dense = F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))
+    copied = F.col("n_dup_lines") / lines
     repeats = F.col("n_repeat_words") / words
-    ended = F.col("n_ended_lines") / F.greatest(F.col("n_lines"), F.lit(1))
+    ended = F.col("n_ended_lines") / lines
     return {
         "long_enough": vote(F.col("n_words") < 20, F.col("n_words") >= 40),
         "word_length": vote((length < 2.5) | (length > 12), length.between(3, 9)),
         "few_symbols": vote(symbols > 0.1, symbols < 0.03),
+        "mostly_text": vote(dense > 0.04, dense < 0.01),
         "distinct_lines": vote(copied > 0.3, copied < 0.1),
         "little_repetition": vote(repeats > 0.3, repeats < 0.1),
         "finished_lines": vote(ended < 0.1, ended > 0.5),
     }
 
 
-def estimate_accuracies(patterns: Counter[tuple[int, ...]], rounds: int = 50) -> tuple[float, list[float]]:
-    """Share of good texts and accuracy of each rule, from counted vote patterns.
+# For each rule and vote (-1, 0, 1): its probability for a good and for a bad text.
+Accuracies = list[dict[int, tuple[float, float]]]
 
-    Rules are taken to err independently. They start at 0.8 and are held
-    between 0.55 and 0.99: a rule is never worse than a guess, which also
-    keeps the two classes from trading places.
+
+def estimate_accuracies(patterns: Counter[tuple[int, ...]], rounds: int = 100) -> tuple[float, Accuracies]:
+    """Share of good texts and how good and bad texts fare with each rule.
+
+    Works on counted vote patterns and takes rules to err independently. A
+    rule that votes alike on both kinds carries no weight. Rules are never
+    held worse than a guess, so the two kinds can't trade places.
     """
     width = len(next(iter(patterns), ()))
-    good, accuracy = 0.8, [0.8] * width
+    total = max(1, sum(patterns.values()))
+    good: float = 0.8
+    rules: Accuracies = [{-1: (0.1, 0.6), 0: (0.2, 0.2), 1: (0.7, 0.2)} for _ in range(width)]
     for _ in range(rounds):
-        posteriors = {votes: posterior(votes, good, accuracy) for votes in patterns}
-        total = sum(patterns.values())
-        good = min(0.99, max(0.01, sum(n * posteriors[v] for v, n in patterns.items()) / max(1, total)))
+        shares = {votes: posterior(votes, good, rules) for votes in patterns}
+        good = min(0.99, max(0.01, sum(n * shares[v] for v, n in patterns.items()) / total))
         for rule in range(width):
-            right = cast = 1e-9
+            sums = {vote: [1e-3 * total * good / 3, 1e-3 * total * (1 - good) / 3] for vote in (-1, 0, 1)}
             for votes, n in patterns.items():
-                if votes[rule]:
-                    cast += n
-                    right += n * (posteriors[votes] if votes[rule] > 0 else 1 - posteriors[votes])
-            accuracy[rule] = min(0.99, max(0.55, right / cast))
-    return good, accuracy
+                sums[votes[rule]][0] += n * shares[votes]
+                sums[votes[rule]][1] += n * (1 - shares[votes])
+            of_good, of_bad = (sum(pair[kind] for pair in sums.values()) for kind in (0, 1))
+            rules[rule] = {vote: (pair[0] / of_good, pair[1] / of_bad) for vote, pair in sums.items()}
+    return good, rules
+
+
+def vote_weight(vote: int, rule: dict[int, tuple[float, float]]) -> float:
+    """What a vote adds to the log odds of a good text; never against its own sense."""
+    of_good, of_bad = rule[vote]
+    weight = math.log(of_good / of_bad)
+    return max(0.0, weight) if vote > 0 else min(0.0, weight) if vote < 0 else 0.0
 
 
-def posterior(votes: tuple[int, ...], good: float, accuracy: list[float]) -> float:
+def posterior(votes: tuple[int, ...], good: float, rules: Accuracies) -> float:
     """Probability that a text with these votes is good."""
-    odds = math.log(good / (1 - good)) + sum(v * math.log(a / (1 - a)) for v, a in zip(votes, accuracy))
+    odds = math.log(good / (1 - good)) + sum(vote_weight(v, rule) for v, rule in zip(votes, rules))
     return 1 / (1 + math.exp(-odds))
 
 
@@ -140,10 +154,11 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     stats = staged(with_statistics(docs).withColumns(votes), "text-statistics")
     counted = stats.groupBy(*votes).count().collect()
     patterns = Counter({tuple(row)[:-1]: row["count"] for row in counted})
-    good, accuracy = estimate_accuracies(patterns)
+    good, rules = estimate_accuracies(patterns)
     odds = F.lit(math.log(good / (1 - good)))
-    for rule, a in zip(votes, accuracy):
-        odds = odds + F.col(rule) * math.log(a / (1 - a))
+    for name, rule in zip(votes, rules):
+        bad_vote, good_vote = (F.lit(vote_weight(vote, rule)) for vote in (-1, 1))
+        odds = odds + F.when(F.col(name) < 0, bad_vote).when(F.col(name) > 0, good_vote).otherwise(0.0)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = stats.withColumns({"base_failed": failed, "quality": 1 / (1 + F.exp(-odds))})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))

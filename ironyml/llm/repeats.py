@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# Set in the hashes of real anchors. Lower bits may be dropped where a hash only sifts.
+_REAL = np.uint64(1 << 16)
 _PLACE = np.uint64((1 << 28) - 1)
 SEGMENTS = "anchor long, doc_id long, start long, n long, copies long, content binary"
 
@@ -57,20 +59,29 @@ def owned_windows(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarr
 def _reduced(found: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     """One row for equal keys; the later ones are sure repeats and no longer need their key.
 
-    Real anchors are odd; a sure repeat gets an even random one, so that even
-    the commonest key has one row for each batch at most.
+    A sure repeat gets a random hash that no real anchor has, so that even the
+    commonest key has one row for each batch at most.
     """
     found = found.sort_values(["doc_id", "start"], ignore_index=True)
     found["copies"] = found.groupby(keys)["n"].transform("size")
     later = found.duplicated(keys)
     spread = _mixed(found["doc_id"].to_numpy().astype(np.uint64) * _ODD + found["start"].to_numpy().astype(np.uint64))
-    found["anchor"] = np.where(later, (spread & ~np.uint64(1)).view(np.int64), found["anchor"])
+    found["anchor"] = np.where(later, (spread & ~_REAL).view(np.int64), found["anchor"])
     found.loc[later, "copies"] = 0
     if "content" in found:
         found.loc[later, "content"] = b""
     return found
 
 
+def _joined_repeats(found: pd.DataFrame) -> pd.DataFrame:
+    """Make one row of sure repeats whose windows follow each other in a document."""
+    sure = found["copies"] == 0
+    follows = sure & sure.shift(fill_value=False) & (found["doc_id"].diff() == 0)
+    follows &= found["start"] == (found["start"] + found["n"]).shift()
+    found["n"] = found.groupby((~follows).cumsum())["n"].transform("sum")
+    return found[~follows]
+
+
 def _repeated_anchors(docs: DataFrame, codes_of: Callable, window: int, anchor: int) -> DataFrame:
     """``doc_id, starts``: the first windows of each document's anchors that occur twice."""
 
@@ -79,7 +90,8 @@ def _repeated_anchors(docs: DataFrame, codes_of: Callable, window: int, anchor:
             parts = [owned_windows(codes_of(text), window, anchor) for text in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(p[0]) for p in parts])
             keys, starts, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
-            found = _reduced(pd.DataFrame({"anchor": keys | 1, "doc_id": ids, "start": starts, "n": n}), ["anchor"])
+            keys = (keys.view(np.uint64) & ~(_REAL - np.uint64(1)) | _REAL).view(np.int64)  # 48 bits sift well enough
+            found = _reduced(pd.DataFrame({"anchor": keys, "doc_id": ids, "start": starts, "n": n}), ["anchor"])
             # The row that stands for local copies is a sure repeat itself: copies tells.
             yield found[["anchor", "doc_id", "start", "copies"]]
 
@@ -104,15 +116,17 @@ def repeated_spans(
         for batch in batches:
             parts = []
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["starts"]):
+                if wanted is None:
+                    continue
                 codes = codes_of(text)
                 keys, starts, n = owned_windows(codes, window, anchor)
                 kept = np.isin(starts, wanted)
-                keys, starts, n = keys[kept] | 1, starts[kept], n[kept]
+                keys, starts, n = keys[kept] | _REAL.view(np.int64), starts[kept], n[kept]
                 contents = contents_of(text, codes, starts, n)
                 parts.append(pd.DataFrame({"anchor": keys, "doc_id": doc_id, "start": starts, "n": n, "content": contents}))
             if parts:
                 found = _reduced(pd.concat(parts, ignore_index=True), ["anchor", "content"])
-                yield found[["anchor", "doc_id", "start", "n", "copies", "content"]]
+                yield _joined_repeats(found)[["anchor", "doc_id", "start", "n", "copies", "content"]]
 
     def settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -132,7 +146,8 @@ def repeated_spans(
             yield settle(pd.concat(waiting, ignore_index=True))
 
     starts = _repeated_anchors(docs, codes_of, window, anchor)
-    segments = docs.join(starts, "doc_id").select("doc_id", "text", "starts").mapInPandas(cut, SEGMENTS)
+    # A left join, as the caller joins the result to the same texts: Spark then shuffles these once for both.
+    segments = docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInPandas(cut, SEGMENTS)
     groups = segments.repartition("anchor").sortWithinPartitions("anchor")
     windows = groups.mapInPandas(settled, "doc_id long, start long, n long")
     span = F.struct(F.col("start"), (F.col("start") + F.col("n") + window - 1).alias("end"))

@@ -22,18 +22,22 @@ ANCHOR = 32
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix starts ordered by their first ``depth`` bytes or more, by prefix doubling."""
-    ranks, size = text.astype(np.int64) + 1, 1
+    """Suffix starts ordered by their first ``depth`` letters or more, by prefix doubling.
+
+    Letters are below 512, so the first seven fit one number to start with.
+    """
+    size = 7
+    padded = np.append(text.astype(np.int64), np.zeros(size, np.int64))
+    keys = sum(padded[i : i + len(text)] << (9 * (size - 1 - i)) for i in range(size))
     while True:
-        ahead = np.zeros_like(ranks)
-        ahead[:-size] = ranks[size:]
-        pairs = ranks * (ranks.max() + 1) + ahead
-        order = np.argsort(pairs, kind="stable")
-        size *= 2
+        order = np.argsort(keys)
         if size >= depth:
             return order
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.cumsum(np.diff(pairs[order], prepend=-1) != 0)
+        ranks = np.empty_like(keys)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
+        keys = ranks * (len(text) + 1)
+        keys[:-size] += ranks[size:]
+        size *= 2
 
 
 def long_common_prefixes(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:

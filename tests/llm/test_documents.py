@@ -44,7 +44,9 @@ def test_accuracies_are_recovered_from_votes_alone():
         as_bad = np.prod([1 - a if v > 0 else a for v, a in zip(votes, truth)])
         patterns[votes] = round(1e6 * (good * as_good + (1 - good) * as_bad))
     share, found = quality.estimate_accuracies(patterns, rounds=500)
-    assert share == pytest.approx(good, abs=0.02) and found == pytest.approx(truth, abs=0.02)
+    assert share == pytest.approx(good, abs=0.02)
+    assert [rule[1][0] for rule in found] == pytest.approx(truth, abs=0.02)
+    assert [rule[-1][1] for rule in found] == pytest.approx(truth, abs=0.02)
 
 
 def test_quality_keeps_prose_and_fails_short_or_repetitive_texts(docs, texts, no_docs):

@@ -57,8 +57,8 @@ def test_substrings_equal_search_for_every_string(docs, texts, no_docs, block_by
 def test_interval_expansion_finds_long_common_prefixes(letters):
     pick = np.random.default_rng(letters)
     part = pick.integers(letters, size=60)
-    text = np.concatenate([part, pick.integers(letters, size=300), part, part[10:50], [letters]]).astype(np.uint8)
+    text = np.concatenate([part, pick.integers(letters, size=300), part, part[10:50], [letters]]).astype(np.int16)
     suffixes = substrings.sorted_suffixes(text, 12)
-    ring = text.tobytes() * 2
+    ring = text.astype(np.uint8).tobytes() * 2
     shared = [ring[a : a + 12] == ring[b : b + 12] for a, b in zip(suffixes[1:], suffixes)]
     assert substrings.long_common_prefixes(text, suffixes, 12)[1:].tolist() == shared

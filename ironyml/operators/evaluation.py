@@ -38,6 +38,8 @@ def _fragment_schema(by_fields: list[T.StructField]) -> T.StructType:
 def _fragments(by: list[str]):
     def run(batches):
         for pdf in batches:
+            # Null scores go here: Spark would push a filter on them below the model and score rows twice.
+            pdf = pdf[pdf["_s"].notna()]
             if pdf.empty:
                 continue
             keys = by + ["_part"]
@@ -70,7 +72,7 @@ def roc_auc(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     label = F.col(label_col)
     ties = (
-        scored.where(F.col(score_col).isNotNull() & label.isin(0, 1))
+        scored.where(label.isin(0, 1))
         .groupBy(*by, F.col(score_col).cast("double").alias("_s"))
         .agg(
             F.sum(F.when(label == 1, 1.0).otherwise(0.0)).alias("_p"),

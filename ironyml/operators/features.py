@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from ironyml.functions.vectors import sparse_entries
 
 DEFAULT_NUM_FEATURES = 1 << 18
+# Parts that train in parallel. Spark lets parts in one process update the same
+# vectors at once, so only a single one gives the same vectors every time. Pass
+# more where the corpus is too large for one task and that may vary.
+EMBEDDING_PARTITIONS = 1
+# Longer than any text, so that none is cut in two.
+MAX_TOKENS = 1_000_000
 EMBEDDING_SIZE = 100
 EMBEDDING_MIN_COUNT = 5
 EMBEDDING_WINDOW = 5
@@ -109,7 +115,7 @@ def word2vec_stage(
     window: int = EMBEDDING_WINDOW,
     min_count: int = EMBEDDING_MIN_COUNT,
     seed: int = EMBEDDING_SEED,
-    num_partitions: int = 1,
+    num_partitions: int = EMBEDDING_PARTITIONS,
 ) -> Word2Vec:
     """Skip-gram embedding (100 dimensions, one iteration) averaged per text.
 
@@ -125,6 +131,7 @@ def word2vec_stage(
         maxIter=1,
         seed=seed,
         numPartitions=num_partitions,
+        maxSentenceLength=MAX_TOKENS,
     )
 
 
@@ -135,17 +142,14 @@ def word2vec_features(
     window: int = EMBEDDING_WINDOW,
     min_count: int = EMBEDDING_MIN_COUNT,
     seed: int = EMBEDDING_SEED,
-    num_partitions: int | None = None,
+    num_partitions: int = EMBEDDING_PARTITIONS,
 ) -> DataFrame:
     """``key, features``: averaged word vectors learnt on all rows of ``df``.
 
     Unknown tokens count in the average's denominator; a text with no known
-    token maps to zeros. ``num_partitions`` defaults to one training
-    partition per million rows, capped at the cluster's parallelism.
+    token maps to zeros. ``num_partitions`` decides the
+    vectors and so must not depend on the cluster.
     """
-    if num_partitions is None:
-        cap = df.sparkSession.sparkContext.defaultParallelism
-        num_partitions = max(1, min(cap, -(-df.count() // 1_000_000)))
     pipe = Pipeline(stages=[
         Tokenizer(inputCol=text_col, outputCol="tokens"),
         word2vec_stage(window=window, min_count=min_count, seed=seed, num_partitions=num_partitions),

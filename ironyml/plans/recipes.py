@@ -20,9 +20,8 @@ from typing import Callable
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer
-from pyspark.sql import SparkSession
 
-from ironyml.operators.features import word2vec_stage
+from ironyml.operators.features import EMBEDDING_PARTITIONS, word2vec_stage
 from ironyml.plans.estimators import SpreadNaiveBayes
 
 TEXT_COL = "comment"
@@ -37,6 +36,10 @@ INTEGER_PARAMS = frozenset(
 )
 
 
+# Levels of the tree that sums gradients, the same on every cluster.
+AGGREGATION_DEPTH = 2
+
+
 def typed(params: dict[str, float]) -> dict[str, float | int]:
     return {k: int(round(v)) if k in INTEGER_PARAMS else float(v) for k, v in params.items()}
 
@@ -64,30 +67,15 @@ class Recipe:
         p = self.params(params)
         return tuple((k, p.get(k)) for k in self.feature_params)
 
-    def fit_params(self, params: dict, rows: int | None = None) -> dict:
-        """Parameters for a fit on ``rows`` rows, with data-sized ones resolved.
-
-        An ``embedding_partitions`` of 0 means one partition per
-        ``ROWS_PER_EMBEDDING_PARTITION`` training rows, capped at the
-        cluster's parallelism.
-        """
+    def feature_pipeline(self, params: dict, text_col: str = TEXT_COL) -> Pipeline:
         p = self.params(params)
-        spark = SparkSession.getActiveSession()
-        cap = spark.sparkContext.defaultParallelism if spark is not None else 1
-        if p.get("embedding_partitions", 1) <= 0:
-            p["embedding_partitions"] = max(1, min(cap, -(-(rows or 0) // ROWS_PER_EMBEDDING_PARTITION)))
-        p.setdefault("aggregation_depth", 2 if cap <= WIDE_CLUSTER_TASKS else 3)
-        return p
-
-    def feature_pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
-        p = self.fit_params(params, rows)
         return Pipeline(stages=[Tokenizer(inputCol=text_col, outputCol=TOKENS_COL)] + self.build_features(p))
 
     def classifier(self, params: dict):
-        return self.build_classifier(self.fit_params(params))
+        return self.build_classifier(self.params(params))
 
-    def pipeline(self, params: dict, text_col: str = TEXT_COL, rows: int | None = None) -> Pipeline:
-        p = self.fit_params(params, rows)
+    def pipeline(self, params: dict, text_col: str = TEXT_COL) -> Pipeline:
+        p = self.params(params)
         return Pipeline(
             stages=[Tokenizer(inputCol=text_col, outputCol=TOKENS_COL)]
             + self.build_features(p)
@@ -129,14 +117,14 @@ def _logistic(p: dict) -> LogisticRegression:
         regParam=p["reg_param"],
         elasticNetParam=p["elastic_net_param"],
         maxIter=p["max_iter"],
-        aggregationDepth=p["aggregation_depth"],
+        aggregationDepth=p.get("aggregation_depth", AGGREGATION_DEPTH),
     )
 
 
 def _svm(p: dict) -> LinearSVC:
     return LinearSVC(
         featuresCol=FEATURES_COL, labelCol=TARGET_COL, regParam=p["reg_param"],
-        aggregationDepth=p["aggregation_depth"],
+        aggregationDepth=p.get("aggregation_depth", AGGREGATION_DEPTH),
     )
 
 
@@ -157,14 +145,7 @@ def _naive_bayes(p: dict) -> SpreadNaiveBayes:
     return SpreadNaiveBayes(featuresCol=FEATURES_COL, labelCol=TARGET_COL, smoothing=p["smoothing"])
 
 
-# Linear models tree-aggregate one dense gradient per partition each
-# iteration; past this many parallel tasks a third tree level keeps every
-# merge small.
-WIDE_CLUSTER_TASKS = 1000
-# Word2Vec trains one model copy per partition and averages them; more
-# partitions train faster but change the vectors, so small inputs use one.
-ROWS_PER_EMBEDDING_PARTITION = 1_000_000
-_EMBEDDING_DEFAULTS = {"window_size": 5.0, "min_count": 5.0, "embedding_partitions": 0.0}
+_EMBEDDING_DEFAULTS = {"window_size": 5.0, "min_count": 5.0, "embedding_partitions": float(EMBEDDING_PARTITIONS)}
 
 # Recipe names and their default hyperparameters, in the order recipes are
 # listed for selection (the first listed wins a tie).

@@ -17,6 +17,7 @@ from ironyml.operators.features import DEFAULT_NUM_FEATURES, tfidf_pipeline
 from ironyml.operators.filters import valid_comments
 from ironyml.operators.stats import frequent_vocabulary
 from ironyml.plans.estimators import SpreadNaiveBayes
+from ironyml.functions.vectors import margin_of
 from ironyml.plans.recipes import TARGET_COL, TEXT_COL
 from ironyml.plans.tuning import scores, with_target
 from ironyml.schema import NEGATIVE_VERDICT, POSITIVE_VERDICT
@@ -28,13 +29,13 @@ FREQUENT_WORD_THRESHOLD = 10
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...], text_col: str = TEXT_COL) -> DataFrame:
     """``keep`` columns plus ``margin``, ``probability`` and ``prediction``.
 
-    ``margin`` is positive minus negative raw score (the model's own margin
-    ``m`` for linear models, whose raw scores are (-m, m)); ``probability`` is
+    ``margin`` is positive minus negative raw score; ``probability`` is
     the probability of label 1, null for a model that gives none;
     ``prediction`` is 1.0 exactly when the margin is positive.
     """
     rows = df.select(*keep, F.col(text_col).alias(TEXT_COL)) if text_col != TEXT_COL else df
-    return scores(model.transform(rows), model).select(*keep, "margin", "probability", "prediction")
+    scored = scores(model.transform(rows), model).withColumn("margin", margin_of("rawPrediction"))
+    return scored.select(*keep, "margin", "probability", "prediction")
 
 
 def verdict(prediction: Column | str = "prediction", negative: str = NEGATIVE_VERDICT,

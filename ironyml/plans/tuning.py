@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,21 +136,21 @@ def with_target(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.withColumn(TARGET_COL, F.col(label_col).cast("double"))
 
 
-# Linear models whose raw scores are (-m, m): their margin is m itself (for
-# logistic regression the log-odds of label 1).
-_LINEAR_MODELS = (LogisticRegressionModel, LinearSVCModel)
+# Raw scores of logistic regression are (-m, m), m being the log-odds of label
+# 1, which is taken as its margin.
+_LOG_ODDS_MODELS = (LogisticRegressionModel,)
 
 
 def margin_column(model) -> Column:
     """The margin of a fitted classifier or pipeline: positive minus negative
-    raw score, or ``m`` for a linear model whose raw scores are (-m, m).
+    raw score, or the log-odds for logistic regression.
 
     Either way it is positive exactly when label 1 is predicted, and for
     logistic regression and naive Bayes ``1 / (1 + exp(-margin))`` is the
     probability of label 1.
     """
     last = model.stages[-1] if isinstance(model, PipelineModel) else model
-    if isinstance(last, _LINEAR_MODELS):
+    if isinstance(last, _LOG_ODDS_MODELS):
         return F.try_element_at(vector_to_array(F.col("rawPrediction")), F.lit(2))
     return margin_of("rawPrediction")
 
@@ -200,10 +200,9 @@ def validate_candidates(
     groups: dict[tuple, list[int]] = {}
     for i, cand in enumerate(candidates):
         groups.setdefault(rec.feature_key(cand), []).append(i)
-    rows = inner_train.count() if "embedding_partitions" in rec.defaults else None
 
     def run_group(members: list[int]) -> list[tuple[int, Trial]]:
-        feats = rec.feature_pipeline(candidates[members[0]], rows=rows).fit(inner_train)
+        feats = rec.feature_pipeline(candidates[members[0]]).fit(inner_train)
         train_f = feats.transform(inner_train).select(FEATURES_COL, TARGET_COL).persist(StorageLevel.MEMORY_AND_DISK)
         valid_f = feats.transform(validation).select(FEATURES_COL, label_col).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -271,14 +270,13 @@ def holdout_validation(
     _check_classes(inner, "inner training rows")
     _check_classes(validation, "validation rows")
     early_refit = None
-    rows = train.count() if refit and "embedding_partitions" in rec.defaults else None
     with ThreadPoolExecutor(max_workers=1) as pool:
         if refit and len(candidates) == 1 and parallelism > 1:
-            early_refit = pool.submit(rec.pipeline(candidates[0], rows=rows).fit, train)
+            early_refit = pool.submit(rec.pipeline(candidates[0]).fit, train)
         trials = validate_candidates(rec, candidates, inner, validation, label_col, parallelism)
         best = best_trial(trials)
         if early_refit is not None:
             model = early_refit.result()
         else:
-            model = rec.pipeline(best.params, rows=rows).fit(train) if refit else None
+            model = rec.pipeline(best.params).fit(train) if refit else None
     return HoldoutResult(rec.name, trials, best, model, inner.count(), validation.count())

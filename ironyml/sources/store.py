@@ -63,13 +63,16 @@ def slug(text: str) -> str:
 
 
 def fingerprint(*inputs: DataFrame) -> str:
-    """A short digest of the files behind file-backed DataFrames.
+    """A short digest of the files behind DataFrames read from files.
 
-    Built from the file listing Spark already holds for each input (no job
-    runs). Writers add new part files rather than rewrite old ones, so
-    results saved for one version of an input are not reused for another.
+    It covers every file's path, size and modification time, combined in
+    Spark, so a table rewritten under its old name counts as another version.
     """
-    parts = sorted(f for df in inputs for f in df.inputFiles())
+    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
+    parts = []
+    for df in inputs:
+        files = df.select(*file).distinct()
+        parts.append(str(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())))
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.llm.staging import staged
-from ironyml.llm.tokens import WordEncoder
+from ironyml.llm.tokens import word_encoder
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 8192
@@ -38,15 +38,15 @@ def token_pieces(
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
             blocks = batch["text"].str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
             for _, block in batch.groupby(blocks):
-                texts = [(text or "").replace("\n", " ") for text in block["text"]]
-                words = encoder.encode({word for text in texts for word in text.split(" ")})
+                texts = [(text or "").replace("\n", " ").split(" ") for text in block["text"]]
+                words = encoder.encode(set().union(*texts))
                 rows = []
                 for doc_id, text in zip(block["doc_id"], texts):
-                    ids = b"".join(map(words.__getitem__, text.split(" "))) + end
+                    ids = b"".join(map(words.__getitem__, text)) + end
                     for at in range(0, len(ids), 4 * length):
                         piece = ids[at : at + 4 * length]
                         row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

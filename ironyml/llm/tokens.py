@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -51,20 +52,27 @@ class WordEncoder:
             if token not in special:
                 body = token.removesuffix("</w>")
                 ranks[bytes(letters[c] for c in body) + _END.encode() * (body != token)] = number
-        self.fast = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
-        self.ends = np.zeros(max(ranks.values()) + 1, bool)
-        self.ends[[number for token, number in ranks.items() if token.endswith(_END.encode())]] = True
+        # Words are told apart by newlines, which none of them holds.
+        self.fast = tiktoken.Encoding("words", pat_str=f"[^{_END}\n]+{_END}|\n", mergeable_ranks=ranks, special_tokens={})
+        self.newline = ranks[b"\n"]
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
         """The ids of every word; texts must be split at spaces at least."""
         plain = [w for w in words if _PLAIN.fullmatch(w)]
-        parts = [[w.lower()] if w.isalpha() else self.parts.findall(w.lower()) for w in plain]
-        joined = _END.join([part for word in parts for part in word])
-        ids = np.array(self.fast.encode_ordinary(joined + _END) if joined else [], np.uint32)
-        part_ends = 4 * np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-        cuts = part_ends[np.cumsum([0, *map(len, parts)])].tolist()
+        letters = [w for w in plain if w.isalpha()]  # one part each
+        mixed = [w for w in plain if not w.isalpha()]
+        joined = "".join([w + _END + "\n" for w in letters]).lower()
+        joined += self.parts.sub(rf"\g<0>{_END}", "".join([w + "\n" for w in mixed]).lower())
+        ids = self.fast.encode_to_numpy(joined).astype(np.uint32)
+        ends = (4 * np.flatnonzero(ids == self.newline)).tolist()
         packed = ids.tobytes()
-        found = {word: packed[a:b] for word, a, b in zip(plain, cuts, cuts[1:])}
+        found = {word: packed[a:b] for word, a, b in zip(letters + mixed, [0, *[end + 4 for end in ends]], ends)}
         for word in words - found.keys():
             found[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return found
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, built once in each Python worker."""
+    return WordEncoder(path)

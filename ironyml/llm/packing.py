@@ -122,5 +122,14 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, keep_ids: bool = False) -> DataFrame:
-    """Every piece of every document with its place in a packed sequence."""
-    return place_pieces(staged(token_pieces(docs, tokenizer_path, length, keep_ids=keep_ids), "token-pieces"), length)
+    """Every piece of every document with its place in a packed sequence.
+
+    Token ids, if kept, take no part in packing: they are joined to the
+    placed pieces afterwards, so no task holds a group's ids.
+    """
+    cut = token_pieces(docs, tokenizer_path, length, keep_ids=keep_ids)
+    pieces = staged(cut.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = place_pieces(pieces.drop("ids"), length)
+    if keep_ids:
+        placed = placed.join(pieces.select("piece", "ids"), "piece")
+    return placed.drop("piece")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -28,30 +26,12 @@ def margin_of(raw: Column | str) -> Column:
     return arr[1] - arr[0]
 
 
-_ENTRIES = T.StructType(
-    [
-        T.StructField("indices", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-@F.pandas_udf(_ENTRIES)
-def _entries(v: pd.DataFrame) -> pd.DataFrame:
-    # An ML vector crosses Arrow as its storage struct (type, size, indices,
-    # values). Dense vectors carry no indices, so number their values.
-    indices = [
-        idx if t == 0 else list(range(len(vals)))
-        for t, idx, vals in zip(v["type"], v["indices"], v["values"])
-    ]
-    return pd.DataFrame({"indices": indices, "values": v["values"]})
-
-
 def sparse_entries(c: Column | str) -> Column:
     """The non-stored-zero entries of a vector as ``array<struct<index, value>>``.
 
-    Works on sparse vectors without densifying them; each Arrow batch is
-    converted in one vectorised call on the executors.
+    Works on sparse vectors without densifying them. Dense vectors carry no
+    indices, so their values are numbered.
     """
-    s = _entries(_col(c))
-    return F.arrays_zip(s["indices"].alias("index"), s["values"].alias("value"))
+    v = F.unwrap_udt(_col(c))
+    numbered = F.transform(v["values"], lambda _, i: i)
+    return F.arrays_zip(F.coalesce(v["indices"], numbered).alias("index"), v["values"].alias("value"))

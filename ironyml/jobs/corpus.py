@@ -11,7 +11,9 @@ where deduplicating by key alone would sort to pick a first row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ironyml.functions.text import has_text, model_tokens
 from ironyml.operators import filters, stats
 from ironyml.operators import text as text_ops
 from ironyml.sources import tables
@@ -160,6 +162,26 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the share of words in incoming texts that no training comment holds.
+
+    A rising share tells that retraining is due. Returns ``month, n_texts,
+    n_tokens, n_unknown, unknown_share``, months in UTC; a redelivered text
+    counts once. Occurrences are summed per month and token before they meet
+    the known tokens, so a frequent word is one row.
+    """
+    known = _valid(spark, root, F.explode(model_tokens("comment")).alias("token")).distinct()
+    posted = F.to_utc_timestamp("posted_at", F.current_timezone())
+    texts = tables.incoming_texts(spark, root).where(has_text("text")).select("text_id", "posted_at", "text").distinct()
+    texts = texts.select(F.trunc(posted, "month").alias("month"), model_tokens("text").alias("tokens"))
+    months = texts.groupBy("month").agg(F.count("*").alias("n_texts"), F.sum(F.size("tokens")).alias("n_tokens"))
+    used = texts.select("month", F.explode("tokens").alias("token")).groupBy("month", "token").agg(F.count("*").alias("n"))
+    unknown = used.join(known, "token", "left_anti").groupBy("month").agg(F.sum("n").alias("n_unknown"))
+    counted = months.join(unknown, "month", "left").withColumn("n_unknown", F.coalesce("n_unknown", F.lit(0)))
+    return counted.withColumn("unknown_share", F.try_divide("n_unknown", "n_tokens"))
+
+
+
 # DuckDB SQL stating what each job above returns, over views named after the
 # input tables; the test suite compares every job with its statement.
 
@@ -271,3 +293,19 @@ WORD2VEC_VOCABULARY_SQL = (
     f"SELECT token, count(*) AS n_occurrences FROM (SELECT unnest({tokens_sql()}) AS token "
     f"FROM ({VALID_COMMENTS_SQL})) GROUP BY token HAVING count(*) >= 5"
 )
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH known AS (SELECT DISTINCT unnest({tokens_sql("comment")}) AS token FROM ({VALID_COMMENTS_SQL})),
+texts AS (
+  SELECT DISTINCT text_id, date_trunc('month', posted_at)::DATE AS month, text FROM incoming_texts
+  WHERE replace(text, ' ', '') <> ''
+),
+used AS (SELECT month, unnest({tokens_sql("text")}) AS token FROM texts),
+words AS (
+  SELECT month, count(*) AS n_tokens, count(*) FILTER (WHERE token NOT IN (SELECT token FROM known)) AS n_unknown
+  FROM used GROUP BY month
+)
+SELECT month, n_texts, coalesce(n_tokens, 0) AS n_tokens, coalesce(n_unknown, 0) AS n_unknown,
+  n_unknown / n_tokens AS unknown_share
+FROM (SELECT month, count(*) AS n_texts FROM texts GROUP BY month) LEFT JOIN words USING (month)
+"""

@@ -23,7 +23,9 @@ from ironyml.plans.estimators import SpreadNaiveBayes
 from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, FEATURES_COL, TARGET_COL, TOKENS_COL, Recipe, recipe
 from ironyml.jobs import corpus as corpus_sql
 from ironyml.jobs.features import nb_scores_sql
+from ironyml.schema import COMMENT_FIELDS
 from ironyml.sources import store, tables
+from ironyml.sources.tsv import parse_comment_lines, read_export_lines
 
 KEY = "comment_id"
 WINNER = "winner"
@@ -64,6 +66,27 @@ def _trials_frame(spark: SparkSession, trials: list[tuning.Trial]) -> DataFrame:
 # ---------------------------------------------------------------- main job
 
 
+def train_from_export(
+    spark: SparkSession, export_path: str, root: str, recipes: tuple[str, ...] = DEFAULT_RECIPES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The main job on exported TSV files, with the search space of ``root``.
+
+    Exported records have no id, so a hash of their fields splits them: equal
+    records take the same side. The winner is saved apart from that of
+    ``train_select_evaluate``. Returns ``recipe, n_lines, n_valid, n_train,
+    n_test, validation_auc, test_auc``; fails if a label is absent.
+    """
+    lines = read_export_lines(spark, export_path)
+    records = parse_comment_lines(lines).withColumn(KEY, F.xxhash64(*COMMENT_FIELDS))
+    sel = training.train_and_select(records, _space(spark, root), recipes, seed)
+    store.save_model(sel.model, store.workspace(spark, "models", store.slug(root), "export-winner"), spark, note=sel.recipe)
+    counts = (lines.count(), sel.n_train + sel.n_test, sel.n_train, sel.n_test)
+    return spark.createDataFrame(
+        [(sel.recipe, *counts, sel.validation_auc, sel.test_auc)],
+        "recipe string, n_lines bigint, n_valid bigint, n_train bigint, n_test bigint, validation_auc double, test_auc double",
+    )
+
+
 def train_select_evaluate(
     spark: SparkSession, root: str, recipes: tuple[str, ...] = DEFAULT_RECIPES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -165,6 +188,16 @@ def confusion_counts(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
     return evaluation.confusion_counts(scored).select(F.lit(name).alias("recipe"), "*")
 
 
+def threshold_report(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Precision, recall and false-positive rate of the selected model on test
+    rows at every possible decision threshold."""
+    model, _, _ = _select_all(spark, root, seed)
+    _, test = training.train_test(filters.valid_comments(_comments(spark, root)), seed)
+    counts = evaluation.margin_counts(scoring.score(model, test, (KEY, "label")))
+    location = store.workspace(spark, "tables", store.slug(root), "test_margins")
+    return evaluation.threshold_report(spark.read.parquet(store.publish_table(counts, location)))
+
+
 def compare_recipes(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``recipe, validation_auc, test_auc, selected`` for all six recipes."""
     rows = training.compare_all(_comments(spark, root), _space(spark, root), seed)
@@ -393,6 +426,14 @@ def score_new_text(spark: SparkSession, root: str) -> DataFrame:
     return store.read_published(spark, location)
 
 
+def explain_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """``text_id, token, n, contribution, margin``: what each word of an incoming
+    text adds to the saved winner's log-odds; redelivered texts count once."""
+    model, _ = saved_winner(spark, root)
+    texts = scoring.scorable_texts(tables.incoming_texts(spark, root).select("text_id", "text")).distinct()
+    return scoring.explain_texts(model, texts)
+
+
 def verdict_share_by_subreddit(spark: SparkSession, root: str) -> DataFrame:
     """``subreddit, n_texts, n_sarcastic, share`` of distinct incoming texts."""
     model, _ = saved_winner(spark, root)

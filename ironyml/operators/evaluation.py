@@ -17,6 +17,7 @@ without any single-task step over the rows:
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,3 +149,48 @@ def accuracy(scored: DataFrame, label_col: str = "label", prediction_col: str =
         F.count_if(F.col(prediction_col) == F.col(label_col).cast("double")).alias("n_correct"),
     ).withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
 
+
+def margin_counts(scored: DataFrame, label_col: str = "label", score_col: str = "margin") -> DataFrame:
+    """``threshold, n, n_positive``: rows and positives of each distinct score."""
+    return scored.groupBy(F.col(score_col).alias("threshold")).agg(
+        F.count("*").alias("n"), F.count_if(F.col(label_col) == 1).alias("n_positive")
+    )
+
+
+def threshold_report(counts: DataFrame, ranges: int = 256) -> DataFrame:
+    """Precision, recall and false-positive rate at every score of ``margin_counts``.
+
+    ``counts`` is read several times, so pass a written table. Scores are cut
+    into ``ranges`` at approximate quantiles; running sums go over the ranges'
+    totals first, then within each range, so no task sums over all scores.
+    """
+    steps = [i / ranges for i in range(1, ranges + 1)]
+    cuts = sorted({0.0, *counts.approxQuantile("threshold", steps, 0.5 / ranges)})
+    splits = [float("-inf"), *cuts, float("inf")]
+    rows = Bucketizer(splits=splits, inputCol="threshold", outputCol="range").transform(counts)
+    totals = rows.groupBy("range").agg(F.sum("n").alias("n_here"), F.sum("n_positive").alias("positive_here"))
+    higher = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)  # over one row a range
+    every = Window.partitionBy()
+    totals = totals.select(
+        "range",
+        F.coalesce(F.sum("n_here").over(higher), F.lit(0)).alias("n_above"),
+        F.coalesce(F.sum("positive_here").over(higher), F.lit(0)).alias("positive_above"),
+        F.sum("n_here").over(every).alias("n_all"),
+        F.sum("positive_here").over(every).alias("positive_all"),
+    )
+    down = Window.partitionBy("range").orderBy(F.desc("threshold"))
+    flagged = rows.join(F.broadcast(totals), "range").select(
+        "threshold",
+        (F.col("n_above") + F.sum("n").over(down)).alias("n_flagged"),
+        (F.col("positive_above") + F.sum("n_positive").over(down)).alias("true_positive"),
+        "n_all",
+        "positive_all",
+    )
+    return flagged.select(
+        "threshold",
+        "n_flagged",
+        "true_positive",
+        F.try_divide("true_positive", "n_flagged").alias("precision"),
+        F.try_divide("true_positive", "positive_all").alias("recall"),
+        F.try_divide(F.col("n_flagged") - F.col("true_positive"), F.col("n_all") - F.col("positive_all")).alias("false_positive_rate"),
+    )

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from ironyml.functions.text import model_tokens, space_words
 
-# Largest distinct count reported exactly by ``approx_vocabulary_size``; the
-# sketch estimate decides whether the exact count is cheap enough to take.
-EXACT_DISTINCT_BELOW = 1000
-
 
 def word_frequencies(df: DataFrame, text_col: str = "comment") -> DataFrame:
     """``word, n``: occurrences of each space-separated word, case kept."""
@@ -62,18 +58,15 @@ def token_vocabulary(df: DataFrame, min_count: int = 5, text_col: str = "comment
     )
 
 
-def approx_vocabulary_size(df: DataFrame, text_col: str = "comment", rsd: float = 0.01) -> int:
-    """Number of distinct space-separated words, estimated with HyperLogLog++.
+def approx_vocabulary_size(df: DataFrame, text_col: str = "comment", log_entries: int = 16) -> int:
+    """Number of distinct space-separated words, estimated with a theta sketch.
 
-    The sketch merges by register maximum, so the estimate does not depend on
-    row order or partitioning. When the estimate is small the exact count is
-    taken instead: its shuffle is tiny and the answer is then exact.
+    Up to ``2^log_entries`` distinct words the count is exact; beyond, its
+    standard error is about ``2^(-log_entries / 2)``, 0.4% at the default.
     """
     words = df.select(F.explode(space_words(text_col)).alias("word"))
-    estimate = words.agg(F.approx_count_distinct("word", rsd).alias("n")).first()["n"]
-    if estimate < 2 * EXACT_DISTINCT_BELOW:
-        return words.distinct().count()
-    return int(estimate)
+    sketch = F.theta_sketch_agg("word", log_entries)
+    return words.agg(F.theta_sketch_estimate(sketch).alias("n")).first()["n"]
 
 
 def class_balance(df: DataFrame, label_col: str = "label") -> DataFrame:

@@ -8,20 +8,17 @@ by label: with two classes every map task's dense per-class summary
 sums are built as a two-level tree instead:
 
 1. rows are grouped by (label, spread), where the spread is the input task
-   folded onto a few hundred groups, so each map task still emits one
-   summary per class and many reduce tasks merge them;
+   folded onto ``SPREAD`` groups, so each map task still emits one summary
+   per class and many reduce tasks merge them;
 2. the per-spread means are merged per class, weighted by their row counts.
 
 Multinomial naive Bayes depends only on each class's row count and feature
 sum, so fitting the stock estimator on one row per class - weight the class
-row count, features the class mean - gives the same model. Inputs of only a
-few tasks go straight to the stock fit, whose merge is then small.
+row count, features the class mean - gives the same model.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -32,9 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Input tasks up to which the stock fit is used directly: each class's
-# reduce task then merges at most this many dense summaries.
-DIRECT_MERGE_TASKS = 64
+# Groups that merge the summaries of each class before the last step.
+SPREAD = 64
 
 
 class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
@@ -53,15 +49,9 @@ class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> NaiveBayesModel:
         label, feats = self.getLabelCol(), self.getFeaturesCol()
-        parts = dataset.rdd.getNumPartitions()
-        if parts <= DIRECT_MERGE_TASKS:
-            # Few input tasks: the stock fit's per-class merge is small.
-            stock = NaiveBayes(featuresCol=feats, labelCol=label, smoothing=self.getSmoothing(), modelType="multinomial")
-            return stock.fit(dataset)
-        spread = max(1, int(math.sqrt(parts)))
         rows = dataset.select(F.col(label).cast("double").alias("_y"), F.col(feats).alias("_x"))
         by_spread = (
-            rows.withColumn("_spread", F.spark_partition_id() % F.lit(spread))
+            rows.withColumn("_spread", F.spark_partition_id() % F.lit(SPREAD))
             .groupBy("_y", "_spread")
             .agg(Summarizer.mean(F.col("_x")).alias("_m"), F.count(F.lit(1)).cast("double").alias("_n"))
         )

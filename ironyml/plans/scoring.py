@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironyml.functions.text import has_text
+from ironyml.functions.text import has_text, model_tokens
 from ironyml.operators.features import DEFAULT_NUM_FEATURES, tfidf_pipeline
 from ironyml.operators.filters import valid_comments
 from ironyml.operators.stats import frequent_vocabulary
@@ -88,6 +88,21 @@ def indicative_words(model: PipelineModel, comments: DataFrame, k: int = TOP_WOR
     return sides[0].unionByName(sides[1])
 
 
+def explain_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """How much every word of a text adds to its log-odds of being sarcastic.
+
+    ``model`` is a linear one over token counts, so a word adds as often as it
+    occurs what it scores as a one-word text, less the intercept. ``texts``
+    holds ``text_id, text``; returns ``text_id, token, n, contribution, margin``.
+    """
+    rows = texts.select("text_id", F.col("text").alias(TEXT_COL))
+    scored = scores(model.transform(rows), model).select("text_id", "margin", F.explode(model_tokens(TEXT_COL)).alias(TEXT_COL))
+    words = scored.groupBy("text_id", "margin", TEXT_COL).agg(F.count("*").alias("n")).withColumnRenamed("margin", "text_margin")
+    alone = scores(model.transform(words), model)
+    added = F.col("n") * (F.col("margin") - F.lit(model.stages[-1].intercept))
+    return alone.select("text_id", F.col(TEXT_COL).alias("token"), "n", added.alias("contribution"), F.col("text_margin").alias("margin"))
+
+
 def exact_naive_bayes(comments: DataFrame, num_features: int = DEFAULT_NUM_FEATURES,
                           smoothing: float = 1.0) -> PipelineModel:
     """Multinomial naive Bayes on TF-IDF of model tokens, fitted on every

@@ -185,16 +185,3 @@ def context_variants(comments: DataFrame, variant: str) -> dict[str, DataFrame]:
     else:
         raise ValueError(f"unknown variant {variant!r}")
     return {"plain": plain, variant: changed}
-
-
-def context_experiment(
-    comments: DataFrame, space: list[SpaceRow], variant: str, seed: int = DEFAULT_SEED
-) -> list[tuple[str, int, int, float]]:
-    """Train the default recipe on plain and changed comments over the same
-    key split; returns ``(variant, n_train, n_test, test_auc)`` per variant."""
-    out = []
-    for name, table in context_variants(comments, variant).items():
-        result = train_and_select(table, space, DEFAULT_RECIPES, seed)
-        out.append((name, result.n_train, result.n_test, result.test_auc))
-    return out
-

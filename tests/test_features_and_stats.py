@@ -161,7 +161,7 @@ def test_tree_fitted_naive_bayes_equals_the_stock_fit(spark):
     df = six(spark).withColumn("target", F.col("label").cast("double"))
     x = features.tfidf_pipeline(num_features=1 << 8).fit(df).transform(df).repartition(80)
     stock = NaiveBayes(featuresCol="features", labelCol="target").fit(x)
-    assert x.rdd.getNumPartitions() > estimators.DIRECT_MERGE_TASKS
+    assert x.rdd.getNumPartitions() > estimators.SPREAD
     tree = estimators.SpreadNaiveBayes(featuresCol="features", labelCol="target").fit(x)
     assert np.allclose(stock.theta.toArray(), tree.theta.toArray(), rtol=1e-12, atol=1e-12)
     assert np.allclose(stock.pi.toArray(), tree.pi.toArray(), rtol=1e-12, atol=1e-12)

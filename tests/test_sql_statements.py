@@ -32,6 +32,7 @@ CASES = {
     "quarantine_bad_rows": (corpus.quarantine_bad_rows, corpus.QUARANTINE_BAD_ROWS_SQL),
     "frequent_ngrams": (corpus.frequent_ngrams, corpus.FREQUENT_NGRAMS_SQL),
     "word2vec_vocabulary": (corpus.word2vec_vocabulary, corpus.WORD2VEC_VOCABULARY_SQL),
+    "vocabulary_drift": (corpus.vocabulary_drift, corpus.VOCABULARY_DRIFT_SQL),
     "train_test_split": (features.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
     "index_labels": (features.index_labels, features.INDEX_LABELS_SQL),
     "tokenize": (features.tokenize, features.TOKENIZE_SQL),

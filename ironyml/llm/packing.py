@@ -12,15 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.llm.staging import staged
-from ironyml.llm.tokens import word_encoder
+from ironyml.llm.tokens import text_encoder
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 8192
-CHARACTERS_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 8_000_000
 
 
 def token_pieces(
@@ -35,25 +37,28 @@ def token_pieces(
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     schema += ", ids array<int>" if keep_ids else ""
     names = [column.split()[0] for column in schema.split(", ")]
-    end = np.array([end_id], np.uint32).tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer_path)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
-            blocks = batch["text"].str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
-            for _, block in batch.groupby(blocks):
-                texts = [(text or "").replace("\n", " ").split(" ") for text in block["text"]]
-                words = encoder.encode(set().union(*texts))
-                rows = []
-                for doc_id, text in zip(block["doc_id"], texts):
-                    ids = b"".join(map(words.__getitem__, text)) + end
-                    for at in range(0, len(ids), 4 * length):
-                        piece = ids[at : at + 4 * length]
-                        row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                        rows.append((*row, np.frombuffer(piece, np.int32)) if keep_ids else row)
-                yield pd.DataFrame(rows, columns=names)
-
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE, prepend=-1))
+            for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
+                block = batch.slice(first, end - first)
+                ids, tokens = encoder.encode(block["text"])
+                ids = np.insert(ids, np.cumsum(tokens), end_id)
+                tokens = tokens + 1
+                pieces = -(-tokens // length)
+                doc = np.repeat(np.arange(len(tokens)), pieces)
+                starts = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
+                lengths = np.minimum(length, tokens[doc] - starts)
+                ends = np.cumsum(lengths)
+                checks = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]
+                columns = [block["doc_id"].take(pa.array(doc)), starts, lengths, checks, tokens[doc]]
+                columns += [pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)] if keep_ids else []
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -1,23 +1,24 @@
 """Token ids of whole texts from a tokenizer that works word by word.
 
 The tokenizer file describes a byte-pair vocabulary with word ends that drops
-white space. No token spans two words, so each distinct word of a batch is
-encoded once, all in one call.
+white space. No token spans two words, so each distinct word of a block of
+texts is encoded once, and texts are put together from these.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Marks a word's end where the vocabulary writes </w>.
-_END = "\x1f"
 # Printable characters whose handling no Unicode version changes, and which normal form and lower-casing leave single.
-_PLAIN = re.compile(r"[\x21-\x7e\xa1-\xac\xae-įı-ž]+")
+_PRINTABLE = r"\x21-\x7e\xa1-\xac\xae-įı-ž"
+_PLAIN = re.compile(f"[{_PRINTABLE}]*")
 
 
 def byte_letters() -> dict[str, int]:
@@ -28,15 +29,26 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordEncoder:
-    """Encodes words to packed 32-bit ids, equal to the tokenizer's own.
+def _word_parts() -> re.Pattern:
+    """How the tokenizer cuts plain words: letters, short endings after an apostrophe, single digits, signs."""
+    printable = [c for c in map(chr, range(0x180)) if _PLAIN.fullmatch(c)]
+    letters, digits = ("".join(re.escape(c) for c in printable if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return re.compile(rf"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^\s{letters}{digits}]+")
+
+
+def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions that slices of these starts and lengths cover, one slice after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+class TextEncoder:
+    """Encodes texts to ids equal to the tokenizer's own.
 
     Plain words go through a faster encoder built from the same vocabulary,
     any others through the tokenizer itself.
     """
 
     def __init__(self, path: str):
-        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -44,35 +56,46 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
-        pattern = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.parts = regex.compile(pattern)
         special = {token["content"] for token in described["added_tokens"]}
         letters, ranks = byte_letters(), {}
         for token, number in described["model"]["vocab"].items():
             if token not in special:
                 body = token.removesuffix("</w>")
-                ranks[bytes(letters[c] for c in body) + _END.encode() * (body != token)] = number
-        # Words are told apart by newlines, which none of them holds.
-        self.fast = tiktoken.Encoding("words", pat_str=f"[^{_END}\n]+{_END}|\n", mergeable_ranks=ranks, special_tokens={})
+                ranks[bytes(letters[c] for c in body) + b" " * (body != token)] = number
+        # A space marks a word's end, as the vocabulary's </w> does, and a newline separates words.
+        self.fast = tiktoken.Encoding("words", pat_str="[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
         self.newline = ranks[b"\n"]
+        self.parts = _word_parts()
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and how many each text has; a null has none."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        pool, starts, lengths = self._encode_words(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        before = np.concatenate([[0], np.cumsum(lengths[codes])])  # ids before each word
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        return pool[_slices(starts[codes], lengths[codes])], np.diff(before[ends], prepend=0)
 
-    def encode(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of every word; texts must be split at spaces at least."""
-        plain = [w for w in words if _PLAIN.fullmatch(w)]
-        letters = [w for w in plain if w.isalpha()]  # one part each
-        mixed = [w for w in plain if not w.isalpha()]
-        joined = "".join([w + _END + "\n" for w in letters]).lower()
-        joined += self.parts.sub(rf"\g<0>{_END}", "".join([w + "\n" for w in mixed]).lower())
-        ids = self.fast.encode_to_numpy(joined).astype(np.uint32)
-        ends = (4 * np.flatnonzero(ids == self.newline)).tolist()
-        packed = ids.tobytes()
-        found = {word: packed[a:b] for word, a, b in zip(letters + mixed, [0, *[end + 4 for end in ends]], ends)}
-        for word in words - found.keys():
-            found[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return found
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it each word's ids start and how many they are."""
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN.pattern}$")
+        plain = is_plain.to_numpy(zero_copy_only=False)
+        lines = pa.ListArray.from_arrays([0, plain.sum()], words.filter(is_plain))
+        lines = pc.binary_join(lines, "\n")[0].as_py().lower() + "\n" * int(plain.any())
+        quick = self.fast.encode_to_numpy(self.parts.sub(r"\g<0> ", lines))
+        ends = np.flatnonzero(quick == self.newline)
+        others = words.filter(pc.invert(is_plain)).to_pylist()
+        others = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in others]
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[plain] = np.concatenate([[0], ends + 1])[:-1]
+        lengths[plain] = ends - starts[plain]
+        lengths[~plain] = [len(ids) for ids in others]
+        starts[~plain] = len(quick) + np.cumsum(lengths[~plain]) - lengths[~plain]
+        return np.concatenate([quick, *others]).astype(np.int32), starts, lengths
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, built once in each Python worker."""
-    return WordEncoder(path)
+    return TextEncoder(path)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -137,20 +138,22 @@ def test_packing_restores_every_token_and_fills_sequences(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
-def test_word_ids_equal_the_tokenizers():
+def test_ids_equal_the_tokenizers():
     from tokenizers import Tokenizer
 
-    from ironyml.llm.tokens import WordEncoder
+    from ironyml.llm.tokens import TextEncoder
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = {prose(seed, 1) + end for seed in range(3000) for end in ("", ",", "'s!", "&&&", "12.5%")}
     words |= {"<|endoftext|>", "İ", "Σς", "e\u0301", "a\x1fb", "\x00", "½²", "ª", "don't", "DON'T", "中文", "\u3000a", "😀", "ſ", "", "x\ty"}
-    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    texts = [*sorted(words), " ".join(sorted(words)), "\t a\r\nb \n\n", "'tis ''s x's1²¼ a'll!'re", "\x0b\x0c \x1c\x85x"]
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    found = encoder.encode(words)
-    assert {w: np.frombuffer(ids, np.uint32).tolist() for w, ids in found.items()} == {
-        w: tokenizer.encode(w, add_special_tokens=False).ids for w in words
-    }
+    for some in (texts, texts[-1:], ["plain words"], ["", ""], []):
+        ids, counts = encoder.encode(pa.array(some, pa.string()))
+        wanted = [encoded.ids for encoded in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert counts.tolist() == [len(w) for w in wanted] and ids.tolist() == sum(wanted, [])
+    assert encoder.encode(pa.array([None], pa.string()))[1].tolist() == [0]
 
 
 def test_best_fit_takes_the_tightest_open_bin():

@@ -2,7 +2,7 @@
 
     python -m ironyml <job> <table_root> [--output PATH] [--show N]
 
-``<job>`` is any function of ``ironyml.jobs`` (``corpus``, ``features``,
+``<job>`` is any function of ``ironyml.jobs`` (``audits``, ``corpus``, ``features``,
 ``models`` or ``ingest``), for example ``train_select_evaluate`` or
 ``score_new_text``. With ``--output`` the result is written as Parquet to a
 new folder at PATH (an existing folder is never replaced); otherwise the
@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironyml.jobs import corpus, features, ingest, models
+from ironyml.jobs import audits, corpus, features, ingest, models
 
-JOB_MODULES = (corpus, features, ingest, models)
+JOB_MODULES = (audits, corpus, features, ingest, models)
 
 
 def _is_job(module, name: str, f) -> bool:

@@ -1,4 +1,4 @@
-"""Running counts over streams: word frequencies and class balance.
+"""Running counts over streams: word frequencies, class balance and daily verdicts.
 
 Counts are stateful streaming aggregations: the running totals live in the
 query's state store inside its checkpoint, so a restart resumes from them.
@@ -10,12 +10,14 @@ id - never double-counts. The totals only grow, which readers may rely on.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ironyml.functions.text import has_text, space_words
 from ironyml.operators.filters import is_trainable
+from ironyml.streaming.scoring import read_text_stream, scored_stream
 
 COMMENTS_SCHEMA = (
     "comment_id bigint, label int, comment string, author string, subreddit string, score int, ups int, "
@@ -58,6 +60,19 @@ def class_balance_updates(comments: DataFrame) -> DataFrame:
     )
 
 
+def verdict_updates(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Running ``day, n_texts, n_sarcastic`` over non-blank texts, by UTC day of posting.
+
+    A text counts once however often and late it is delivered, so the state
+    holds every ``text_id`` seen.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
+    scored = scored_stream(model, texts, keep=("text_id", "posted_at")).dropDuplicates(["text_id"])
+    return scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("prediction") == 1).alias("n_sarcastic")
+    )
+
+
 def run_word_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     schema: str | StructType, text_col: str = "text") -> None:
     """Fold every newly arrived file into the running word counts, then stop."""
@@ -72,6 +87,11 @@ def run_class_balance(spark: SparkSession, source: str, sink: str, checkpoint: s
     _run(class_balance_updates(stream), sink, checkpoint)
 
 
+def run_verdict_trend(spark: SparkSession, model: PipelineModel, source: str, sink: str, checkpoint: str) -> None:
+    """Fold every newly arrived text into the daily verdict counts, then stop."""
+    _run(verdict_updates(model, read_text_stream(spark, source)), sink, checkpoint)
+
+
 def current_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """``word, n``: the latest running count of every word in the sink."""
     rows = spark.read.parquet(sink)
@@ -85,3 +105,10 @@ def current_class_balance(spark: SparkSession, sink: str) -> DataFrame:
         F.max_by("n_total", BATCH_COL).alias("n_total"), F.max_by("n_positive", BATCH_COL).alias("n_positive")
     )
     return latest.withColumn("n_negative", F.col("n_total") - F.col("n_positive"))
+
+
+def current_verdict_trend(spark: SparkSession, sink: str) -> DataFrame:
+    """``day, n_texts, n_sarcastic, share`` as of each day's latest committed batch."""
+    latest = [F.max_by(c, BATCH_COL).alias(c) for c in ("n_texts", "n_sarcastic")]
+    days = spark.read.parquet(sink).groupBy("day").agg(*latest)
+    return days.withColumn("share", F.col("n_sarcastic") / F.col("n_texts"))

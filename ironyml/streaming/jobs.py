@@ -29,3 +29,11 @@ def balance_arriving_comments(spark: SparkSession, source: str, sink: str, check
     """Fold newly arrived labelled comments into the running class balance."""
     counts.run_class_balance(spark, source, sink, checkpoint)
     return counts.current_class_balance(spark, sink)
+
+
+def track_verdicts(spark: SparkSession, table_root: str, source: str, sink: str, checkpoint: str) -> DataFrame:
+    """Score newly arrived texts with the winner saved for ``table_root`` and fold
+    them into the daily share of sarcastic ones; returns it."""
+    model, _ = models.saved_winner(spark, table_root)
+    counts.run_verdict_trend(spark, model, source, sink, checkpoint)
+    return counts.current_verdict_trend(spark, sink)

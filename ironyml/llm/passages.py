@@ -58,6 +58,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
 
     docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs, _word_codes, contents, _settle, window, anchor=-(-window // 2))
+    spans = repeated_spans(docs, _word_codes, contents, _settle, window, anchor=-(-window // 2), unit=8)
     schema = "doc_id long, text string, n_words long, n_removed long, kept_sha256 string"
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(rest, schema)

@@ -3,7 +3,8 @@
 A text is a row of units (bytes or words). Each window is owned by the
 shorter run inside it whose hash is smallest, its anchor; equal windows have
 equal anchors at the same place. So only anchors that occur twice can own a
-repeated window, and only the text around those is gathered, by anchor.
+repeated window, and only the text around those is gathered, by anchor. Where
+very many texts share an anchor, each of its windows is gathered by itself.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ironyml.llm.staging import staged
+
 BLOCK_BYTES = 8_000_000
+# An anchor that occurs more often is split into its windows, so that all segments of any other fit one block.
+MANY_SEGMENTS = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Set in the hashes of real anchors. Lower bits may be dropped where a hash only sifts.
 _REAL = np.uint64(1 << 16)
@@ -56,6 +62,11 @@ def owned_windows(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarr
     return hashes[owner[starts]].view(np.int64), starts, np.diff(starts, append=count)
 
 
+def _sifting(anchors: np.ndarray) -> np.ndarray:
+    """The 48 bits of real anchors that sift well enough."""
+    return (anchors.view(np.uint64) & ~(_REAL - np.uint64(1)) | _REAL).view(np.int64)
+
+
 def _reduced(found: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     """One row for equal keys; the later ones are sure repeats and no longer need their key.
 
@@ -63,7 +74,7 @@ def _reduced(found: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     commonest key has one row for each batch at most.
     """
     found = found.sort_values(["doc_id", "start"], ignore_index=True)
-    found["copies"] = found.groupby(keys)["n"].transform("size")
+    found["copies"] = found.groupby(keys)["copies"].transform("sum")
     later = found.duplicated(keys)
     spread = _mixed(found["doc_id"].to_numpy().astype(np.uint64) * _ODD + found["start"].to_numpy().astype(np.uint64))
     found["anchor"] = np.where(later, (spread & ~_REAL).view(np.int64), found["anchor"])
@@ -82,36 +93,61 @@ def _joined_repeats(found: pd.DataFrame) -> pd.DataFrame:
     return found[~follows]
 
 
+def _single_windows(segments: pd.DataFrame, unit: int) -> pd.DataFrame:
+    """Every window as a segment of its own, with a hash of the whole window for its anchor."""
+    windows = window_rows(segments)
+    windows["copies"] = np.repeat(segments["copies"].to_numpy(), segments["n"])
+    windows["content"] = [
+        content[i * unit : len(content) - (n - 1 - i) * unit]
+        for content, n in zip(segments["content"], segments["n"])
+        for i in range(n)
+    ]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, windows["content"]), np.uint64, len(windows))
+    windows["anchor"] = (hashes | _REAL).view(np.int64)
+    return windows
+
+
 def _repeated_anchors(docs: DataFrame, codes_of: Callable, window: int, anchor: int) -> DataFrame:
-    """``doc_id, starts``: the first windows of each document's anchors that occur twice."""
+    """``doc_id, starts, common``: the first windows of each document's anchors that occur twice.
+
+    Every anchor with more than ``MANY_SEGMENTS`` segments is in ``common`` of some document.
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [owned_windows(codes_of(text), window, anchor) for text in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(p[0]) for p in parts])
             keys, starts, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
-            keys = (keys.view(np.uint64) & ~(_REAL - np.uint64(1)) | _REAL).view(np.int64)  # 48 bits sift well enough
-            found = _reduced(pd.DataFrame({"anchor": keys, "doc_id": ids, "start": starts, "n": n}), ["anchor"])
+            found = pd.DataFrame({"anchor": _sifting(keys), "doc_id": ids, "start": starts, "n": n, "copies": 1})
+            found = _reduced(found, ["anchor"])
             # The row that stands for local copies is a sure repeat itself: copies tells.
             yield found[["anchor", "doc_id", "start", "copies"]]
 
     found = docs.mapInPandas(scan, "anchor long, doc_id long, start int, copies int")
-    rows = F.count("*").over(Window.partitionBy("anchor"))
-    twice = found.withColumn("rows", rows).where("rows > 1 OR copies != 1")
-    return twice.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    same = Window.partitionBy("anchor")
+    found = found.withColumns({"rows": F.count("*").over(same), "segments": F.sum("copies").over(same)})
+    twice = found.where("rows > 1 OR copies != 1")
+    common = F.collect_set(F.when(F.col("segments") > MANY_SEGMENTS, F.col("anchor")))
+    return twice.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), common.alias("common"))
 
 
 def repeated_spans(
-    docs: DataFrame, codes_of: Callable, contents_of: Callable, settle: Callable, window: int, anchor: int
+    docs: DataFrame, codes_of: Callable, contents_of: Callable, settle: Callable, window: int, anchor: int, unit: int = 1
 ) -> DataFrame:
     """``doc_id, spans``: unit ranges that the repeated windows of each document cover.
 
     ``codes_of(text)`` gives a text's units as numbers, ``contents_of(text,
-    codes, starts, n)`` what settles the windows of an anchor, and
+    codes, starts, n)`` what settles the windows of an anchor, in which the
+    next window begins ``unit`` bytes after the one before it, and
     ``settle(block)`` picks the repeated ones among whole groups of equal
     anchors, as rows ``doc_id, start, n``. ``docs`` holds ``doc_id, text``.
     """
 
+    starts = staged(_repeated_anchors(docs, codes_of, window, anchor), "repeated-anchors")
+    # At most one for every MANY_SEGMENTS segments of the corpus.
+    common = np.array([r[0] for r in starts.select(F.explode("common")).distinct().collect()], np.int64)
+    fields = ["anchor", "doc_id", "start", "n", "copies", "content"]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
@@ -123,10 +159,15 @@ def repeated_spans(
                 kept = np.isin(starts, wanted)
                 keys, starts, n = keys[kept] | _REAL.view(np.int64), starts[kept], n[kept]
                 contents = contents_of(text, codes, starts, n)
-                parts.append(pd.DataFrame({"anchor": keys, "doc_id": doc_id, "start": starts, "n": n, "content": contents}))
+                columns = {"anchor": keys, "doc_id": doc_id, "start": starts, "n": n, "copies": 1, "content": contents}
+                parts.append(pd.DataFrame(columns))
             if parts:
                 found = _reduced(pd.concat(parts, ignore_index=True), ["anchor", "content"])
-                yield _joined_repeats(found)[["anchor", "doc_id", "start", "n", "copies", "content"]]
+                many = (found["copies"] > 0) & np.isin(_sifting(found["anchor"].to_numpy()), common)
+                yield _joined_repeats(found[~many])[fields]
+                found = found[many]
+                for _, block in found.groupby(found["n"].cumsum() * window // BLOCK_BYTES):
+                    yield _joined_repeats(_reduced(_single_windows(block, unit), ["anchor", "content"]))[fields]
 
     def settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -145,7 +186,6 @@ def repeated_spans(
         if waiting:
             yield settle(pd.concat(waiting, ignore_index=True))
 
-    starts = _repeated_anchors(docs, codes_of, window, anchor)
     # A left join, as the caller joins the result to the same texts: Spark then shuffles these once for both.
     segments = docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInPandas(cut, SEGMENTS)
     groups = segments.repartition("anchor").sortWithinPartitions("anchor")

@@ -11,12 +11,15 @@ import pytest
 
 from ironyml.llm import passages, repeats, substrings
 
+from .conftest import prose
+
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-@pytest.fixture(params=[repeats.BLOCK_BYTES, 2000])
+@pytest.fixture(params=[(repeats.BLOCK_BYTES, repeats.MANY_SEGMENTS), (2000, repeats.MANY_SEGMENTS), (2000, 3)])
 def block_bytes(request, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_BYTES", request.param)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", request.param[0])
+    monkeypatch.setattr(repeats, "MANY_SEGMENTS", request.param[1])
 
 
 def test_passages_equal_search_for_every_window(docs, texts, no_docs, block_bytes):
@@ -53,6 +56,26 @@ def test_substrings_equal_search_for_every_string(docs, texts, no_docs, block_by
     assert substrings.remove_repeated_substrings(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("module, remove", [(passages, passages.remove_repeated_passages), (substrings, substrings.remove_repeated_substrings)])
+def test_a_line_common_to_many_texts_is_settled_in_small_groups(spark, monkeypatch, module, remove):
+    line = prose(1, 20) if module is passages else prose(1, 20)[:60]
+    rows = [(i, f"{prose(2 * i + 10, 40)} {line} {prose(2 * i + 11, 40)}") for i in range(200)]
+    rows.append((200, rows[0][1]))
+
+    def watched(docs, codes_of, contents_of, settle, *rest, **options):
+        def small(block):
+            assert block.empty or block.groupby("anchor").size().max() <= 20
+            return settle(block)
+
+        return repeats.repeated_spans(docs, codes_of, contents_of, small, *rest, **options)
+
+    monkeypatch.setattr(repeats, "MANY_SEGMENTS", 20, raising=False)
+    monkeypatch.setattr(module, "repeated_spans", watched)
+    found = remove(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    gone = {r["doc_id"] for r in found if r["n_removed"]}
+    assert gone == ({0, 200} if module is passages else {200})
+
+
 @pytest.mark.parametrize("letters", [2, 3, 200])
 def test_interval_expansion_finds_long_common_prefixes(letters):
     pick = np.random.default_rng(letters)

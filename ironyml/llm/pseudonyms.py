@@ -19,10 +19,14 @@ _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MAIL = r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\d]|[/.-]\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)"
+# Digit groups in a row, among which a card may stand beside other numbers.
+DIGIT_RUN = r"(?<![\d.-])\d(?:[ -]?\d){12,}(?!\d|\.\d)"
+CARD = r"\d(?:[ -]?\d){12,18}"
+# Digits of a card within a run, the commonest first.
+CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
 PHONE = r"(?<![\d.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d]|[.-]\d)"
 SOCIAL = r"(?<![\d.-])\d{3}-\d{2}-\d{4}(?![\d]|[.-]\d)"
-PATTERN = "|".join([MAIL, ADDRESS, DATE, CARD, PHONE, SOCIAL])
+BEFORE_CARDS, AFTER_CARDS = "|".join([MAIL, ADDRESS, DATE]), "|".join([PHONE, SOCIAL])
 
 
 def permute(value: Column, high: Column, low: Column, key: str) -> Column:
@@ -70,7 +74,33 @@ def _digits(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return F.call_function("luhn_check", _digits(value)) & value.rlike(f"^(?:{CARD})$")
+    return F.call_function("luhn_check", _digits(value)) & value.rlike(f"^{CARD}$")
+
+
+def _cards(run: Column) -> Column:
+    """The parts of a digit run that are cards: all of it, or whole groups with a right check digit."""
+    sizes = [rf"(?<!\d)(?=(\d(?:[ -]?\d){{{size - 1}}})(?!\d))" for size in CARD_SIZES]
+
+    def step(state: Column, pattern: Column) -> Column:
+        found = F.filter(F.regexp_extract_all(state["rest"], pattern, F.lit(1)), _is_card)
+        rest = F.when(F.size(found) > 0, F.regexp_replace(state["rest"], _any_of(found), F.lit("#"))).otherwise(state["rest"])
+        return F.struct(rest.alias("rest"), F.concat(state["cards"], found).alias("cards"))
+
+    start = F.struct(run.alias("rest"), F.array().cast("array<string>").alias("cards"))
+    parts = F.aggregate(F.array(*map(F.lit, sizes)), start, step, lambda state: state["cards"])
+    return F.when(_is_card(run), F.array(run)).otherwise(parts)
+
+
+def _any_of(cards: Column) -> Column:
+    """A pattern for these cards, which hold digits, spaces and hyphens alone."""
+    return F.concat(F.lit(r"(?<![\d.])(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d|\.\d)"))
+
+
+def _pattern(text: Column) -> Column:
+    """What to replace in a text: its own cards, and all else by form."""
+    cards = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)), _cards))
+    with_cards = F.concat(F.lit(BEFORE_CARDS + "|"), _any_of(cards), F.lit("|" + AFTER_CARDS))
+    return F.when(F.size(cards) > 0, with_cards).otherwise(f"{BEFORE_CARDS}|{AFTER_CARDS}")
 
 
 def _card(value: Column, key: str) -> Column:
@@ -133,17 +163,18 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace personal values in ``column`` and count them in ``n_pseudonyms``.
 
     Covered are mail names, IPv4 addresses, dates from 1900 to 2099, payment
-    cards with a right check digit, ten-digit phone numbers and social
+    cards with a right check digit (also beside other numbers), ten-digit phone numbers and social
     security numbers. ``key`` is secret: it decides all pseudonyms. Texts
     keep their length; a null text stays null and counts 0. A column already
     named ``n_pseudonyms`` is replaced.
     """
     text = F.col(column)
-    found = docs.drop("n_pseudonyms").withColumn("_found", F.regexp_extract_all(text, F.lit(PATTERN), 0))
+    found = docs.drop("n_pseudonyms").withColumn("_pattern", _pattern(text))
+    found = found.withColumn("_found", F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
     replaced = F.transform("_found", lambda value: pseudonym(value, key))
-    gaps = F.split(text, PATTERN, -1)
+    gaps = F.split(text, F.col("_pattern"), -1)
     woven = F.array_join(F.zip_with(gaps, replaced, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip("_found", replaced.alias("r")), lambda x: x["_found"] != x["r"]))
     return found.withColumns(
         {column: F.when(F.size("_found") > 0, woven).otherwise(text), "n_pseudonyms": F.when(F.size("_found") > 0, changed).otherwise(0)}
-    ).drop("_found")
+    ).drop("_found", "_pattern")

@@ -67,6 +67,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[i]["n_pseudonyms"] for i in range(1, 6)] == [3, 3, 0, 0, 0]
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # A card number for trials, and neighbours made up for this test.
+    card = "4111 1111 1111 1111"
+    around = ["{}", "{} 123", "{} 12/27", "7 {}", "12345 {} 123", "{} 12.50", "{} 12/03/2027", "{} 988-555-2485", "2027-03-12 {}", "{} {}"]
+    table = spark.createDataFrame([(i, a.replace("{}", card)) for i, a in enumerate(around)], "doc_id int, text string")
+    out = [r for r in pseudonyms.pseudonymise(table, "secret").orderBy("doc_id").collect()]
+    moved = out[0]["text"]
+    assert moved != card and luhn(moved.replace(" ", ""))
+    for row, a in zip(out[:6], around):
+        assert (row["text"], row["n_pseudonyms"]) == (a.replace("{}", moved), 1)
+    for row, a in zip(out[6:], around[6:]):
+        assert row["n_pseudonyms"] == 2 and moved in row["text"] and card not in row["text"]
+        assert a == "{} {}" or a.replace("{}", "").strip() not in row["text"]
+
+
 def test_permutation_is_one_to_one(spark):
     moved = pseudonyms.permute(F.col("id"), F.lit(17), F.lit(29), "k")
     assert sorted(r[0] for r in spark.range(17 * 29).select(moved).collect()) == list(range(17 * 29))

@@ -27,10 +27,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    found = simhash.near_duplicates(docs)
-    firsts = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Of rows that repeat both id and text one stays. Documents without an id
+    are not compared and all stay.
+    """
+    found = simhash.near_duplicates(docs.where("doc_id IS NOT NULL")).groupBy("doc_id")
+    found = found.agg(F.count("*").alias("_rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_first"))
+    kept = docs.join(found.where("_first"), "doc_id")
+    # Ids seldom repeat, so only the rows of those that do are compared.
+    parts = [kept.where("_rows = 1"), kept.where("_rows > 1").dropDuplicates(["doc_id", "text"]), docs.where("doc_id IS NULL")]
+    once, again, unnamed = [part.select(*docs.columns) for part in parts]
+    return once.unionByName(again).unionByName(unnamed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

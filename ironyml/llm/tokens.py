@@ -45,7 +45,7 @@ class TextEncoder:
     """Encodes texts to ids equal to the tokenizer's own.
 
     Plain words go through a faster encoder built from the same vocabulary,
-    any others through the tokenizer itself.
+    any others, and those that hold a special token, through the tokenizer itself.
     """
 
     def __init__(self, path: str):
@@ -53,10 +53,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         special = {token["content"] for token in described["added_tokens"]}
+        self.special = "|".join(map(re.escape, special)) or "$^."  # matches nothing
         letters, ranks = byte_letters(), {}
         for token, number in described["model"]["vocab"].items():
             if token not in special:
@@ -80,6 +80,7 @@ class TextEncoder:
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each word's ids start and how many they are."""
         is_plain = pc.match_substring_regex(words, f"^{_PLAIN.pattern}$")
+        is_plain = pc.and_not(is_plain, pc.match_substring_regex(words, self.special))
         plain = is_plain.to_numpy(zero_copy_only=False)
         lines = pa.ListArray.from_arrays([0, plain.sum()], words.filter(is_plain))
         lines = pc.binary_join(lines, "\n")[0].as_py().lower() + "\n" * int(plain.any())

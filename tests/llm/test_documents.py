@@ -145,10 +145,9 @@ def test_ids_equal_the_tokenizers():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = {prose(seed, 1) + end for seed in range(3000) for end in ("", ",", "'s!", "&&&", "12.5%")}
-    words |= {"<|endoftext|>", "İ", "Σς", "e\u0301", "a\x1fb", "\x00", "½²", "ª", "don't", "DON'T", "中文", "\u3000a", "😀", "ſ", "", "x\ty"}
+    words |= {"<|endoftext|>", "one<|startoftext|>Two,", "<|ENDOFTEXT|>", "İ", "Σς", "e\u0301", "a\x1fb", "\x00", "½²", "ª", "don't", "DON'T", "中文", "\u3000a", "😀", "ſ", "", "x\ty"}
     texts = [*sorted(words), " ".join(sorted(words)), "\t a\r\nb \n\n", "'tis ''s x's1²¼ a'll!'re", "\x0b\x0c \x1c\x85x"]
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for some in (texts, texts[-1:], ["plain words"], ["", ""], []):
         ids, counts = encoder.encode(pa.array(some, pa.string()))
         wanted = [encoded.ids for encoded in tokenizer.encode_batch(some, add_special_tokens=False)]

@@ -19,9 +19,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose language can't be told: null texts and those without a letter.
 
     The language model learns from the labelled documents among ``docs``; if
-    none is labelled, it fails with a ``ValueError``.
+    none is labelled, every document with a letter stays.
     """
     model = language.fit_language_model(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_language(docs.withColumn("_kept", F.struct(*docs.columns)), model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_kept.*")
 

@@ -138,12 +138,13 @@ def fit_language_model(
 
     About ``sample`` documents of each language are used, picked by a hash of
     their id; rows without text or language are ignored. Words of over 60
-    letters are left out of the fit.
+    letters are left out of the fit. Without any such row the model knows no
+    language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return PieceModel([], {_UNKNOWN: ()})
     languages = sorted(sizes)
     rate = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample / sizes[lang])])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) / (1 << 20)
@@ -185,6 +186,8 @@ def _expected_counts(words: DataFrame, model: PieceModel) -> dict[tuple[str, str
 
 def _predicted(model: PieceModel, texts: pd.Series) -> list[tuple[str, float]]:
     """Best language of each text and its probability; every distinct word is scored once."""
+    if not model.languages:
+        return [(UNDETERMINED, 0.0)] * len(texts)
     numbers: dict[str, int] = defaultdict(lambda: len(numbers))
     uses = [np.fromiter(map(numbers.__getitem__, words_of(text)), np.int64) for text in texts]
     logs = model.log_probabilities(list(numbers))
@@ -202,7 +205,8 @@ def _predicted(model: PieceModel, texts: pd.Series) -> list[tuple[str, float]]:
 def predict_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language.
 
-    Whole texts count. A text without a letter, or null, gets ``und`` and 0.
+    Whole texts count. A text without a letter, or null, gets ``und`` and 0,
+    and so does every text if the model knows no language.
     Existing columns of those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

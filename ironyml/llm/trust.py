@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ironyml.llm.staging import staged
 
 DAMPING = 0.85
-ROUNDS = 15
+# Scores are settled once none changes by a larger share of itself between two written tables.
+TOLERANCE = 1e-4
 ROUNDS_PER_TABLE = 5
 _LINK = r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,12 +53,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     return ends.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int | None = None) -> DataFrame:
     """``host, trust, distrust`` for every host that either reaches.
 
     ``links`` holds ``source, target, n``, ``seeds`` ``host, allowed,
     blocked`` page counts. Each score sums to 1 over all hosts, which equals
-    returning what hosts without links hold to the seeds.
+    returning what hosts without links hold to the seeds. Rounds go on until
+    no new host is reached and no score changes by more than ``TOLERANCE`` of
+    itself, or up to ``rounds``.
     """
     ways = links.select(F.lit("trust").alias("way"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
     back = links.select(F.lit("distrust").alias("way"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
@@ -67,18 +70,28 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, r
     start = seeds.select("host", F.expr("stack(2, 'trust', allowed, 'distrust', blocked) AS (way, weight)"))
     start = start.where("weight > 0").select("way", "host", F.col("weight").cast("double").alias("score"))
     start = _to_one(staged(start, "seed-hosts"))
-    scores = start
-    for i in range(1, rounds + 1):
+    scores = before = start
+    i, change = 0, 1.0
+    while i != rounds and change > TOLERANCE:
+        i += 1
         moved = scores.join(ways, ["way", "host"]).select("way", F.col("to").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
         kept = start.withColumn("score", (1 - damping) * F.col("score"))
         scores = moved.unionByName(kept).groupBy("way", "host").agg(F.sum("score").alias("score"))
         if i % ROUNDS_PER_TABLE == 0:
             scores = staged(scores, "host-scores")
+            change, before = _largest_change(before, scores), scores
     both = _to_one(scores).groupBy("host")
     sums = {way: F.coalesce(F.sum(F.when(F.col("way") == way, F.col("score"))), F.lit(0.0)) for way in ("trust", "distrust")}
     return both.agg(*[column.alias(way) for way, column in sums.items()])
 
 
+def _largest_change(before: DataFrame, after: DataFrame) -> float:
+    """The largest change of a score as a share of itself; 1 for a new host."""
+    old = before.select("way", "host", F.col("score").alias("old"))
+    change = F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))
+    return after.join(old, ["way", "host"], "left").agg(F.max(F.try_divide(change, F.col("score")))).first()[0] or 0.0
+
+
 def _to_one(scores: DataFrame) -> DataFrame:
     """Scale each way's scores to a sum of 1; there are two ways at most."""
     sums = scores.groupBy("way").agg(F.sum("score").alias("sum"))

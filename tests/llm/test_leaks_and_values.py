@@ -109,6 +109,12 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert trust.judge_pages(table.where("false"), rules).count() == 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">on</a>') for i in range(1, 22)]
+    table = spark.createDataFrame([(0, "http://h0.net/", None), *pages], "page_id int, url string, html string")
+    assert {r["verdict"] for r in trust.judge_pages(table, {"h0.net/": "block"}).collect()} == {"block"}
+
+
 def test_trust_scores_equal_power_iteration(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("c", "d", 1)]
     seeds = spark.createDataFrame([("a", 3, 0), ("b", 1, 0), ("d", 0, 2)], "host string, allowed long, blocked long")

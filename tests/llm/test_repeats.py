@@ -58,7 +58,8 @@ def test_substrings_equal_search_for_every_string(docs, texts, no_docs, block_by
 
 @pytest.mark.parametrize("module, remove", [(passages, passages.remove_repeated_passages), (substrings, substrings.remove_repeated_substrings)])
 def test_a_line_common_to_many_texts_is_settled_in_small_groups(spark, monkeypatch, module, remove):
-    line = prose(1, 20) if module is passages else prose(1, 20)[:60]
+    # Lines whose hashes are small enough to anchor the windows of most texts.
+    line = prose(100392, 20) if module is passages else prose(1, 20)[:60]
     rows = [(i, f"{prose(2 * i + 10, 40)} {line} {prose(2 * i + 11, 40)}") for i in range(200)]
     rows.append((200, rows[0][1]))
 

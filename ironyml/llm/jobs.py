@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironyml.llm import contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, trust
+from ironyml.llm import contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, token_files, trust
 from ironyml.sources.store import new_run_id, workspace
 from ironyml.sources.tables import read_table
 
@@ -105,3 +105,10 @@ def benchmark_leaks(spark: SparkSession, table_root: str) -> DataFrame:
     )
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+
+
+def stored_token_ids(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every document's place and token count in compressed id files, read back from them."""
+    path = workspace(spark, "token-ids", new_run_id())
+    token_files.write_token_ids(read_table(spark, table_root, "documents"), tokenizer_file("word_bpe_49k.json"), path)
+    return token_files.read_token_ids(spark, path)

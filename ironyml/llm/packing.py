@@ -13,16 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.llm.staging import staged
-from ironyml.llm.tokens import text_encoder
+from ironyml.llm.tokens import encoded_slices
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 8192
-BYTES_AT_ONCE = 8_000_000
 
 
 def token_pieces(
@@ -39,24 +37,16 @@ def token_pieces(
     names = [column.split()[0] for column in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
-        for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
-            firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE, prepend=-1))
-            for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
-                block = batch.slice(first, end - first)
-                ids, tokens = encoder.encode(block["text"])
-                ids = np.insert(ids, np.cumsum(tokens), end_id)
-                tokens = tokens + 1
-                pieces = -(-tokens // length)
-                doc = np.repeat(np.arange(len(tokens)), pieces)
-                starts = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
-                lengths = np.minimum(length, tokens[doc] - starts)
-                ends = np.cumsum(lengths)
-                checks = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]
-                columns = [block["doc_id"].take(pa.array(doc)), starts, lengths, checks, tokens[doc]]
-                columns += [pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)] if keep_ids else []
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+        for block, ids, tokens in encoded_slices(batches, tokenizer_path, end_id):
+            pieces = -(-tokens // length)
+            doc = np.repeat(np.arange(len(tokens)), pieces)
+            starts = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
+            lengths = np.minimum(length, tokens[doc] - starts)
+            ends = np.cumsum(lengths)
+            checks = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]
+            columns = [block["doc_id"].take(pa.array(doc)), starts, lengths, checks, tokens[doc]]
+            columns += [pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)] if keep_ids else []
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

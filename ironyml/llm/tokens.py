@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -96,6 +97,26 @@ class TextEncoder:
         return np.concatenate([quick, *others]).astype(np.int32), starts, lengths
 
 
+BYTES_AT_ONCE = 8_000_000
+
+
+def encoded_slices(
+    batches: Iterable[pa.RecordBatch], path: str, end_id: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches with a ``text`` column in slices, each with its texts' ids in a row and their numbers.
+
+    Every text's ids end with ``end_id``. A slice holds about ``BYTES_AT_ONCE``, or one longer text.
+    """
+    encoder = text_encoder(path)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE, prepend=-1))
+        for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
+            part = batch.slice(first, end - first)
+            ids, counts = encoder.encode(part["text"])
+            yield part, np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, built once in each Python worker."""

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironyml.llm import contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, token_files, trust
+from ironyml.llm import alignment, contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, token_files, trust
+from ironyml.llm.staging import staged
 from ironyml.sources.store import new_run_id, workspace
 from ironyml.sources.tables import read_table
 
@@ -112,3 +113,10 @@ def stored_token_ids(spark: SparkSession, table_root: str) -> DataFrame:
     path = workspace(spark, "token-ids", new_run_id())
     token_files.write_token_ids(read_table(spark, table_root, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return token_files.read_token_ids(spark, path)
+
+
+def aligned_tokens(spark: SparkSession, table_root: str) -> DataFrame:
+    """How every document's tokens line up under two vocabularies, and how usual its token pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = staged(alignment.align_tokens(read_table(spark, table_root, "documents"), *files), "aligned-tokens")
+    return alignment.rate_alignments(aligned, alignment.count_links(aligned))

@@ -37,7 +37,7 @@ def _word_parts() -> re.Pattern:
     return re.compile(rf"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^\s{letters}{digits}]+")
 
 
-def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def positions_of_slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions that slices of these starts and lengths cover, one slice after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
@@ -76,7 +76,7 @@ class TextEncoder:
         codes = coded.indices.to_numpy()
         before = np.concatenate([[0], np.cumsum(lengths[codes])])  # ids before each word
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
-        return pool[_slices(starts[codes], lengths[codes])], np.diff(before[ends], prepend=0)
+        return pool[positions_of_slices(starts[codes], lengths[codes])], np.diff(before[ends], prepend=0)
 
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each word's ids start and how many they are."""

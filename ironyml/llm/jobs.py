@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironyml.llm import alignment, contamination, language, packing, passages, pseudonyms, quality, shards, simhash, substrings, token_files, trust
+from ironyml.llm import alignment, contamination, language, packing, passages, pseudonyms, quality, ranking, shards, simhash, substrings, token_files, trust
 from ironyml.llm.staging import staged
 from ironyml.sources.store import new_run_id, workspace
 from ironyml.sources.tables import read_table
@@ -120,3 +120,8 @@ def aligned_tokens(spark: SparkSession, table_root: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     aligned = staged(alignment.align_tokens(read_table(spark, table_root, "documents"), *files), "aligned-tokens")
     return alignment.rate_alignments(aligned, alignment.count_links(aligned))
+
+
+def ranked_documents(spark: SparkSession, table_root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranking.rank_documents(read_table(spark, table_root, "documents"), read_table(spark, table_root, "benchmark"))

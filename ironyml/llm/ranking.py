@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from ironyml.llm.staging import staged
 from ironyml.llm.tokens import positions_of_slices
 
-TERMS_AT_ONCE = 200_000  # terms of all queries that are searched together
+TERMS_AT_ONCE = 20_000  # terms of all queries that are searched together
 BYTES_AT_ONCE = 8_000_000
 BLOCK_DOCS = 16
 LIKENESS_MODELS = 32
-FIRST_CHUNK, LARGEST_CHUNK = 128, 8192
+FIRST_CHUNK, LARGEST_CHUNK = 128, 2048
+ENTRIES_AT_ONCE = 2_000_000
 _NO_ID = np.iinfo(np.int64).min  # stands for a missing id, which sorts first
 # Letters and digits stay, A-Z in lower case; bytes of other characters stay too.
 _TERM_BYTES = bytes(b if b > 127 or re.match(rb"[0-9a-z]", bytes([b])) else 32 for b in bytes(range(256)).lower())
@@ -127,19 +128,24 @@ class BlockIndex:
         self.block_starts = np.flatnonzero(place % BLOCK_DOCS == 0)
         self.block_sizes = np.diff(self.block_starts, append=len(term))
         self.block_terms = term[self.block_starts]
-        # The coordinatewise maximum: of each block's documents, the highest value for every term.
-        block = np.repeat(np.arange(len(self.block_starts)), self.block_sizes)
-        lengths = docs.lengths[self.doc]
-        places = positions_of_slices(docs.starts[self.doc], lengths)
-        width = int(docs.columns.max(initial=0)) + 1
-        keys = np.repeat(block, lengths) * width + docs.columns[places]
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        highest = np.maximum.reduceat(docs.values[places][order], firsts) if len(firsts) else np.empty(0, np.int64)
-        owner, columns = np.divmod(keys[firsts], width)
-        sizes = np.bincount(owner, minlength=len(self.block_starts))
-        self.summaries = Rows(np.cumsum(sizes) - sizes, sizes, columns, highest)
+        self.summaries = self._summed_up()
+
+    def _summed_up(self) -> Rows:
+        """The coordinatewise maximum: of each block's documents, the highest value for every term."""
+        docs, width = self.docs, int(self.docs.columns.max(initial=0)) + 1
+        entries = np.add.reduceat(docs.lengths[self.doc], self.block_starts) if len(self.doc) else self.block_starts
+        sizes, columns, values = np.zeros(len(entries), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        part = np.cumsum(entries + width) // ENTRIES_AT_ONCE
+        for first, end in zip(starts := np.flatnonzero(np.diff(part, prepend=-1)), [*starts[1:], len(part)]):
+            doc = self.doc[self.block_starts[first] : self.block_starts[end - 1] + self.block_sizes[end - 1]]
+            places = positions_of_slices(docs.starts[doc], docs.lengths[doc])
+            highest = np.zeros((end - first) * width, np.int64)
+            np.maximum.at(highest, np.repeat(np.arange(end - first) * width, entries[first:end]) + docs.columns[places], docs.values[places])
+            filled = np.flatnonzero(highest)
+            values.append(highest[filled])
+            columns.append(filled % width)
+            sizes[first:end] = np.bincount(filled // width, minlength=end - first)
+        return Rows(np.cumsum(sizes) - sizes, sizes, np.concatenate(columns), np.concatenate(values))
 
     def candidates(self, terms: np.ndarray, weights: np.ndarray, least: int) -> np.ndarray:
         """Documents in the blocks of ``terms`` whose summaries reach ``least``."""

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 # Printable characters whose handling no Unicode version changes, and which normal form and lower-casing leave single.
 _PRINTABLE = r"\x21-\x7e\xa1-\xac\xae-įı-ž"
-_PLAIN = re.compile(f"[{_PRINTABLE}]*")
+PLAIN = re.compile(f"[{_PRINTABLE}]*")
 
 
 def byte_letters() -> dict[str, int]:
@@ -32,7 +32,7 @@ def byte_letters() -> dict[str, int]:
 
 def _word_parts() -> re.Pattern:
     """How the tokenizer cuts plain words: letters, short endings after an apostrophe, single digits, signs."""
-    printable = [c for c in map(chr, range(0x180)) if _PLAIN.fullmatch(c)]
+    printable = [c for c in map(chr, range(0x180)) if PLAIN.fullmatch(c)]
     letters, digits = ("".join(re.escape(c) for c in printable if unicodedata.category(c)[0] == kind) for kind in "LN")
     return re.compile(rf"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^\s{letters}{digits}]+")
 
@@ -80,7 +80,7 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each word's ids start and how many they are."""
-        is_plain = pc.match_substring_regex(words, f"^{_PLAIN.pattern}$")
+        is_plain = pc.match_substring_regex(words, f"^{PLAIN.pattern}$")
         is_plain = pc.and_not(is_plain, pc.match_substring_regex(words, self.special))
         plain = is_plain.to_numpy(zero_copy_only=False)
         lines = pa.ListArray.from_arrays([0, plain.sum()], words.filter(is_plain))

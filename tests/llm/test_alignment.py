@@ -59,7 +59,7 @@ def test_alignments_equal_direct_ones(spark, docs, texts, no_docs):
     many = [*texts, *ODD, *mixed]
     rows = [(2**60 + i if i else None, text, 0) for i, text in enumerate(many)]
     table = spark.createDataFrame(rows, "doc_id long, text string, links int").repartition(3)
-    aligned = alignment.align_tokens(table, *FILES).persist()
+    aligned = alignment.align_tokens(table, *FILES, keep_groups=True).persist()
     found = {row["doc_id"]: row for row in aligned.collect()}
     expected = {doc_id: direct_groups(text) for doc_id, text, _ in rows}
     for doc_id, groups in expected.items():
@@ -73,7 +73,7 @@ def test_alignments_equal_direct_ones(spark, docs, texts, no_docs):
     links = alignment.count_links(aligned)
     counts = Counter((a[-1], b[-1]) for groups in expected.values() for a, b in groups)
     top = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    assert {(r["a_id"], r["b_id"]): (r["links"], r["best"]) for r in links.collect()} == {
+    assert {(r["a_id"], r["b_id"]): (r["n"], r["best"]) for r in links.collect()} == {
         pair: (n, n == top[pair[1]]) for pair, n in counts.items()
     }
     for row in alignment.rate_alignments(aligned, links).collect():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 # Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
+WALK_STEPS = 64
 # Characters of a mail name permuted together; 36^11 still fits a long.
 NAME_CHUNK = 11
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -126,12 +127,34 @@ def _address(value: Column, key: str) -> Column:
     return F.concat_ws(".", *[F.shiftright(moved, 8 * i).bitwiseAND(F.lit(255)).cast("string") for i in (3, 2, 1, 0)])
 
 
+def _day(value: Column, form: str) -> Column:
+    """The number of a day from 1900 to 2099; null if there is no such day."""
+    return F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(form))), F.lit(FIRST_DAY).cast("date")).cast("long")
+
+
+def _shown_day(day: Column, form: str) -> Column:
+    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int")), form)
+
+
 def _date(value: Column, form: str, key: str) -> Column:
     """Permute a day among those from 1900 to 2099; null if there is no such day."""
-    first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(form))), first).cast("long")
+    return _shown_day(permute(_day(value, form), *map(F.lit, DAY_RADICES), key), form)
+
+
+def _month_first_date(value: Column, key: str) -> Column:
+    """Permute a date that can only be read month first among its like: days after the 12th.
+
+    The permutation is applied until it gives such a day, which keeps it
+    one-to-one. Three days in five are, so 64 steps suffice for all but one in 10^25.
+    """
+
+    def step(day: Column, _: Column) -> Column:
+        late = F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))) > 12
+        return F.when(late, day).otherwise(permute(day, *map(F.lit, DAY_RADICES), key))
+
+    day = _day(value, "MM/dd/yyyy")
     moved = permute(day, *map(F.lit, DAY_RADICES), key)
-    return F.date_format(F.date_add(first, moved.cast("int")), form)
+    return _shown_day(F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STEPS)), moved, step), "MM/dd/yyyy")
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -145,7 +168,7 @@ def _mail(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; the value itself if it proves invalid."""
-    slashed = F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key))
+    slashed = F.coalesce(_date(value, "dd/MM/yyyy", key), _month_first_date(value, key))
     return F.coalesce(
         F.when(value.contains("@"), _mail(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
@@ -169,12 +192,13 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     named ``n_pseudonyms`` is replaced.
     """
     text = F.col(column)
-    found = docs.drop("n_pseudonyms").withColumn("_pattern", _pattern(text))
+    found = docs.drop("n_pseudonyms").withColumn("_pattern", F.when(text.rlike("[0-9@]"), _pattern(text)))
     found = found.withColumn("_found", F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
-    replaced = F.transform("_found", lambda value: pseudonym(value, key))
+    found = found.withColumn("_replaced", F.transform("_found", lambda value: pseudonym(value, key)))
+    replaced = F.col("_replaced")
     gaps = F.split(text, F.col("_pattern"), -1)
     woven = F.array_join(F.zip_with(gaps, replaced, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip("_found", replaced.alias("r")), lambda x: x["_found"] != x["r"]))
     return found.withColumns(
         {column: F.when(F.size("_found") > 0, woven).otherwise(text), "n_pseudonyms": F.when(F.size("_found") > 0, changed).otherwise(0)}
-    ).drop("_found", "_pattern")
+    ).drop("_found", "_pattern", "_replaced")

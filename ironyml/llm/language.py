@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ CHARACTERS_AT_ONCE = 8_000_000
 _WORDS_AT_ONCE = 20_000
 _UNKNOWN = "\0"  # stands for any character that no piece covers
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # marks, such as vowel signs, belong to their letters
+LONGEST_FITTED = 60
 
 
 def _keys(letters: np.ndarray) -> np.ndarray:
@@ -137,9 +139,10 @@ def fit_language_model(
     """Learn piece probabilities from ``doc_id, text, lang`` by expectation-maximisation.
 
     About ``sample`` documents of each language are used, picked by a hash of
-    their id; rows without text or language are ignored. Words of over 60
-    letters are left out of the fit. Without any such row the model knows no
-    language.
+    their id; rows without text or language are ignored. Longer runs of
+    letters than ``LONGEST_FITTED`` are cut to that length for the fit, so
+    scripts without spaces count in full. Without any such row the model
+    knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -154,8 +157,8 @@ def fit_language_model(
             counts: dict[tuple[str, str], int] = defaultdict(int)
             for lang, text in zip(batch["lang"], batch["text"]):
                 for word in words_of(text):
-                    if len(word) <= 60:
-                        counts[lang, word] += 1
+                    for at in range(0, len(word), LONGEST_FITTED):
+                        counts[lang, word[at : at + LONGEST_FITTED]] += 1
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "word", "n"])
 
     words = labelled.where(chance < rate[F.col("lang")]).mapInPandas(count, "lang string, word string, n long")

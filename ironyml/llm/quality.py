@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +66,14 @@ def text_statistics(text: str | None) -> list[int]:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the text statistics of every document."""
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[i, *text_statistics(text)] for i, text in zip(batch["doc_id"], batch["text"])]
-            yield pd.DataFrame(rows, columns=["doc_id", *STATISTICS])
+            counts = np.array([text_statistics(text.as_py()) for text in batch["text"]], np.int64).reshape(-1, len(STATISTICS))
+            columns = [batch["doc_id"].cast(pa.int64()), *map(pa.array, counts.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *STATISTICS])
 
     schema = "doc_id long, " + ", ".join(f"{name} long" for name in STATISTICS)
-    return docs.select("doc_id", "text").mapInPandas(measure, schema)
+    return docs.select("doc_id", "text").mapInArrow(measure, schema)
 
 
 def rule_votes() -> dict[str, Column]:
@@ -85,7 +86,6 @@ def rule_votes() -> dict[str, Column]:
     lines = F.greatest(F.col("n_lines"), F.lit(1))
     length = F.col("word_chars") / words
     symbols = F.col("n_symbols") / words
-    dense = F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))
     copied = F.col("n_dup_lines") / lines
     repeats = F.col("n_repeat_words") / words
     ended = F.col("n_ended_lines") / lines
@@ -93,7 +93,6 @@ def rule_votes() -> dict[str, Column]:
         "long_enough": vote(F.col("n_words") < 20, F.col("n_words") >= 40),
         "word_length": vote((length < 2.5) | (length > 12), length.between(3, 9)),
         "few_symbols": vote(symbols > 0.1, symbols < 0.03),
-        "mostly_text": vote(dense > 0.04, dense < 0.01),
         "distinct_lines": vote(copied > 0.3, copied < 0.1),
         "little_repetition": vote(repeats > 0.3, repeats < 0.1),
         "finished_lines": vote(ended < 0.1, ended > 0.5),

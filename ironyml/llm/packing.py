@@ -11,7 +11,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,17 +102,17 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     group number times 2^32 plus the sequence's number in its group.
     """
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        bins, offsets = best_fit(group["length"].tolist(), length)
-        return group.assign(sequence_id=[(g << 32) + b for g, b in zip(group["pack"], bins)], offset=offsets).drop(
-            columns="pack"
-        )
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        bins, offsets = best_fit(group["length"].to_pylist(), length)
+        sequences = (group["pack"].to_numpy() << 32) + np.array(bins, np.int64)
+        group = group.drop_columns("pack").append_column("sequence_id", pa.array(sequences))
+        return group.append_column("offset", pa.array(offsets, pa.int64()))
 
     groups = pieces.count() // PIECES_PER_GROUP + 1
     narrow = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     schema = ", ".join(f"{c} {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return narrow.groupBy("pack").applyInPandas(pack, schema)
+    return narrow.groupBy("pack").applyInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, keep_ids: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ironyml.llm import alignment, contamination, language, packing, passages, pseudonyms, quality, ranking, shards, simhash, substrings, token_files, trust
 from ironyml.llm.staging import staged
-from ironyml.sources.store import new_run_id, workspace
+from ironyml.sources.store import new_run_id, slug, workspace
 from ironyml.sources.tables import read_table
 
 URL_RULES = {
@@ -93,7 +93,7 @@ def sharded_documents(spark: SparkSession, table_root: str) -> DataFrame:
     rows = read_table(spark, table_root, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    placed = shards.shard_rows(rows, "doc_id", "size", SHARDS, workspace(spark, "slot-maps", new_run_id()))
+    placed = shards.shard_rows(rows, "doc_id", "size", SHARDS, workspace(spark, "slot-maps", slug(table_root)))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

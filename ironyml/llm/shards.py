@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ironyml.llm.staging import staged
-from ironyml.sources.store import publish_table
+from ironyml.sources.store import latest_snapshot, publish_table
 
 SLOTS = 4096
 
@@ -83,6 +83,15 @@ def save_map(spark: SparkSession, slot_shard: dict[int, int], version: int, root
     return spark.read.parquet(publish_table(table, root)).drop("version")
 
 
+def latest_map(spark: SparkSession, root: str) -> tuple[int, dict[int, int]] | None:
+    """Version and content of the newest map under ``root``, or None."""
+    path = latest_snapshot(spark, root)
+    if path is None:
+        return None
+    rows = spark.read.parquet(path).collect()  # one row for each slot
+    return rows[0]["version"], {row["virtual_slot"]: row["shard"] for row in rows}
+
+
 def shard_rows(rows: DataFrame, key: str, size: str, shards: int, map_root: str, slots: int = SLOTS) -> DataFrame:
     """Add ``shard``, ``virtual_slot`` and ``slot``, a row's place in its shard.
 
@@ -90,16 +99,19 @@ def shard_rows(rows: DataFrame, key: str, size: str, shards: int, map_root: str,
     as both the slot sizes and the result need it. Shard sizes come out as
     equal as whole slots allow. Places run from 0 without gaps, in key order
     within each slot, so no shard is ever sorted as a whole. Only per-slot
-    sums, at most ``slots`` rows, reach the driver. An empty input gives an
+    sums, at most ``slots`` rows, reach the driver. The newest slot map under
+    ``map_root`` is edited and saved as its next version, so rows that were
+    dealt before mostly stay where they are; repeated rows share a shard. An empty input gives an
     empty result; columns named like the added ones are replaced.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "virtual_slot", "slot")
     rows = staged(rows.withColumn("virtual_slot", slot_of(F.col(key), slots)), "slotted-rows")
     held = rows.groupBy("virtual_slot").agg(F.sum(size).alias("size"), F.count("*").alias("n")).collect()
-    first = even_map(shards, slots)
-    save_map(spark, first, 1, map_root)
-    slot_map = save_map(spark, rebalance(first, {r[0]: r[1] or 0 for r in held}, shards), 2, map_root)
+    version, known = latest_map(spark, map_root) or (0, {})
+    if len(known) != slots:
+        known = even_map(shards, slots)
+    slot_map = save_map(spark, rebalance(known, {r[0]: r[1] or 0 for r in held}, shards), version + 1, map_root)
     counts = spark.createDataFrame([(r[0], r[2]) for r in held], "virtual_slot int, n long")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slot_map.join(counts, "virtual_slot").withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))

@@ -14,7 +14,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-from ironyml.llm.repeats import covered, joined_runs, repeated_spans, window_hashes, window_rows
+from ironyml.llm.repeats import covered, joined_runs, over_unique_ids, repeated_spans, window_hashes, window_rows
 
 WINDOW = 35
 
@@ -40,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     A word goes if any ``window`` words around it also occur elsewhere, in
     another document or the same one. ``text`` is what stays, joined by
     single spaces. Windows are compared by 64-bit hashes. Null and short
-    texts lose nothing. Rows that share a ``doc_id`` lose the same places.
+    texts lose nothing. Rows that repeat one another lose what they share.
     """
 
     def contents(text: str | None, codes: np.ndarray, starts: np.ndarray, n: np.ndarray) -> list[bytes]:
@@ -57,7 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 rows.append((doc_id, kept.decode(), len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
 
-    docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs, _word_codes, contents, _settle, window, anchor=-(-window // 2), unit=8)
-    schema = "doc_id long, text string, n_words long, n_removed long, kept_sha256 string"
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(rest, schema)
+    def remove(docs: DataFrame) -> DataFrame:
+        spans = repeated_spans(docs, _word_codes, contents, _settle, window, anchor=-(-window // 2), unit=8)
+        schema = "doc_id long, text string, n_words long, n_removed long, kept_sha256 string"
+        return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(rest, schema)
+
+    return over_unique_ids(docs, remove)

@@ -25,7 +25,8 @@ MANY_SEGMENTS = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Set in the hashes of real anchors. Lower bits may be dropped where a hash only sifts.
 _REAL = np.uint64(1 << 16)
-_PLACE = np.uint64((1 << 28) - 1)
+PLACE_BITS = 28
+_PLACE = np.uint64((1 << PLACE_BITS) - 1)
 SEGMENTS = "anchor long, doc_id long, start long, n long, copies long, content binary"
 
 
@@ -44,8 +45,18 @@ def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def owned_windows(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window start and number of windows, for each anchor."""
+def owned_windows(
+    codes: np.ndarray, window: int, anchor: int, at_once: int = 1 << PLACE_BITS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window start and number of windows, for each anchor.
+
+    Longer texts than ``at_once`` are taken in overlapping parts, whose places fit ``PLACE_BITS``.
+    """
+    if len(codes) > at_once:
+        firsts = range(0, len(codes) - window + 1, at_once - window + 1)
+        parts = [owned_windows(codes[first : first + at_once], window, anchor) for first in firsts]
+        keys, starts, n = ([part[i] for part in parts] for i in range(3))
+        return np.concatenate(keys), np.concatenate([s + first for s, first in zip(starts, firsts)]), np.concatenate(n)
     count = len(codes) - window + 1
     if count < 1:
         empty = np.empty(0, np.int64)
@@ -107,6 +118,23 @@ def _single_windows(segments: pd.DataFrame, unit: int) -> pd.DataFrame:
     return windows
 
 
+def over_unique_ids(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``remove(docs)`` where ids are filled and unique; otherwise documents get numbers for it, and their ids back.
+
+    The numbers follow the ids' order. Missing ids come first, and rows that
+    share an id are ordered by a hash of their texts.
+    """
+    docs = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return remove(docs)
+    keys = ["doc_id", F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = staged(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    found = remove(numbered.select(F.col("number").alias("doc_id"), "text")).withColumnRenamed("doc_id", "number")
+    columns = ["doc_id", *(name for name in found.columns if name != "number")]
+    return found.join(numbered.select("number", "doc_id"), "number").select(columns)
+
+
 def _repeated_anchors(docs: DataFrame, codes_of: Callable, window: int, anchor: int) -> DataFrame:
     """``doc_id, starts, common``: the first windows of each document's anchors that occur twice.
 

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ironyml.llm.repeats import covered, joined_runs, repeated_spans, window_rows
+from ironyml.llm.repeats import covered, joined_runs, over_unique_ids, repeated_spans, window_rows
 
 LENGTH = 100
 ANCHOR = 32
@@ -97,7 +97,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFra
 
     A byte goes if a string of ``length`` bytes around it also starts earlier:
     in a document with a smaller id, or before it in the same one. ``kept``
-    holds the other bytes. Null texts count as empty.
+    holds the other bytes. Null texts count as empty. Of rows that repeat
+    both id and text, one keeps what the others lose.
     """
 
     def codes(text: str | None) -> np.ndarray:
@@ -118,7 +119,9 @@ def remove_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFra
                 rows.append((doc_id, kept, len(whole), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs, codes, contents, lambda block: _settle(block, length), length, ANCHOR)
-    schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(rest, schema)
+    def remove(docs: DataFrame) -> DataFrame:
+        spans = repeated_spans(docs, codes, contents, lambda block: _settle(block, length), length, ANCHOR)
+        schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(rest, schema)
+
+    return over_unique_ids(docs, remove)

@@ -33,7 +33,8 @@ BEST_OF_ALL = "best_of_all_recipes"
 TRIALS_SCHEMA = "recipe string, trial int, params map<string,double>, validation_auc double, is_best boolean"
 
 
-def _space(spark: SparkSession, root: str) -> list[tuning.SpaceRow]:
+def search_space(spark: SparkSession, root: str) -> list[tuning.SpaceRow]:
+    """The parameters that recipes are tuned over."""
     return tuning.read_space(tables.search_space(spark, root))
 
 
@@ -78,7 +79,7 @@ def train_from_export(
     """
     lines = read_export_lines(spark, export_path)
     records = parse_comment_lines(lines).withColumn(KEY, F.xxhash64(*COMMENT_FIELDS))
-    sel = training.train_and_select(records, _space(spark, root), recipes, seed)
+    sel = training.train_and_select(records, search_space(spark, root), recipes, seed)
     store.save_model(sel.model, store.workspace(spark, "models", store.slug(root), "export-winner"), spark, note=sel.recipe)
     counts = (lines.count(), sel.n_train + sel.n_test, sel.n_train, sel.n_test)
     return spark.createDataFrame(
@@ -95,7 +96,7 @@ def train_select_evaluate(
 
     Returns and writes ``recipe, n_train, n_test, validation_auc, test_auc``.
     """
-    sel = training.train_and_select(_comments(spark, root), _space(spark, root), recipes, seed)
+    sel = training.train_and_select(_comments(spark, root), search_space(spark, root), recipes, seed)
     location = _location(spark, root, WINNER if recipes == DEFAULT_RECIPES else "winner-custom", seed)
     store.save_model(sel.model, location, spark, note=sel.recipe)
     report = spark.createDataFrame(
@@ -128,7 +129,7 @@ def _select_all(spark: SparkSession, root: str, seed: int) -> tuple[PipelineMode
     if found is not None and store.latest_snapshot(spark, f"{location}/trials"):
         return found[0], found[1], store.read_published(spark, f"{location}/trials")
     sel = training.train_and_select(
-        _comments(spark, root), _space(spark, root), tuple(r.name for r in ALL_RECIPES), seed, evaluate=False
+        _comments(spark, root), search_space(spark, root), tuple(r.name for r in ALL_RECIPES), seed, evaluate=False
     )
     store.save_model(sel.model, location, spark, note=sel.recipe)
     store.publish_table(_trials_frame(spark, sel.trials), f"{location}/trials")
@@ -148,7 +149,7 @@ def tuning_report(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
 def grid_search(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every grid candidate of the recipes that have grid rows, validated on the
     same rows, with the best of each recipe marked."""
-    space = _space(spark, root)
+    space = search_space(spark, root)
     with_grid = [r.name for r in ALL_RECIPES if any(s.recipe == r.name and s.kind == tuning.GRID for s in space)]
     _, _, trials = _select_all(spark, root, seed)
     return trials.where(F.col("recipe").isin(with_grid)).select("recipe", "params", "validation_auc", "is_best")
@@ -200,7 +201,7 @@ def threshold_report(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
 
 def compare_recipes(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``recipe, validation_auc, test_auc, selected`` for all six recipes."""
-    rows = training.compare_all(_comments(spark, root), _space(spark, root), seed)
+    rows = training.compare_all(_comments(spark, root), search_space(spark, root), seed)
     return spark.createDataFrame(rows, "recipe string, validation_auc double, test_auc double, selected boolean")
 
 
@@ -211,7 +212,7 @@ def holdout_validation(spark: SparkSession, root: str, recipe_name: str = "tf-id
     rows = training.model_input(_comments(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, _ = training.train_test(rows, seed)
-        cands = tuning.grid_candidates(_space(spark, root), recipe_name)
+        cands = tuning.grid_candidates(search_space(spark, root), recipe_name)
         h = tuning.holdout_validation(recipe_name, cands, train, seed, refit=True)
     finally:
         rows.unpersist()
@@ -224,7 +225,7 @@ def holdout_validation(spark: SparkSession, root: str, recipe_name: str = "tf-id
 def random_search(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded random candidates of every recipe with random rows, validated on
     the same rows: ``recipe, trial, params, validation_auc, is_best``."""
-    space = _space(spark, root)
+    space = search_space(spark, root)
     names = [r.name for r in ALL_RECIPES if tuning.random_candidates(space, r.name, seed)]
     cands = {n: tuning.random_candidates(space, n, seed) for n in names}
     rows = training.model_input(_comments(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -245,7 +246,7 @@ def _recipe_on_test(spark: SparkSession, root: str, name: str, seed: int = DEFAU
     rows = training.model_input(_comments(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = training.train_test(rows, seed)
-        cands = tuning.job_candidates(_space(spark, root), name, seed)
+        cands = tuning.job_candidates(search_space(spark, root), name, seed)
         h = tuning.holdout_validation(recipe(name), cands, train, seed, refit=True)
     finally:
         rows.unpersist()
@@ -315,7 +316,7 @@ def custom_recipe(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
     Returns ``recipe, trial, params, validation_auc, is_best, selected,
     test_auc`` (the test AUC only on the selected recipe's best candidate).
     """
-    space = _space(spark, root) + RAW_COUNT_BAYES_SPACE
+    space = search_space(spark, root) + RAW_COUNT_BAYES_SPACE
     sel = training.train_and_select(_comments(spark, root), space, (DEFAULT_RECIPES[0], RAW_COUNT_BAYES), seed)
     trials = _trials_frame(spark, sel.trials)
     selected = F.col("recipe") == F.lit(sel.recipe)
@@ -347,7 +348,7 @@ def _variant_report(spark: SparkSession, root: str, variant: str, seed: int = DE
         KEY, "label", "comment", "subreddit", "author", "parent_comment"
     )
     changed = training.context_variants(comments, variant)[variant]
-    result = training.train_and_select(changed, _space(spark, root), DEFAULT_RECIPES, seed)
+    result = training.train_and_select(changed, search_space(spark, root), DEFAULT_RECIPES, seed)
     plain = _winner_report(spark, root, seed).select(
         F.lit("plain").alias("variant"), "n_train", "n_test", "test_auc"
     )

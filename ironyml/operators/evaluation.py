@@ -16,6 +16,11 @@ without any single-task step over the rows:
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -113,6 +118,78 @@ def auc_value(scored: DataFrame, label_col: str = "label", score_col: str = "mar
     return float(row["auc"])
 
 
+# The chance that a Poisson count of mean 1 is at most 0, 1, 2 and so on.
+_DRAWS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+
+
+def resampling_weights(keys: np.ndarray, resamples: int, seed: int) -> np.ndarray:
+    """How often each resample draws each key: Poisson counts of mean 1, from a hash of key, resample and seed."""
+    mixed = keys.astype(np.int64).view(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    mixed = mixed + np.arange(seed << 20, (seed << 20) + resamples, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return np.searchsorted(_DRAWS, (mixed >> np.uint64(11)) / 2.0**53, side="right").astype(float)
+
+
+def auc_resamples(
+    scored: DataFrame, key: str, label_col: str = "label", score_col: str = "margin", resamples: int = 500, seed: int = 1234
+) -> np.ndarray:
+    """The AUC of random resamples of the rows; rows with equal ``key`` are drawn together.
+
+    Rows are sorted by score over many tasks. Each task adds up, for all
+    resamples at once, its drawn rows and the pairs it orders; the driver
+    chains these few sums per task. Resamples that lack a label are left out.
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs, positive, lower = np.zeros((3, resamples))  # lower: negatives with a smaller score
+        first = score = None  # rows of the latest score wait for others with the same one
+        same_positive, same_negative = np.zeros((2, 1, resamples))
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                rows = batch.iloc[at : at + 2048]
+                drawn = resampling_weights(rows["key"].to_numpy(), resamples, seed)
+                values, label = rows["score"].to_numpy(), rows["label"].to_numpy()[:, None]
+                starts = np.flatnonzero(np.diff(values, prepend=np.nan) != 0)
+                p, n = (np.add.reduceat(drawn * (label == kind), starts) for kind in (1, 0))
+                if values[0] == score:
+                    p[0] += same_positive[0]
+                    n[0] += same_negative[0]
+                else:
+                    p, n = np.concatenate([same_positive, p]), np.concatenate([same_negative, n])
+                before = lower + np.cumsum(n, axis=0) - n
+                pairs += (p * (before + n / 2))[:-1].sum(axis=0)
+                positive += p[:-1].sum(axis=0)
+                first = values[0] if first is None else first
+                lower, score, same_positive, same_negative = before[-1], values[-1], p[-1:], n[-1:]
+        if first is not None:
+            pairs += same_positive[0] * (lower + same_negative[0] / 2)
+            sums = positive + same_positive[0], lower + same_negative[0], pairs
+            yield pd.DataFrame({"first": [first], **{name: [s] for name, s in zip(("positive", "negative", "pairs"), sums)}})
+
+    rows = scored.select(F.col(key).alias("key"), F.col(score_col).alias("score"), F.col(label_col).alias("label"))
+    rows = rows.where("label IN (0, 1) AND score IS NOT NULL")
+    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(parts, "score").sortWithinPartitions("score")
+    sums = ordered.mapInPandas(add_up, "first double, positive array<double>, negative array<double>, pairs array<double>")
+    pairs, positive, negative = np.zeros((3, resamples))
+    for part in sorted(sums.collect()):
+        pairs += np.array(part["pairs"]) + np.array(part["positive"]) * negative
+        positive += part["positive"]
+        negative += part["negative"]
+    both = positive * negative > 0
+    return pairs[both] / (positive * negative)[both]
+
+
+def auc_interval(scored: DataFrame, key: str, share: float = 0.95, **options) -> tuple[float | None, float | None]:
+    """The middle ``share`` of ``auc_resamples``: how far chance alone may move the AUC."""
+    found = auc_resamples(scored, key, **options)
+    if not len(found):
+        return None, None
+    lower, upper = np.quantile(found, [(1 - share) / 2, (1 + share) / 2])
+    return float(lower), float(upper)
+
+
 def roc_auc_binned(
     scored: DataFrame, label_col: str = "label", score_col: str = "margin", num_bins: int = 1000
 ) -> float:

@@ -114,6 +114,28 @@ def select(holdouts: list[HoldoutResult]) -> HoldoutResult:
     return best
 
 
+def fit_best(
+    train: DataFrame,
+    space: list[SpaceRow],
+    recipe_names: tuple[str | Recipe, ...] = DEFAULT_RECIPES,
+    seed: int = DEFAULT_SEED,
+    candidates: dict[str, list[dict[str, float]]] | None = None,
+) -> Selection:
+    """Tune ``recipe_names`` on a validation part of ``train`` and refit the winner on all of it."""
+    # A single recipe is refitted inside its tuning (alongside validation
+    # when it has one candidate); otherwise only the winner is refitted.
+    single = len(recipe_names) == 1
+    holdouts = tune_recipes(train, space, recipe_names, seed, candidates, refit_all=single)
+    win = select(holdouts)
+    if single:
+        model = win.model
+    else:
+        chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
+        chosen = recipe(chosen) if isinstance(chosen, str) else chosen
+        model = chosen.pipeline(win.best.params).fit(train)
+    return Selection(win.recipe, win.best.validation_auc, model, holdouts)
+
+
 def train_and_select(
     comments: DataFrame,
     space: list[SpaceRow],
@@ -127,22 +149,11 @@ def train_and_select(
     rows = model_input(comments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = train_test(rows, seed)
-        # A single recipe is refitted inside its tuning (alongside validation
-        # when it has one candidate); otherwise only the winner is refitted.
-        single = len(recipe_names) == 1
-        holdouts = tune_recipes(train, space, recipe_names, seed, candidates, refit_all=single)
-        win = select(holdouts)
-        if single:
-            model = win.model
-        else:
-            chosen = next(r for r in recipe_names if (r if isinstance(r, str) else r.name) == win.recipe)
-            chosen = recipe(chosen) if isinstance(chosen, str) else chosen
-            model = chosen.pipeline(win.best.params).fit(train)
-        result = Selection(win.recipe, win.best.validation_auc, model, holdouts)
+        result = fit_best(train, space, recipe_names, seed, candidates)
         result.n_train = train.count()
         result.n_test = test.count()
         if evaluate:
-            result.test_auc = auc_value(score_rows(model, test))
+            result.test_auc = auc_value(score_rows(result.model, test))
         return result
     finally:
         rows.unpersist()

@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ironyml.jobs import corpus, features, models
+from ironyml.jobs import corpus, features, models, phrases
 from tests.conftest import assert_rows_match, data_dir
 
 TABLES = ("comments", "comment_lines", "incoming_texts", "search_space")
@@ -46,6 +46,7 @@ CASES = {
     "naive_bayes_top_words": (features.naive_bayes_top_words, features.NAIVE_BAYES_TOP_WORDS_SQL),
     "naive_bayes": (models.naive_bayes, models.NAIVE_BAYES_SQL),
     "vector_elements": (features.vector_elements, features.VECTOR_ELEMENTS_SQL),
+    "set_phrases": (phrases.set_phrases, phrases.SET_PHRASES_SQL),
     "duplicate_text_leakage": (models.duplicate_text_leakage, models.DUPLICATE_TEXT_LEAKAGE_SQL),
 }
 

@@ -1,4 +1,4 @@
-"""Keep a deployed classifier sound: retrain it, calibrate it, and tell how far its score can be trusted."""
+"""Keep a deployed classifier sound: retrain it, calibrate it, tell how far its score can be trusted, and what to label next."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ironyml.jobs import ingest, models
 from ironyml.operators import filters
 from ironyml.operators.evaluation import auc_interval, roc_auc
+from ironyml.operators.sampling import weighted_draws
 from ironyml.operators.split import DEFAULT_SEED, unit_hash
 from ironyml.plans import scoring, training
 from ironyml.plans.recipes import DEFAULT_RECIPES
@@ -112,3 +113,18 @@ def calibrated_probabilities(spark: SparkSession, root: str, seed: int = DEFAULT
         fitted = IsotonicRegression(**columns).fit(margins)
         fitted.save(f"{calibration_location(spark, root)}/{store.new_run_id()}")
     return calibrated(scored, fitted).select(training.KEY, training.LABEL, "part", "margin", "calibrated")
+
+
+def labelling_sample(spark: SparkSession, root: str, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``text_id, subreddit, draw, text, weight``: incoming texts that people should label next.
+
+    From each subreddit ``size`` texts are drawn, those that the saved winner
+    is unsure about with a higher chance: a text weighs ``p * (1 - p)``, p
+    being its probability of label 1. Redelivered texts count once.
+    """
+    model, _ = models.saved_winner(spark, root)
+    texts = scoring.scorable_texts(tables.incoming_texts(spark, root).select("text_id", "subreddit", "text")).dropDuplicates(["text_id"])
+    rows = scoring.score(model, texts.withColumn("comment", F.col("text")), ("text_id", "subreddit", "text"))
+    rows = rows.withColumn("weight", F.col("probability") * (1 - F.col("probability")))
+    drawn = weighted_draws(rows, "subreddit", "text_id", "weight", size, seed)
+    return drawn.select("text_id", "subreddit", "draw", "text", "weight")

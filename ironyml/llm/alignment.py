@@ -16,7 +16,6 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ironyml.llm.tokens import PLAIN, byte_letters, positions_of_slices
 
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
 COUNTS = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 GROUPS = ", a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 _SPACE = "▁"  # how B's pieces write a space
@@ -247,20 +246,16 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_siz
 
 
 def rate_alignments(aligned: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace every document's links by how many there are and how usual they are.
+    """The counts and digest of every aligned document, and how usual its links are.
 
     ``n_best`` counts links that are the corpus's most frequent for their B
     id, and ``count_sum`` adds up all links' corpus counts. ``links`` comes
-    from ``count_links``; its size is limited by the vocabularies, so every task gets a copy.
+    from ``count_links``; its size is limited by the vocabularies, so every
+    task gets a copy, and a document's links are added up where they are read.
     """
-    table = links.select("link", "n", "best").orderBy("link").toArrow()
-    shared = aligned.sparkSession.sparkContext.broadcast([table[name].to_numpy() for name in ("link", "n", "best")])
-
-    @F.pandas_udf("n_links long, n_best long, count_sum long")
-    def rated(lists: pd.Series) -> pd.DataFrame:
-        keys, counts, best = shared.value
-        places = (np.searchsorted(keys, own) for own in lists)
-        return pd.DataFrame([(len(p), best[p].sum(), counts[p].sum()) for p in places], columns=["n_links", "n_best", "count_sum"])
-
-    others = [name for name in aligned.columns if name != "links"]
-    return aligned.select(*others, rated("links").alias("rated")).select(*others, "rated.*")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
+    numbered = aligned.withColumn("row", F.monotonically_increasing_id())
+    each = numbered.select("row", *columns, F.explode_outer("links").alias("link"))
+    rated = each.join(F.broadcast(links.select("link", "n", "best")), "link", "left").groupBy("row", *columns)
+    count_sum = F.coalesce(F.sum("n"), F.lit(0)).alias("count_sum")
+    return rated.agg(F.count("link").alias("n_links"), F.count_if("best").alias("n_best"), count_sum).drop("row")

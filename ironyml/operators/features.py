@@ -8,20 +8,18 @@ are exactly the ones these operators export.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironyml.functions.vectors import sparse_entries
+from ironyml.operators.embedding import SpreadWord2Vec
 
 DEFAULT_NUM_FEATURES = 1 << 18
-# Parts that train in parallel. Spark lets parts in one process update the same
-# vectors at once, so only a single one gives the same vectors every time. Pass
-# more where the corpus is too large for one task and that may vary.
-EMBEDDING_PARTITIONS = 1
-# Longer than any text, so that none is cut in two.
-MAX_TOKENS = 1_000_000
+# Parts that learn in parallel. They decide the vectors, so the number is part of
+# the recipe and the same on every cluster.
+EMBEDDING_PARTITIONS = 16
 EMBEDDING_SIZE = 100
 EMBEDDING_MIN_COUNT = 5
 EMBEDDING_WINDOW = 5
@@ -116,13 +114,12 @@ def word2vec_stage(
     min_count: int = EMBEDDING_MIN_COUNT,
     seed: int = EMBEDDING_SEED,
     num_partitions: int = EMBEDDING_PARTITIONS,
-) -> Word2Vec:
+) -> SpreadWord2Vec:
     """Skip-gram embedding (100 dimensions, one iteration) averaged per text.
 
-    ``num_partitions`` trades exactness for speed: more partitions train in
-    parallel but give different vectors, so it is part of the recipe.
+    Another number of partitions gives other vectors, so it is part of the recipe.
     """
-    return Word2Vec(
+    return SpreadWord2Vec(
         inputCol=tokens_col,
         outputCol=out_col,
         vectorSize=EMBEDDING_SIZE,
@@ -131,7 +128,6 @@ def word2vec_stage(
         maxIter=1,
         seed=seed,
         numPartitions=num_partitions,
-        maxSentenceLength=MAX_TOKENS,
     )
 
 

@@ -75,15 +75,23 @@ def train_from_export(
     Exported records have no id, so a hash of their fields splits them: equal
     records take the same side. The winner is saved apart from that of
     ``train_select_evaluate``. Returns ``recipe, n_lines, n_valid, n_train,
-    n_test, validation_auc, test_auc``; fails if a label is absent.
+    n_test, validation_auc, test_auc``. Without both labels among the rows to
+    learn from, nothing is saved and both AUCs are null.
     """
     lines = read_export_lines(spark, export_path)
     records = parse_comment_lines(lines).withColumn(KEY, F.xxhash64(*COMMENT_FIELDS))
-    sel = training.train_and_select(records, search_space(spark, root), recipes, seed)
-    store.save_model(sel.model, store.workspace(spark, "models", store.slug(root), "export-winner"), spark, note=sel.recipe)
-    counts = (lines.count(), sel.n_train + sel.n_test, sel.n_train, sel.n_test)
+    try:
+        sel = training.train_and_select(records, search_space(spark, root), recipes, seed)
+    except evaluation.MissingClassError:
+        n_train, n_test = (part.count() for part in training.train_test(training.model_input(records), seed))
+        found = (recipes[0], lines.count(), n_train + n_test, n_train, n_test, None, None)
+    else:
+        models = store.workspace(spark, "models", store.slug(root), "export-winner")
+        store.save_model(sel.model, models, spark, note=sel.recipe)
+        counts = (lines.count(), sel.n_train + sel.n_test, sel.n_train, sel.n_test)
+        found = (sel.recipe, *counts, sel.validation_auc, sel.test_auc)
     return spark.createDataFrame(
-        [(sel.recipe, *counts, sel.validation_auc, sel.test_auc)],
+        [found],
         "recipe string, n_lines bigint, n_valid bigint, n_train bigint, n_test bigint, validation_auc double, test_auc double",
     )
 

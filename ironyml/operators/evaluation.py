@@ -110,11 +110,15 @@ def roc_auc(
     )
 
 
+class MissingClassError(ValueError):
+    """Rows that must hold both classes hold one at most."""
+
+
 def auc_value(scored: DataFrame, label_col: str = "label", score_col: str = "margin") -> float:
     """The exact AUC as a number; fails when the rows hold a single class."""
     row = roc_auc(scored, label_col, score_col).first()
     if row is None or row["auc"] is None:
-        raise ValueError("AUC needs both a positive and a negative row")
+        raise MissingClassError("AUC needs both a positive and a negative row")
     return float(row["auc"])
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.functions.text import append_context, clean
-from ironyml.operators.evaluation import auc_value
+from ironyml.operators.evaluation import MissingClassError, auc_value
 from ironyml.operators.filters import valid_comments
 from ironyml.operators.split import DEFAULT_SEED, hash_split
 from ironyml.plans.recipes import ALL_RECIPES, DEFAULT_RECIPES, TEXT_COL, Recipe, recipe
@@ -145,7 +145,8 @@ def train_and_select(
     candidates: dict[str, list[dict[str, float]]] | None = None,
 ) -> Selection:
     """Tune ``recipe_names`` on training rows, refit the winner on all of them
-    and (optionally) evaluate it once on the test rows."""
+    and (optionally) evaluate it once on the test rows. Without both labels among
+    those, the test AUC is None."""
     rows = model_input(comments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = train_test(rows, seed)
@@ -153,7 +154,10 @@ def train_and_select(
         result.n_train = train.count()
         result.n_test = test.count()
         if evaluate:
-            result.test_auc = auc_value(score_rows(result.model, test))
+            try:
+                result.test_auc = auc_value(score_rows(result.model, test))
+            except MissingClassError:  # the report then holds a null
+                result.test_auc = None
         return result
     finally:
         rows.unpersist()

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironyml.functions.vectors import margin_of
-from ironyml.operators.evaluation import auc_value
+from ironyml.operators.evaluation import MissingClassError, auc_value
 from ironyml.operators.split import DEFAULT_SEED, hash_split
 from ironyml.plans.recipes import FEATURES_COL, TARGET_COL, Recipe, recipe
 
@@ -179,7 +179,7 @@ class Trial:
 def _check_classes(df: DataFrame, what: str) -> None:
     seen = {r[0] for r in df.select(TARGET_COL).distinct().collect()}
     if seen != {0.0, 1.0}:
-        raise ValueError(f"{what} must hold both classes, found labels {sorted(seen)}")
+        raise MissingClassError(f"{what} must hold both classes, found labels {sorted(seen)}")
 
 
 def validate_candidates(

@@ -60,15 +60,16 @@ def class_balance_updates(comments: DataFrame) -> DataFrame:
     )
 
 
-def verdict_updates(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """Running ``day, n_texts, n_sarcastic`` over non-blank texts, by UTC day of posting.
+def verdict_updates(model: PipelineModel, texts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Running ``day, n_texts, n_sarcastic`` over non-blank texts, by UTC day of posting
+    and the columns ``by``.
 
     A text counts once however often and late it is delivered, so the state
     holds every ``text_id`` seen.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
-    scored = scored_stream(model, texts, keep=("text_id", "posted_at")).dropDuplicates(["text_id"])
-    return scored.groupBy(day.alias("day")).agg(
+    scored = scored_stream(model, texts, keep=("text_id", "posted_at", *by)).dropDuplicates(["text_id"])
+    return scored.groupBy(*by, day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("prediction") == 1).alias("n_sarcastic")
     )
 
@@ -87,9 +88,10 @@ def run_class_balance(spark: SparkSession, source: str, sink: str, checkpoint: s
     _run(class_balance_updates(stream), sink, checkpoint)
 
 
-def run_verdict_trend(spark: SparkSession, model: PipelineModel, source: str, sink: str, checkpoint: str) -> None:
+def run_verdict_trend(spark: SparkSession, model: PipelineModel, source: str, sink: str, checkpoint: str,
+                      by: tuple[str, ...] = ()) -> None:
     """Fold every newly arrived text into the daily verdict counts, then stop."""
-    _run(verdict_updates(model, read_text_stream(spark, source)), sink, checkpoint)
+    _run(verdict_updates(model, read_text_stream(spark, source), by), sink, checkpoint)
 
 
 def current_word_counts(spark: SparkSession, sink: str) -> DataFrame:

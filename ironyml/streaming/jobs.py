@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ironyml.jobs import models
-from ironyml.streaming import counts, scoring
+from ironyml.streaming import counts, frequent, scoring, shifts
 
 
 def score_arrivals(spark: SparkSession, table_root: str, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -37,3 +37,19 @@ def track_verdicts(spark: SparkSession, table_root: str, source: str, sink: str,
     model, _ = models.saved_winner(spark, table_root)
     counts.run_verdict_trend(spark, model, source, sink, checkpoint)
     return counts.current_verdict_trend(spark, sink)
+
+
+def watch_subreddits(spark: SparkSession, table_root: str, source: str, sink: str, checkpoint: str) -> DataFrame:
+    """Score newly arrived texts with the winner saved for ``table_root``; returns
+    for each subreddit when its share of sarcastic texts shifted most, and whether
+    that calls for an alarm."""
+    model, _ = models.saved_winner(spark, table_root)
+    counts.run_verdict_trend(spark, model, source, sink, checkpoint, by=("subreddit",))
+    return shifts.current_shifts(spark, sink)
+
+
+def track_frequent_words(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+    """Fold newly arrived texts into a fixed number of word counters; returns the
+    words that may be more than one in a thousand, with bounds of their counts."""
+    frequent.run_frequent_words(spark, source, sink, checkpoint)
+    return frequent.current_frequent_words(spark, sink)

@@ -7,6 +7,8 @@ pseudonyms in every document, and different ones never meet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 WALK_STEPS = 64
 # Characters of a mail name permuted together; 36^11 still fits a long.
 NAME_CHUNK = 11
+# Groups of any length repeat possessively (++, *+): others take a stack frame for each repeat.
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-MAIL = r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\d]|[/.-]\d)"
 # Digit groups in a row, among which a card may stand beside other numbers.
-DIGIT_RUN = r"(?<![\d.-])\d(?:[ -]?\d){12,}(?!\d|\.\d)"
+DIGIT_RUN = r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++(?!\.\d)(?:[ -]\d++(?!\.\d))*+"
 CARD = r"\d(?:[ -]?\d){12,18}"
 # Digits of a card within a run, the commonest first.
 CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
@@ -63,10 +66,15 @@ def _permute_text(characters: Column, base: int, key: str) -> Column:
     return F.lower(F.lpad(F.conv(permute(number, *radices, key).cast("string"), 10, base), size, "0"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is worked out a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _refill(pattern: str, value: Column, characters: Column) -> Column:
     """``value`` with its characters that match ``pattern`` replaced in order."""
-    between = F.split(value, pattern, -1)
-    filled = F.transform(between, lambda gap, i: F.concat(gap, F.substring(characters, i + 1, F.lit(1))))
+    gaps = F.split(value, pattern, -1)
+    filled = _once(F.split(characters, ""), lambda new: F.zip_with(gaps, new, lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))))
     return F.array_join(filled, "")
 
 
@@ -94,7 +102,7 @@ def _cards(run: Column) -> Column:
 
 def _any_of(cards: Column) -> Column:
     """A pattern for these cards, which hold digits, spaces and hyphens alone."""
-    return F.concat(F.lit(r"(?<![\d.])(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d|\.\d)"))
+    return F.concat(F.lit(r"(?<![\d.])(?:"), F.array_join(F.array_distinct(cards), "|"), F.lit(r")(?!\d|\.\d)"))
 
 
 def _pattern(text: Column) -> Column:
@@ -161,8 +169,7 @@ def _mail(value: Column, key: str) -> Column:
     """Permute the letters and digits before the @ as lower-case text; the domain stays."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     characters = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
-    starts = F.sequence(F.lit(1), F.length(characters), F.lit(NAME_CHUNK))
-    chunks = F.transform(starts, lambda at: _permute_text(F.substring(characters, at, F.lit(NAME_CHUNK)), 36, key))
+    chunks = F.transform(F.regexp_extract_all(characters, F.lit(f".{{1,{NAME_CHUNK}}}"), F.lit(0)), lambda chunk: _permute_text(chunk, 36, key))
     return F.concat(_refill("[A-Za-z0-9]", name, F.array_join(chunks, "")), F.lit("@"), domain)
 
 

@@ -82,6 +82,17 @@ def test_cards_beside_other_numbers_are_replaced(spark):
         assert a == "{} {}" or a.replace("{}", "").strip() not in row["text"]
 
 
+def test_very_long_runs_in_a_text_are_read(spark):
+    # Texts made up for this test: runs of 20,000 characters, as in dumps of numbers or names.
+    card = "4111 1111 1111 1111"
+    texts = ["1" * 20_000, "a@b" + ".c" * 10_000, "a" * 20_000 + "@example.com", f"{card} " * 500, f"{'12 ' * 5_000}; {card}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = pseudonyms.pseudonymise(table, "secret").orderBy("doc_id").collect()
+    assert [r["n_pseudonyms"] for r in out] == [0, 1, 1, 500, 1]
+    assert [len(r["text"]) for r in out] == [len(t) for t in texts]
+    assert out[0]["text"] == texts[0] and not any(card in r["text"] for r in out)
+
+
 def test_permutation_is_one_to_one(spark):
     moved = pseudonyms.permute(F.col("id"), F.lit(17), F.lit(29), "k")
     assert sorted(r[0] for r in spark.range(17 * 29).select(moved).collect()) == list(range(17 * 29))

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ironyml.llm import contamination, language, pseudonyms, trust
 from ironyml.sources.tables import read_table
 
@@ -93,6 +94,14 @@ def test_very_long_runs_in_a_text_are_read(spark):
     assert out[0]["text"] == texts[0] and not any(card in r["text"] for r in out)
 
 
+def test_pipeline_keeps_documents_with_very_long_numbers(spark):
+    # Made up for this test: a dump of digits, and a mail address.
+    table = spark.createDataFrame([(1, "7" * 30_000, "x"), (2, "write to ann@example.com", "y")], "doc_id int, text string, source string")
+    out = {r["doc_id"]: r for r in corpus_pipeline.replace_personal_values(spark, table, "").collect()}
+    assert (out[1]["text"], out[1]["source"]) == ("7" * 30_000, "x")
+    assert out[2]["text"].endswith("@example.com") and "ann@" not in out[2]["text"]
+
+
 def test_permutation_is_one_to_one(spark):
     moved = pseudonyms.permute(F.col("id"), F.lit(17), F.lit(29), "k")
     assert sorted(r[0] for r in spark.range(17 * 29).select(moved).collect()) == list(range(17 * 29))

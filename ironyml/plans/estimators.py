@@ -15,22 +15,37 @@ sums are built as a two-level tree instead:
 Multinomial naive Bayes depends only on each class's row count and feature
 sum, so fitting the stock estimator on one row per class - weight the class
 row count, features the class mean - gives the same model.
+
+``SeenLogisticRegression`` fits the model of
+``pyspark.ml.classification.LogisticRegression`` on the features that occur.
+Hashed texts fill few of their buckets, yet the stock fit keeps some twenty
+vectors of all buckets on the driver and sums another one in every iteration.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from threading import BoundedSemaphore
+
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
+from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ironyml.sources import store
 
 # Groups that merge the summaries of each class before the last step.
 SPREAD = 64
+# Logistic regressions that may hold their vectors on the driver at once.
+_TURNS = BoundedSemaphore(2)
 
 
 class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
@@ -63,3 +78,50 @@ class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
         )
         model = stock.fit(per_class)
         return model.setFeaturesCol(feats)
+
+
+class SeenLogisticRegression(LogisticRegression):
+    """``LogisticRegression`` on sparse vectors that learns only the features some row has.
+
+    A feature that no row has keeps the coefficient 0 in any case, so the
+    model is the same. However many fits are started together, two run at a
+    time, which bounds the driver's memory.
+    """
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        with _TURNS:
+            vectors = dataset.select(F.unwrap_udt(self.getFeaturesCol()).alias("x"))
+            first = vectors.first()
+            found = vectors.select(F.explode("x.indices").alias("i")).distinct().toPandas()["i"]
+            if not len(found):
+                return super()._fit(dataset)
+            seen = np.sort(found.to_numpy())
+            return self._widen(super()._fit(self._narrow(dataset, seen)), seen, first["x"]["size"])
+
+    def _narrow(self, dataset: DataFrame, seen: np.ndarray) -> DataFrame:
+        """The label and the vectors, whose indices become places among ``seen``."""
+
+        def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kind, _, indices, values = batch.column(0).flatten()
+                places = pa.array(np.searchsorted(seen, indices.values.to_numpy()).astype(np.int32))
+                sizes = pa.array(np.full(len(batch), len(seen), np.int32))
+                parts = [kind, sizes, pa.ListArray.from_arrays(indices.offsets, places), values]
+                vectors = pa.StructArray.from_arrays(parts, names=["type", "size", "indices", "values"])
+                yield pa.RecordBatch.from_arrays([vectors, batch.column(1)], names=batch.schema.names)
+
+        vector, label = self.getFeaturesCol(), self.getLabelCol()
+        rows = dataset.select(F.unwrap_udt(vector).alias(vector), F.col(label).cast("double").alias(label))
+        return rows.mapInArrow(renumber, T.StructType([T.StructField(vector, VectorUDT()), T.StructField(label, T.DoubleType())]))
+
+    def _widen(self, model: LogisticRegressionModel, seen: np.ndarray, size: int) -> LogisticRegressionModel:
+        """The model over all ``size`` features; a saved stock model takes the coefficients in."""
+        spark = SparkSession.active()
+        path = store.workspace(spark, "logistic-models", store.new_run_id())
+        model.save(path)
+        coefficients = np.zeros(size)
+        coefficients[seen] = model.coefficients.toArray()
+        saved = spark.read.parquet(f"{path}/data")
+        row = (2, size, model.interceptVector, DenseMatrix(1, size, coefficients, isTransposed=True), False)
+        spark.createDataFrame([row], saved.schema).write.mode("overwrite").parquet(f"{path}/data")
+        return self._copyValues(LogisticRegressionModel.load(path))

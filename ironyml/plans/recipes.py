@@ -22,7 +22,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomFores
 from pyspark.ml.feature import IDF, HashingTF, NGram, Tokenizer
 
 from ironyml.operators.features import EMBEDDING_PARTITIONS, word2vec_stage
-from ironyml.plans.estimators import SpreadNaiveBayes
+from ironyml.plans.estimators import SeenLogisticRegression, SpreadNaiveBayes
 
 TEXT_COL = "comment"
 TOKENS_COL = "tokens"
@@ -110,8 +110,8 @@ def _embedding(p: dict) -> list:
     ]
 
 
-def _logistic(p: dict) -> LogisticRegression:
-    return LogisticRegression(
+def _logistic(p: dict, kind: type[LogisticRegression] = LogisticRegression) -> LogisticRegression:
+    return kind(
         featuresCol=FEATURES_COL,
         labelCol=TARGET_COL,
         regParam=p["reg_param"],
@@ -121,6 +121,10 @@ def _logistic(p: dict) -> LogisticRegression:
     )
 
 
+def _hashed_logistic(p: dict) -> LogisticRegression:
+    return _logistic(p, SeenLogisticRegression)
+
+
 def _svm(p: dict) -> LinearSVC:
     return LinearSVC(
         featuresCol=FEATURES_COL, labelCol=TARGET_COL, regParam=p["reg_param"],
@@ -154,7 +158,7 @@ TFIDF_LOGISTIC = Recipe(
     ("num_features",),
     {"num_features": 524288.0, "reg_param": 0.01, "elastic_net_param": 0.07, "max_iter": 25.0},
     _tfidf,
-    _logistic,
+    _hashed_logistic,
 )
 WORD2VEC_LOGISTIC = Recipe(
     "word2vec",
@@ -189,7 +193,7 @@ NGRAM_LOGISTIC = Recipe(
     ("ngram_n", "num_features"),
     {"ngram_n": 2.0, "num_features": 262144.0, "reg_param": 0.01, "elastic_net_param": 0.08, "max_iter": 20.0},
     _ngram_tfidf,
-    _logistic,
+    _hashed_logistic,
 )
 
 ALL_RECIPES = (

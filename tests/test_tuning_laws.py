@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 
+from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from ironyml.jobs import models
+from ironyml.plans import recipes, tuning
 from tests.conftest import data_dir
 
 
+def test_few_feature_pipelines_are_fitted_at_once(spark, monkeypatch):
+    running, most, lock = set(), [0], threading.Lock()
+
+    class Watched(IDF):
+        def _fit(self, rows):
+            with lock:
+                running.add(self.uid)
+                most[0] = max(most[0], len(running))
+            try:
+                return super()._fit(rows)
+            finally:
+                with lock:
+                    running.discard(self.uid)
+
+    monkeypatch.setattr(recipes, "IDF", Watched)
+    rows = tuning.with_target(spark.range(40).selectExpr("concat('w', id % 5, ' x') AS comment", "CAST(id % 2 AS int) AS label"))
+    candidates = [{"num_features": 2.0**n, "smoothing": 1.0} for n in range(6, 12)]
+    trials = tuning.validate_candidates(recipes.NAIVE_BAYES, candidates, rows, rows)
+    assert [t.params for t in trials] == candidates and most[0] <= tuning.FEATURE_FITS
+
+
 def test_tuning_and_selection_laws(spark):
     root = data_dir("sf0.001")
     report = models.tuning_report(spark, root).collect()

@@ -25,7 +25,7 @@ vectors of all buckets on the driver and sums another one in every iteration.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from threading import BoundedSemaphore
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,8 @@ from ironyml.sources import store
 
 # Groups that merge the summaries of each class before the last step.
 SPREAD = 64
-# Logistic regressions that may hold their vectors on the driver at once.
-_TURNS = BoundedSemaphore(4)
+# Held by the logistic regression that has its vectors on the driver.
+_TURN = Lock()
 
 
 class SpreadNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol):
@@ -84,19 +84,25 @@ class SeenLogisticRegression(LogisticRegression):
     """``LogisticRegression`` on sparse vectors that learns only the features some row has.
 
     A feature that no row has keeps the coefficient 0 in any case, so the
-    model is the same. However many fits are started together, four run at a
-    time, which bounds the driver's memory.
+    model is the same. However many fits are started together, one runs at a
+    time, which bounds the driver's memory. The rows to learn from are written
+    to the workspace first: otherwise every iteration would send out the
+    feature models behind them again.
     """
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
-        with _TURNS:
+        with _TURN:
             vectors = dataset.select(F.unwrap_udt(self.getFeaturesCol()).alias("x"))
             first = vectors.first()
             found = vectors.select(F.explode("x.indices").alias("i")).distinct().toPandas()["i"]
             if not len(found):
                 return super()._fit(dataset)
             seen = np.sort(found.to_numpy())
-            return self._widen(super()._fit(self._narrow(dataset, seen)), seen, first["x"]["size"])
+            narrow = self._narrow(dataset, seen)
+            path = store.workspace(dataset.sparkSession, "logistic-rows", store.new_run_id())
+            narrow.write.parquet(path)
+            rows = dataset.sparkSession.read.schema(narrow.schema).parquet(path)
+            return self._widen(super()._fit(rows), seen, first["x"]["size"])
 
     def _narrow(self, dataset: DataFrame, seen: np.ndarray) -> DataFrame:
         """The label and the vectors, whose indices become places among ``seen``."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -44,3 +46,23 @@ def test_fit_sends_the_driver_no_vector_of_all_buckets(spark, monkeypatch):
     monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: sizes.append(rows.first()["features"].size) or stock(self, rows))
     model = TFIDF_LOGISTIC.pipeline({}).fit(comments(spark))
     assert model.stages[-1].numFeatures == 1 << 19 and sizes == [40]
+
+
+def test_logistic_regression_reads_written_rows_and_takes_turns(spark, monkeypatch):
+    files, running, most = [], [], []
+    stock = LogisticRegression._fit
+
+    def watched(self, rows):
+        running.append(self.uid)
+        most.append(len(running))
+        files.append(rows.inputFiles())
+        try:
+            return stock(self, rows)
+        finally:
+            running.remove(self.uid)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", watched)
+    with ThreadPoolExecutor(3) as pool:
+        models = list(pool.map(lambda _: TFIDF_LOGISTIC.pipeline({"max_iter": 2}).fit(comments(spark)), range(3)))
+    assert len(models) == 3 and max(most) == 1
+    assert all(files) and all("logistic-rows" in file for found in files for file in found)

@@ -31,7 +31,7 @@ def test_few_feature_pipelines_are_fitted_at_once(spark, monkeypatch):
     rows = tuning.with_target(spark.range(40).selectExpr("concat('w', id % 5, ' x') AS comment", "CAST(id % 2 AS int) AS label"))
     candidates = [{"num_features": 2.0**n, "smoothing": 1.0} for n in range(6, 12)]
     trials = tuning.validate_candidates(recipes.NAIVE_BAYES, candidates, rows, rows)
-    assert [t.params for t in trials] == candidates and most[0] <= tuning.FEATURE_FITS
+    assert [t.params for t in trials] == candidates and most[0] == 1
 
 
 def test_tuning_and_selection_laws(spark):

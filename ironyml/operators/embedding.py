@@ -11,9 +11,12 @@ often each part met it. The result is a stock ``Word2VecModel``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from ironyml.sources import store
 
 # Words learnt from between two updates; longer texts are learnt from in slices.
 SLICE = 256
+# Words of a slice that are compared with their surroundings in one matrix product.
+BLOCK = 32
 # Random words that each slice is told apart from, and their weight per true neighbour.
 NOISE_WORDS, NOISE_WEIGHT = 64, 5
 RATE = 0.05
@@ -41,11 +46,24 @@ class _Table:
         self.moved = np.full(len(vectors), 1e-8)
 
     def add(self, ids: np.ndarray, change: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        words, first = np.unique(ids[order], return_index=True)
-        sums = np.add.reduceat(change[order], first)
-        self.moved[words] += np.square(sums).mean(axis=1)
-        self.vectors[words] += RATE * sums / np.sqrt(self.moved[words]).astype(np.float32)[:, None]
+        words, first, place, n = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+        sums, again = change[first], np.flatnonzero(n > 1)
+        sums[again] = (again[:, None] == place).astype(np.float32) @ change
+        self.moved[words] += np.einsum("ij,ij->i", sums, sums) / sums.shape[1]
+        self.vectors[words] += sums * (RATE / np.sqrt(self.moved[words])).astype(np.float32)[:, None]
+
+
+@lru_cache(maxsize=SLICE)
+def _surroundings(n: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``n`` places in blocks, the places up to a window around each block, and their distances.
+
+    Places outside the ``n`` and a place itself count as too far away.
+    """
+    centres = np.arange(-(-n // BLOCK) * BLOCK).reshape(-1, BLOCK)
+    around = centres[:, :1] + np.arange(-window, BLOCK + window)
+    gaps = np.abs(centres[:, :, None] - around[:, None])
+    far = (gaps == 0) | (centres[:, :, None] >= n) | (around[:, None] < 0) | (around[:, None] >= n)
+    return centres.clip(max=n - 1), around.clip(0, n - 1), np.where(far, window + 1, gaps)
 
 
 class _SkipGram:
@@ -62,18 +80,18 @@ class _SkipGram:
     def learn(self, ids: np.ndarray, text: np.ndarray, weight: np.ndarray) -> None:
         """One step on a slice of words; only words of the same ``text`` are neighbours."""
         word, near = self.inputs.vectors[ids], self.outputs.vectors[ids]
-        word_change, near_change = np.zeros_like(word), np.zeros_like(near)
-        neighbours = np.zeros(len(ids), np.float32)
         reach = self.random.integers(1, self.window + 1, len(ids))
-        for gap in range(1, min(self.window, len(ids) - 1) + 1):
-            left, right = slice(None, -gap), slice(gap, None)
-            together = text[left] == text[right]
-            for a, b in ((left, right), (right, left)):
-                pair = (together & (reach[a] >= gap)).astype(np.float32)
-                pull = (pair * (1 - _sigmoid(np.einsum("ij,ij->i", word[a], near[b]))))[:, None]
-                word_change[a] += pull * near[b]
-                near_change[b] += pull * word[a]
-                neighbours[a] += pair
+        centres, around, gaps = _surroundings(len(ids), self.window)
+        pair = (gaps <= reach[centres][:, :, None]) & (text[centres][:, :, None] == text[around][:, None])
+        neighbours = pair.sum(axis=2, dtype=np.float32).ravel()[: len(ids)]
+        # Products of whole blocks are faster than sums over the pairs.
+        blocks, others = word[centres], near[around]
+        pull = pair * (1 - _sigmoid(blocks @ others.transpose(0, 2, 1)))
+        word_change = (pull @ others).reshape(-1, word.shape[1])[: len(ids)]
+        near_change = np.zeros((centres.size + 2 * self.window, word.shape[1]), np.float32)
+        for i, change in enumerate(pull.transpose(0, 2, 1) @ blocks):
+            near_change[i * BLOCK : i * BLOCK + len(change)] += change
+        near_change = near_change[self.window : self.window + len(ids)]
         drawn = np.searchsorted(self.noise, self.random.random(NOISE_WORDS) * self.noise[-1], side="right")
         drawn = np.minimum(drawn, len(self.noise) - 1)
         noise = self.outputs.vectors[drawn]
@@ -127,20 +145,21 @@ class SpreadWord2Vec(Word2Vec):
         shared = dealt.sparkSession.sparkContext.broadcast(vocabulary)
         size, window, seed = self.getVectorSize(), self.getWindowSize(), self.getSeed() & 0x7FFFFFFF
 
-        def learn(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index, vectors, part = pd.Index(shared.value["word"]), None, 0
-            met = np.zeros(len(index), np.int64)
-            for block in blocks:
-                if block.empty:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, vectors, part = pa.array(shared.value["word"], pa.string()), None, 0
+            met = np.zeros(len(words), np.int64)
+            for batch in batches:
+                if not len(batch):
                     continue
                 if vectors is None:
-                    part = int(block["part"].iloc[0])
+                    part = batch.column("part")[0].as_py()
                     vectors = _SkipGram(shared.value["n"].to_numpy(), size, window, seed, part)
-                lengths = block["words"].map(len).to_numpy()
-                ids = index.get_indexer(np.concatenate(block["words"].to_list()))
+                texts = batch.column("words")
+                lengths = texts.value_lengths().to_numpy()
+                ids = pc.index_in(texts.flatten().cast(pa.string()), words).fill_null(-1).to_numpy()
                 known = ids >= 0
-                ids, text = ids[known], np.repeat(np.arange(len(block)), lengths)[known]
-                copies = np.repeat(block["copies"].to_numpy(), lengths)[known]
+                ids, text = ids[known].astype(np.int64), np.repeat(np.arange(len(batch)), lengths)[known]
+                copies = np.repeat(batch.column("copies").to_numpy(), lengths)[known]
                 np.add.at(met, ids, copies)
                 for lo in range(0, len(ids), SLICE):
                     cut = slice(lo, lo + SLICE)
@@ -148,9 +167,11 @@ class SpreadWord2Vec(Word2Vec):
             found = np.flatnonzero(met)
             for lo in range(0, len(found), ROWS_OUT):
                 ids = found[lo : lo + ROWS_OUT]
-                yield pd.DataFrame({"word": index[ids], "part": part, "n": met[ids], "vector": list(vectors.inputs.vectors[ids])})
+                learnt = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * size, vectors.inputs.vectors[ids].ravel())
+                columns = [words.take(pa.array(ids)), np.full(len(ids), part, np.int32), met[ids], learnt]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "part", "n", "vector"])
 
-        return dealt.mapInPandas(learn, "word string, part int, n long, vector array<float>")
+        return dealt.mapInArrow(learn, "word string, part int, n long, vector array<float>")
 
     def _average(self, learnt: DataFrame) -> DataFrame:
         """``word, vector``: the parts' vectors, added up in the order of the parts."""

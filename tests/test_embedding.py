@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from ironyml.operators.embedding import _sigmoid, _SkipGram, _surroundings
 from ironyml.operators.features import tokenize, word2vec_features, word2vec_stage
 
 
@@ -56,3 +57,25 @@ def test_without_a_common_word_all_vectors_are_zero(spark):
     df = spark.createDataFrame([(1, "a b"), (2, "")], "comment_id long, comment string")
     for rows in (df, df.where(F.lit(False))):
         assert all(not any(r[1]) for r in word2vec_features(rows).collect())
+
+
+def test_a_step_moves_each_word_by_its_neighbours_alone():
+    window, n = 3, 75
+    rng = np.random.default_rng(2)
+    ids, text = rng.permutation(n), np.sort(rng.integers(0, 9, n))
+    model = _SkipGram(np.ones(n, int), 8, window, 1, 0)
+    model.outputs.vectors[:] = rng.random((n, 8), np.float32)
+    word, near = model.inputs.vectors[ids].copy(), model.outputs.vectors[ids].copy()
+    same = np.random.default_rng([1, 0])  # what the model draws next
+    reach, drawn = same.integers(1, window + 1, n), (same.random(64) * n).astype(int)
+    noise = model.outputs.vectors[drawn].copy()
+    change = np.zeros_like(word)
+    for a in range(n):
+        pairs = [b for b in range(n) if b != a and abs(a - b) <= reach[a] and text[a] == text[b]]
+        change[a] = sum((1 - _sigmoid(word[a] @ near[b])) * near[b] for b in pairs)
+        change[a] -= len(pairs) * 5 / 64 * _sigmoid(noise @ word[a]) @ noise
+    model.learn(ids, text, np.ones(n, np.float32))
+    step = 0.05 * change / np.sqrt(1e-8 + np.square(change).mean(axis=1, keepdims=True))
+    assert np.allclose(model.inputs.vectors[ids] - word, step, atol=1e-5)
+    # Only blocks of words meet, not all words of a slice.
+    assert _surroundings(256, window)[2].shape == (8, 32, 38)

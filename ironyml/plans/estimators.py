@@ -86,38 +86,39 @@ class SeenLogisticRegression(LogisticRegression):
     A feature that no row has keeps the coefficient 0 in any case, so the
     model is the same. However many fits are started together, one runs at a
     time, which bounds the driver's memory. The rows to learn from are written
-    to the workspace first: otherwise every iteration would send out the
-    feature models behind them again.
+    to the workspace first: the stages before work out each vector once, and no
+    iteration sends out the feature models behind them again.
     """
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         with _TURN:
-            vectors = dataset.select(F.unwrap_udt(self.getFeaturesCol()).alias("x"))
-            first = vectors.first()
-            found = vectors.select(F.explode("x.indices").alias("i")).distinct().toPandas()["i"]
+            spark = dataset.sparkSession
+            vector, label = self.getFeaturesCol(), self.getLabelCol()
+            rows = dataset.select(F.unwrap_udt(vector).alias(vector), F.col(label).cast("double").alias(label))
+            path = store.workspace(spark, "logistic-rows", store.new_run_id())
+            rows.write.parquet(path)
+            written = spark.read.schema(rows.schema).parquet(path)
+            found = written.select(F.explode(F.col(vector)["indices"]).alias("i")).distinct().toPandas()["i"]
             if not len(found):
                 return super()._fit(dataset)
             seen = np.sort(found.to_numpy())
-            narrow = self._narrow(dataset, seen)
-            path = store.workspace(dataset.sparkSession, "logistic-rows", store.new_run_id())
-            narrow.write.parquet(path)
-            rows = dataset.sparkSession.read.schema(narrow.schema).parquet(path)
-            return self._widen(super()._fit(rows), seen, first["x"]["size"])
+            narrow = self._narrow(written, seen)
+            return self._widen(super()._fit(narrow), seen, written.first()[vector]["size"])
 
-    def _narrow(self, dataset: DataFrame, seen: np.ndarray) -> DataFrame:
-        """The label and the vectors, whose indices become places among ``seen``."""
+    def _narrow(self, rows: DataFrame, seen: np.ndarray) -> DataFrame:
+        """The vectors, whose indices become places among ``seen``, and the label."""
+        shared = rows.sparkSession.sparkContext.broadcast(seen)
 
         def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kind, _, indices, values = batch.column(0).flatten()
-                places = pa.array(np.searchsorted(seen, indices.values.to_numpy()).astype(np.int32))
-                sizes = pa.array(np.full(len(batch), len(seen), np.int32))
+                places = pa.array(np.searchsorted(shared.value, indices.values.to_numpy()).astype(np.int32))
+                sizes = pa.array(np.full(len(batch), len(shared.value), np.int32))
                 parts = [kind, sizes, pa.ListArray.from_arrays(indices.offsets, places), values]
                 vectors = pa.StructArray.from_arrays(parts, names=["type", "size", "indices", "values"])
                 yield pa.RecordBatch.from_arrays([vectors, batch.column(1)], names=batch.schema.names)
 
-        vector, label = self.getFeaturesCol(), self.getLabelCol()
-        rows = dataset.select(F.unwrap_udt(vector).alias(vector), F.col(label).cast("double").alias(label))
+        vector, label = rows.columns
         return rows.mapInArrow(renumber, T.StructType([T.StructField(vector, VectorUDT()), T.StructField(label, T.DoubleType())]))
 
     def _widen(self, model: LogisticRegressionModel, seen: np.ndarray, size: int) -> LogisticRegressionModel:

@@ -66,3 +66,12 @@ def test_logistic_regression_reads_written_rows_and_takes_turns(spark, monkeypat
         models = list(pool.map(lambda _: TFIDF_LOGISTIC.pipeline({"max_iter": 2}).fit(comments(spark)), range(3)))
     assert len(models) == 3 and max(most) == 1
     assert all(files) and all("logistic-rows" in file for found in files for file in found)
+
+
+def test_logistic_regression_works_out_each_vector_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: read.add(1) or text).asNondeterministic()
+    rows = comments(spark).withColumn("comment", counted("comment"))
+    stages = tfidf_pipeline("comment", 1 << 10).fit(comments(spark))
+    SeenLogisticRegression(labelCol="target", maxIter=2).fit(stages.transform(rows))
+    assert read.value == 400

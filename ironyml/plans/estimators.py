@@ -87,7 +87,8 @@ class SeenLogisticRegression(LogisticRegression):
     model is the same. However many fits are started together, one runs at a
     time, which bounds the driver's memory. The rows to learn from are written
     to the workspace first: the stages before work out each vector once, and no
-    iteration sends out the feature models behind them again.
+    iteration sends out the feature models behind them again. Every iteration
+    sums one gradient a partition, so there are no more of these than cores.
     """
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
@@ -102,7 +103,7 @@ class SeenLogisticRegression(LogisticRegression):
             if not len(found):
                 return super()._fit(dataset)
             seen = np.sort(found.to_numpy())
-            narrow = self._narrow(written, seen)
+            narrow = self._narrow(written, seen).coalesce(spark.sparkContext.defaultParallelism)
             return self._widen(super()._fit(narrow), seen, written.first()[vector]["size"])
 
     def _narrow(self, rows: DataFrame, seen: np.ndarray) -> DataFrame:

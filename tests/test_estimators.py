@@ -75,3 +75,17 @@ def test_logistic_regression_works_out_each_vector_once(spark):
     stages = tfidf_pipeline("comment", 1 << 10).fit(comments(spark))
     SeenLogisticRegression(labelCol="target", maxIter=2).fit(stages.transform(rows))
     assert read.value == 400
+
+
+def test_gradients_are_summed_in_no_more_parts_than_cores(spark, monkeypatch):
+    parts = []
+    stock = LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or stock(self, rows))
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        TFIDF_LOGISTIC.pipeline({"max_iter": 2}).fit(comments(spark).repartition(3 * cores))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts == [cores]
